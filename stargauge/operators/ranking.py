@@ -71,3 +71,29 @@ def rank_normalize(df: DataFrame, column: str, key: str = "id") -> DataFrame:
     return (df.select(F.col(key), F.col(column).cast("double").alias("value"))
             .join(ranks, key, "left")
             .select(key, "value", F.col(f"{column}_rank").alias("rank_norm")))
+
+
+def global_position(df: DataFrame, order: list, name: str = "position") -> DataFrame:
+    """``df`` plus a 1-based ``name`` column numbering all rows in ``order``.
+
+    ``order`` must be a total order (end it with a unique key). Same scheme as the ranks:
+    one range shuffle on the sort key, a per-partition row number and broadcast offsets
+    of the partition counts, instead of a single-partition window.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    tagged = (
+        df.repartitionByRange(shuffle_partitions(spark), *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_mono", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+        .withColumn("_pid", F.shiftright("_mono", _LOCAL_BITS))
+        .withColumn("_local", F.col("_mono").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
+    )
+    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition: bounded by the partition count, safe to broadcast.
+    offsets = counts.select("_pid", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_offset"))
+    return (tagged.join(F.broadcast(offsets), "_pid")
+            .withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("int"))
+            .drop("_mono", "_pid", "_local", "_offset"))
