@@ -16,11 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import config
-from .operators import cleaning, scoring
+from .operators import cleaning, discovery, readme_cache, scoring
 from .operators.ranking import rank_normalize
-from .plans import views
-from .session import prepare
-from .sources import tables
+from .operators.upsert import upsert_raw_repos as upsert
+from .plans import pipeline, views
+from .plans.pipeline import Warehouse
+from .session import prepare, scratch_folder
+from .sources import payloads as payload_parsing
+from .sources import readmes as readme_decoding
+from .sources import schemas, store, tables
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,3 +174,195 @@ def repo_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def absolutize_readme_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.absolutize_readme_images(scored_repos(spark, data_dir))
+
+
+# --- landed payloads and discovery ---------------------------------------------------------
+
+def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    prepare(spark)
+    return tables.read_table(spark, data_dir, "repo_payloads")
+
+
+def parse_repo_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payload_parsing.parse_repo_payloads(_payloads(spark, data_dir))
+
+
+def reject_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected payload rows, written to a quarantine table and read back."""
+    rejects = payload_parsing.reject_payloads(_payloads(spark, data_dir))
+    folder = store.write_version(rejects, Warehouse(scratch_folder(spark, "quarantine")).table("quarantine"))
+    return store.read_version(spark, folder, rejects.schema)
+
+
+def dedup_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    parsed = payload_parsing.parse_repo_payloads(_payloads(spark, data_dir))
+    return discovery.dedup_first_seen(parsed)
+
+
+def _latest_run(spark: SparkSession, data_dir: str):
+    payloads = _payloads(spark, data_dir)
+    run = discovery.latest_run(payloads)
+    return payloads, run
+
+
+def discover_repos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main batch of the latest landed run."""
+    payloads, run = _latest_run(spark, data_dir)
+    parsed = payload_parsing.parse_repo_payloads(payloads.where(F.col("run_id") == run))
+    return discovery.discover_repos(parsed, run).drop("topic_idx")
+
+
+def _run_parts(spark: SparkSession, data_dir: str):
+    payloads, run = _latest_run(spark, data_dir)
+    parsed = payload_parsing.parse_repo_payloads(payloads.where(F.col("run_id") == run))
+    clock = discovery.run_clock(payloads.where(F.col("run_id") == run))
+    discovered = discovery.discover_repos(parsed, run)
+    rising = discovery.recent_rising(parsed, clock, run)
+    return payloads, run, parsed, clock, discovered, rising
+
+
+def recent_rising(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rising pick of the latest landed run."""
+    *_, rising = _run_parts(spark, data_dir)
+    return rising.drop("run_id")
+
+
+def new_rising_repos(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, _, _, _, discovered, rising = _run_parts(spark, data_dir)
+    return discovery.new_rising_repos(rising, discovered).drop("run_id")
+
+
+def _candidates(spark: SparkSession, data_dir: str):
+    payloads, run, parsed, clock, discovered, rising = _run_parts(spark, data_dir)
+    fresh = discovery.new_rising_repos(rising, discovered)
+    return payloads, run, clock, discovery.merge_candidates(discovered, fresh, parsed, run)
+
+
+def merge_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    *_, candidates = _candidates(spark, data_dir)
+    return candidates.drop("run_id")
+
+
+def rising_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rising pick of every landed run, each with its own latest fetch as ``as_of``."""
+    payloads = _payloads(spark, data_dir)
+    parsed = payload_parsing.parse_repo_payloads(payloads)
+    return discovery.recent_rising(parsed, discovery.run_clock(payloads))
+
+
+def top_repos_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return discovery.top_repos_per_topic(cleaning.clean_repos(_raw(spark, data_dir)))
+
+
+# --- README reuse ------------------------------------------------------------------------
+
+def fresh_readmes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readme_cache.fresh_readmes(_raw(spark, data_dir), config.DEFAULT_AS_OF)
+
+
+def _readme_parts(spark: SparkSession, data_dir: str):
+    payloads, run, clock, candidates = _candidates(spark, data_dir)
+    as_of = discovery.run_as_of(payloads, run)
+    fresh = readme_cache.fresh_readmes(tables.read_raw_repos(spark, data_dir), as_of)
+    cached = readme_cache.cached_readmes(fresh, candidates)
+    return as_of, candidates, cached
+
+
+def cached_readmes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reusable stored READMEs for the latest run's batch."""
+    _, _, cached = _readme_parts(spark, data_dir)
+    return cached
+
+
+def readme_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, candidates, cached = _readme_parts(spark, data_dir)
+    return readme_cache.readme_worklist(candidates, cached)
+
+
+def decode_readmes(spark: SparkSession, data_dir: str) -> DataFrame:
+    prepare(spark)
+    return readme_decoding.decode_readmes(tables.read_table(spark, data_dir, "readme_payloads"))
+
+
+def attach_readmes(spark: SparkSession, data_dir: str) -> DataFrame:
+    as_of, candidates, cached = _readme_parts(spark, data_dir)
+    work = readme_cache.readme_worklist(candidates, cached)
+    return readme_cache.attach_readmes(work, tables.read_table(spark, data_dir, "readme_payloads"), as_of)
+
+
+# --- pipeline ----------------------------------------------------------------------------
+
+def upsert_raw_repos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest run's batch (without READMEs) merged into the stored raw table, written
+    as a new table version and read back."""
+    *_, candidates = _candidates(spark, data_dir)
+    merged = upsert(tables.read_raw_repos(spark, data_dir), candidates)
+    folder = store.write_version(merged, Warehouse(scratch_folder(spark, "upsert")).table("raw_repos"))
+    return store.read_version(spark, folder, schemas.RAW_REPOS)
+
+
+def ingest_repos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One daily ingestion of the latest landed run into the stored raw table."""
+    prepare(spark)
+    result = pipeline.ingest_repos(
+        spark, tables.read_table(spark, data_dir, "repo_payloads"),
+        tables.read_table(spark, data_dir, "readme_payloads"), tables.read_raw_repos(spark, data_dir),
+        Warehouse(scratch_folder(spark, "ingest")))
+    return result.table
+
+
+def transform_repos(spark: SparkSession, data_dir: str) -> DataFrame:
+    prepare(spark)
+    result = pipeline.transform_repos(
+        spark, tables.read_raw_repos(spark, data_dir), tables.read_optional(spark, data_dir, "raw_contributors"),
+        tables.read_optional(spark, data_dir, "raw_releases"), Warehouse(scratch_folder(spark, "transform")))
+    return result.table
+
+
+def export_repos(spark: SparkSession, data_dir: str) -> DataFrame:
+    warehouse = Warehouse(scratch_folder(spark, "export"))
+    result = pipeline.export_repos(spark, scored_repos(spark, data_dir), warehouse.table("export"))
+    return result.table
+
+
+def load_repos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored table written by a transform, loaded the way the views load it."""
+    prepare(spark)
+    warehouse = Warehouse(scratch_folder(spark, "load"))
+    pipeline.transform_repos(
+        spark, tables.read_raw_repos(spark, data_dir), tables.read_optional(spark, data_dir, "raw_contributors"),
+        tables.read_optional(spark, data_dir, "raw_releases"), warehouse)
+    return pipeline.load_repos(spark, warehouse, warehouse.table("export"))
+
+
+def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    prepare(spark)
+    _, _, exported = pipeline.daily_refresh(
+        spark, tables.read_table(spark, data_dir, "repo_payloads"),
+        tables.read_table(spark, data_dir, "readme_payloads"), tables.read_raw_repos(spark, data_dir),
+        tables.read_optional(spark, data_dir, "raw_contributors"),
+        tables.read_optional(spark, data_dir, "raw_releases"), Warehouse(scratch_folder(spark, "refresh")))
+    return exported.table
+
+
+def replay_ingest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    prepare(spark)
+    result = pipeline.replay_ingest_runs(
+        spark, tables.read_table(spark, data_dir, "repo_payloads"),
+        tables.read_table(spark, data_dir, "readme_payloads"), Warehouse(scratch_folder(spark, "replay")),
+        runs_per_step=REPLAY_RUNS_PER_STEP)
+    return result.table
+
+
+# Runs applied per persisted replay step: a restart loses at most one step of work.
+REPLAY_RUNS_PER_STEP = 30
+
+
+def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    payloads, run = _latest_run(spark, data_dir)
+    return pipeline.run_counts(payloads, tables.read_raw_repos(spark, data_dir), run)
+
+
+def run_counts_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    payloads = _payloads(spark, data_dir)
+    return pipeline.run_counts(payloads, tables.read_raw_repos(spark, data_dir), None)
