@@ -21,17 +21,14 @@ TEXT_COLUMNS = ("description", "readme_content")
 def latest_per_id(df: DataFrame, order: list, key: str = "id") -> DataFrame:
     """One row per ``key``: the row with the greatest ``order`` tuple.
 
-    Rows equal on ``order`` are broken by a hash of the whole row, so the result is
-    deterministic; exact copies are interchangeable.
+    Rows equal on ``order`` are decided by the row's own columns in declared order
+    (greatest first, NULL lowest), so the pick is deterministic; exact copies are
+    interchangeable. The sort key and the row travel as one struct, so the aggregation
+    buffer holds each candidate once.
     """
     cols = df.columns
-    row = F.struct(*[F.col(c) for c in cols])
-    rank_key = F.struct(*order, F.xxhash64(*[F.col(c) for c in cols]).alias("_h"))
-    return (
-        df.groupBy(key)
-        .agg(F.max_by(row, rank_key).alias("_row"))
-        .select("_row.*")
-    )
+    best = F.max(F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], *[F.col(c) for c in cols]))
+    return df.groupBy(key).agg(best.alias("_row")).select(*[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
 def dedup_latest(raw: DataFrame) -> DataFrame:
@@ -39,12 +36,7 @@ def dedup_latest(raw: DataFrame) -> DataFrame:
 
     No filtering or filling.
     """
-    order = [
-        F.col("fetched_at").alias("_f"),
-        F.col("stars").isNotNull().alias("_s0"),
-        F.coalesce(F.col("stars"), F.lit(0)).alias("_s"),
-    ]
-    return latest_per_id(raw, order).select(*schemas.RAW_REPOS.fieldNames())
+    return latest_per_id(raw, [F.col("fetched_at"), F.col("stars")]).select(*schemas.RAW_REPOS.fieldNames())
 
 
 def clean_repos(raw: DataFrame) -> DataFrame:
@@ -69,8 +61,7 @@ def clean_repos(raw: DataFrame) -> DataFrame:
          else F.col(c))
         for c in raw.columns
     ])
-    order = [F.col("fetched_at").alias("_f"), F.col("stars").alias("_s")]
-    return latest_per_id(filled, order).select(*schemas.RAW_REPOS.fieldNames())
+    return latest_per_id(filled, [F.col("fetched_at"), F.col("stars")]).select(*schemas.RAW_REPOS.fieldNames())
 
 
 def check_table_keys(tables: dict[str, DataFrame]) -> DataFrame:
@@ -97,23 +88,27 @@ def check_table_keys(tables: dict[str, DataFrame]) -> DataFrame:
         rows += [F.struct(F.lit("null_required").alias("check"), F.lit(c).alias("column_name"),
                           F.col(f"_null_{c}").alias("violations")) for c in checked]
         parts.append(stats.select(F.lit(name).alias("table_name"), F.explode(F.array(*rows)).alias("r"))
-                     .select("table_name", "r.check", "r.column_name", F.col("r.violations").cast("long")))
+                     .select("table_name", "r.check", "r.column_name",
+                             F.col("r.violations").cast("long").alias("violations")))
     return reduce(DataFrame.unionByName, parts)
 
 
 # Reference SQL (DuckDB) for the cleaning jobs, over views named after the tables.
-DEDUP_LATEST_SQL = """
+# Ties left after fetched_at and stars go to the greatest row, column by column.
+_ROW_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in schemas.RAW_REPOS.fieldNames())
+
+DEDUP_LATEST_SQL = f"""
 SELECT id, full_name, owner, name, description, language, stars, forks, open_issues, watchers,
        size_kb, created_at, updated_at, pushed_at, fetched_at, topics, license, homepage,
        default_branch, is_fork, is_archived, readme_content
 FROM (
   SELECT *, row_number() OVER (PARTITION BY id
-            ORDER BY fetched_at DESC, stars DESC NULLS LAST) AS rn
+            ORDER BY fetched_at DESC, stars DESC NULLS LAST, {_ROW_ORDER}) AS rn
   FROM raw_repos
 ) WHERE rn = 1
 """
 
-CLEAN_REPOS_SQL = """
+CLEAN_REPOS_SQL = f"""
 WITH kept AS (
   SELECT id, full_name, owner, name, coalesce(description, '') AS description, language,
          coalesce(stars, 0) AS stars, coalesce(forks, 0) AS forks,
@@ -125,7 +120,7 @@ WITH kept AS (
   WHERE is_fork = false AND id IS NOT NULL AND full_name IS NOT NULL AND created_at IS NOT NULL
 )
 SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, stars DESC) AS rn
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, stars DESC, {_ROW_ORDER}) AS rn
   FROM kept
 ) WHERE rn = 1
 """

@@ -14,6 +14,7 @@ from .. import config
 from ..functions import exprs
 from ..sources import schemas
 from ..sources.tables import conform
+from .cleaning import CLEAN_REPOS_SQL
 from .ranking import rank_normalize_columns
 
 RANKED_INPUTS = ("stars_per_day", "fork_to_star_ratio", "open_issues")
@@ -130,3 +131,100 @@ def rank_input(clean: DataFrame, column: str, as_of=config.DEFAULT_AS_OF) -> Dat
     if column not in values:
         raise ValueError(f"unknown score input {column!r}; expected one of {sorted(values)}")
     return clean.select("id", values[column].alias(column))
+
+
+# Reference SQL (DuckDB) for the scoring jobs, over views named after the tables.
+# Scoring time is the default as_of, 2026-07-01 00:00.
+CONTRIBUTOR_COUNTS_SQL = """
+SELECT repo_id, count(DISTINCT login)::INTEGER AS contributor_count
+FROM raw_contributors GROUP BY repo_id
+"""
+
+RELEASE_INFO_SQL = """
+SELECT repo_id, count(DISTINCT id)::INTEGER AS release_count, max(published_at) AS latest_release_date
+FROM raw_releases GROUP BY repo_id
+"""
+
+TOP_CONTRIBUTORS_SQL = """
+WITH latest AS (
+  SELECT repo_id, login, arg_max(coalesce(contributions, 0), fetched_at) AS contributions
+  FROM raw_contributors GROUP BY repo_id, login
+)
+SELECT repo_id, position::INTEGER AS position, login, contributions::INTEGER AS contributions FROM (
+  SELECT *, row_number() OVER (PARTITION BY repo_id ORDER BY contributions DESC, login ASC) AS position
+  FROM latest
+) WHERE position <= 10
+"""
+
+# Category label of one topic tag; NULL when the tag is not in the taxonomy.
+CATEGORY_OF_TAG_SQL = """CASE
+  WHEN t IN ('rag', 'retrieval-augmented-generation') THEN 'RAG / Retrieval'
+  WHEN t IN ('agents', 'ai-agents', 'langchain', 'autogen') THEN 'AI Agents'
+  WHEN t IN ('llm', 'large-language-model', 'gpt', 'chatgpt', 'transformers') THEN 'LLM / Language Models'
+  WHEN t IN ('stable-diffusion', 'diffusion', 'text-to-image') THEN 'Image Generation'
+  WHEN t IN ('computer-vision', 'object-detection', 'image-classification', 'yolo') THEN 'Computer Vision'
+  WHEN t IN ('nlp', 'natural-language-processing', 'text-classification', 'sentiment-analysis') THEN 'NLP'
+  WHEN t IN ('machine-learning', 'deep-learning', 'pytorch', 'tensorflow', 'jax') THEN 'ML Framework'
+  WHEN t IN ('mlops', 'data-pipeline', 'feature-store') THEN 'Data / ML Ops'
+END"""
+
+CATEGORY_SQL = ("coalesce(list_filter(list_transform(topics, lambda t: " + CATEGORY_OF_TAG_SQL
+                + "), lambda x: x IS NOT NULL)[1], 'Other AI')")
+
+ASSIGN_CATEGORY_SQL = f"""
+SELECT id, {CATEGORY_SQL} AS category FROM ({CLEAN_REPOS_SQL})
+"""
+
+RANK_STARS_PER_DAY_SQL = f"""
+WITH c AS (
+  SELECT id, stars::DOUBLE / greatest(coalesce(date_sub('day', created_at, TIMESTAMP '2026-07-01 00:00:00'), 1), 1)
+         AS value
+  FROM ({CLEAN_REPOS_SQL})
+)
+SELECT id, value,
+       CASE WHEN value IS NULL THEN NULL
+            ELSE (row_number() OVER (PARTITION BY value IS NULL ORDER BY value, id))::DOUBLE
+                 / count(value) OVER () END AS rank_norm
+FROM c
+"""
+
+SCORE_REPOS_SQL = f"""
+WITH clean AS ({CLEAN_REPOS_SQL}),
+cc AS ({CONTRIBUTOR_COUNTS_SQL}),
+ri AS ({RELEASE_INFO_SQL}),
+base AS (
+  SELECT c.*, coalesce(cc.contributor_count, 0) AS contributor_count,
+         coalesce(ri.release_count, 0) AS release_count, ri.latest_release_date,
+         greatest(coalesce(date_sub('day', c.created_at, TIMESTAMP '2026-07-01 00:00:00'), 1), 1) AS repo_age_days,
+         coalesce(date_sub('day', c.pushed_at, TIMESTAMP '2026-07-01 00:00:00'), 9999) AS days_since_push,
+         date_sub('day', ri.latest_release_date, TIMESTAMP '2026-07-01 00:00:00') AS days_since_release
+  FROM clean c LEFT JOIN cc ON cc.repo_id = c.id LEFT JOIN ri ON ri.repo_id = c.id
+),
+d AS (
+  SELECT *, stars::DOUBLE / repo_age_days AS spd,
+         CASE WHEN stars > 0 THEN forks::DOUBLE / stars ELSE 0.0::DOUBLE END AS fsr
+  FROM base
+),
+r AS (
+  SELECT *,
+    row_number() OVER (ORDER BY spd, id)::DOUBLE / count(*) OVER () AS s,
+    row_number() OVER (ORDER BY fsr, id)::DOUBLE / count(*) OVER () AS f,
+    row_number() OVER (ORDER BY open_issues::DOUBLE, id)::DOUBLE / count(*) OVER () AS i,
+    1.0::DOUBLE - least(greatest(days_since_push::DOUBLE, 0.0::DOUBLE), 365.0::DOUBLE) / 365.0::DOUBLE AS p,
+    CASE WHEN days_since_release IS NOT NULL AND days_since_release < 90 THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END AS b,
+    CASE WHEN stars > 0 THEN 1.0::DOUBLE - least(open_issues::DOUBLE / stars, 1.0::DOUBLE) ELSE 0.5::DOUBLE END AS h
+  FROM d
+)
+SELECT id, full_name, owner, name, description, language, stars, forks, open_issues, watchers, topics,
+       license, homepage, created_at, pushed_at, fetched_at, repo_age_days::INTEGER AS repo_age_days,
+       days_since_push::INTEGER AS days_since_push, spd::FLOAT AS stars_per_day,
+       fsr::FLOAT AS fork_to_star_ratio, contributor_count::INTEGER AS contributor_count,
+       release_count::INTEGER AS release_count, latest_release_date,
+       days_since_release::INTEGER AS days_since_release,
+       (round_even((0.40::DOUBLE * s + 0.30::DOUBLE * p + 0.15::DOUBLE * f + 0.15::DOUBLE * i) * 10000.0::DOUBLE, 0)
+        / 10000.0::DOUBLE)::FLOAT AS momentum_score,
+       (round_even((0.50::DOUBLE * p + 0.30::DOUBLE * b + 0.20::DOUBLE * h) * 10000.0::DOUBLE, 0)
+        / 10000.0::DOUBLE)::FLOAT AS maintenance_score,
+       {CATEGORY_SQL} AS category, is_archived, readme_content
+FROM r
+"""

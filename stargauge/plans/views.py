@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from .. import config
 from ..functions import exprs
 from ..operators.ranking import global_position
+from ..operators.scoring import SCORE_REPOS_SQL
 
 
 def _numbered_top(df: DataFrame, order: list[Column], k: int) -> DataFrame:
@@ -71,7 +72,10 @@ def leaderboard(repos: DataFrame, categories: list[str] | None = None, sort_by:
 
 
 RISING_OUTPUT = ("position", "id") + config.RISING_COLUMNS
-MOMENTUM_ORDER = [F.desc_nulls_last("momentum_score"), F.asc("id")]
+
+
+def _momentum_order() -> list[Column]:
+    return [F.desc_nulls_last("momentum_score"), F.asc("id")]
 
 
 def rising_stars(repos: DataFrame, age_limit: int | None = config.RISING_AGE_LIMIT,
@@ -79,7 +83,7 @@ def rising_stars(repos: DataFrame, age_limit: int | None = config.RISING_AGE_LIM
     """The ``top`` repositories at most ``age_limit`` days old with the highest momentum."""
     limit = config.RISING_AGE_LIMIT if age_limit is None else age_limit
     young = repos.where(F.col("repo_age_days") <= limit).select("id", *config.RISING_COLUMNS)
-    return _numbered_top(young, MOMENTUM_ORDER, top).select(*RISING_OUTPUT)
+    return _numbered_top(young, _momentum_order(), top).select(*RISING_OUTPUT)
 
 
 def rising_stars_per_category(repos: DataFrame, age_limit: int = config.RISING_AGE_LIMIT,
@@ -87,7 +91,7 @@ def rising_stars_per_category(repos: DataFrame, age_limit: int = config.RISING_A
     """Rising stars within each non-NULL category (limit applied map-side, then per category)."""
     young = repos.where((F.col("repo_age_days") <= age_limit) & F.col("category").isNotNull()) \
         .select("id", *config.RISING_COLUMNS)
-    w = Window.partitionBy("category").orderBy(*MOMENTUM_ORDER)
+    w = Window.partitionBy("category").orderBy(*_momentum_order())
     return (young.withColumn("position", F.row_number().over(w).cast("int"))
             .where(F.col("position") <= top).select(*RISING_OUTPUT))
 
@@ -101,7 +105,7 @@ def momentum_scatter(repos: DataFrame, age_limit: int | None = config.RISING_AGE
     limit = config.RISING_AGE_LIMIT if age_limit is None else age_limit
     young = repos.where((F.col("repo_age_days") <= limit) & F.col("momentum_score").isNotNull()) \
         .select("id", *SCATTER_COLUMNS)
-    return _numbered_top(young, MOMENTUM_ORDER, top).select("position", "id", *SCATTER_COLUMNS)
+    return _numbered_top(young, _momentum_order(), top).select("position", "id", *SCATTER_COLUMNS)
 
 
 def search_repos(repos: DataFrame, term: str) -> DataFrame:
@@ -228,3 +232,81 @@ def repo_detail(repos: DataFrame, top: DataFrame, name: str) -> DataFrame:
     spark = repos.sparkSession
     request = spark.createDataFrame([(0, name)], "request long, name string")
     return detail_requests(repos, top, request, "request").select(*DETAIL_COLUMNS)
+
+
+# Reference SQL (DuckDB) for the views with their default choices, over views named after
+# the tables; the scored table is the scoring job's reference SQL.
+_SCORED = f"WITH repos AS ({SCORE_REPOS_SQL})"
+
+CATEGORY_COUNTS_SQL = f"""{_SCORED}
+SELECT category, count(*) AS repo_count FROM repos WHERE category IS NOT NULL GROUP BY category
+"""
+
+CATEGORY_SHARE_SQL = f"""{_SCORED}, c AS (
+  SELECT category, count(*) AS repo_count FROM repos WHERE category IS NOT NULL GROUP BY category)
+SELECT category, repo_count, repo_count::DOUBLE / sum(repo_count) OVER () AS share FROM c
+"""
+
+DISTINCT_CATEGORIES_SQL = f"""{_SCORED}
+SELECT row_number() OVER (ORDER BY category)::INTEGER AS position, category
+FROM (SELECT DISTINCT category FROM repos WHERE category IS NOT NULL)
+"""
+
+CATEGORY_DRILLDOWN_SQL = f"""{_SCORED}
+SELECT row_number() OVER (ORDER BY stars DESC NULLS LAST, id)::INTEGER AS position, id, full_name, category,
+       stars, forks, momentum_score, maintenance_score, days_since_push
+FROM repos
+"""
+
+LEADERBOARD_SQL = f"""{_SCORED}
+SELECT row_number() OVER (ORDER BY stars DESC NULLS LAST, id)::INTEGER AS position, id, full_name, category,
+       stars, forks, momentum_score, maintenance_score, days_since_push
+FROM repos WHERE category IS NOT NULL
+"""
+
+RISING_STARS_SQL = f"""{_SCORED}
+SELECT row_number() OVER (ORDER BY momentum_score DESC NULLS LAST, id)::INTEGER AS position, id, full_name,
+       category, stars, momentum_score, repo_age_days, stars_per_day, days_since_push
+FROM repos WHERE repo_age_days <= 90
+ORDER BY momentum_score DESC NULLS LAST, id LIMIT 20
+"""
+
+RISING_STARS_PER_CATEGORY_SQL = f"""{_SCORED}
+SELECT * FROM (
+  SELECT row_number() OVER (PARTITION BY category ORDER BY momentum_score DESC NULLS LAST, id)::INTEGER
+         AS position, id, full_name, category, stars, momentum_score, repo_age_days, stars_per_day,
+         days_since_push
+  FROM repos WHERE repo_age_days <= 90 AND category IS NOT NULL
+) WHERE position <= 20
+"""
+
+MOMENTUM_SCATTER_SQL = f"""{_SCORED}
+SELECT row_number() OVER (ORDER BY momentum_score DESC NULLS LAST, id)::INTEGER AS position, id, full_name,
+       category, stars, momentum_score, stars_per_day
+FROM repos WHERE repo_age_days <= 90 AND momentum_score IS NOT NULL
+ORDER BY momentum_score DESC NULLS LAST, id LIMIT 50
+"""
+
+DESCRIPTION_PREVIEW_SQL = f"""{_SCORED}
+SELECT id, CASE WHEN description IS NULL OR description = '' THEN 'N/A'
+                WHEN length(description) > 200 THEN substring(description, 1, 200) || '…'
+                ELSE description END AS description_preview
+FROM repos
+"""
+
+REPO_CARDS_SQL = f"""{_SCORED}
+SELECT id, 'https://github.com/' || full_name AS url,
+       coalesce(nullif(description, ''), 'N/A') AS description_text,
+       nullif(homepage, '') AS homepage_text,
+       coalesce(nullif(license, ''), 'N/A') AS license_text,
+       coalesce(nullif(category, ''), 'N/A') AS category_text,
+       CASE WHEN len(topics) > 0 THEN array_to_string(list_transform(topics, lambda t: '`' || t || '`'), ' ') END
+         AS topics_text,
+       format('{{:,}}', stars) AS stars_text, format('{{:,}}', forks) AS forks_text,
+       format('{{:,}}', open_issues) AS open_issues_text,
+       coalesce(format('{{:.3f}}', momentum_score::DOUBLE), 'N/A') AS momentum_text,
+       coalesce(format('{{:.3f}}', maintenance_score::DOUBLE), 'N/A') AS maintenance_text,
+       coalesce(format('{{:.2f}}', stars_per_day::DOUBLE), 'N/A') AS stars_per_day_text,
+       CASE WHEN is_archived THEN 'Yes' ELSE 'No' END AS archived_text
+FROM repos
+"""
