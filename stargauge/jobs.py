@@ -19,7 +19,7 @@ from . import config
 from .operators import cleaning, discovery, readme_cache, scoring
 from .operators.ranking import rank_normalize
 from .operators.upsert import upsert_raw_repos as upsert
-from .plans import pipeline, views
+from .plans import pipeline, requests, views
 from .plans.pipeline import Warehouse
 from .session import prepare, scratch_folder
 from .sources import payloads as payload_parsing
@@ -366,3 +366,35 @@ def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_counts_all(spark: SparkSession, data_dir: str) -> DataFrame:
     payloads = _payloads(spark, data_dir)
     return pipeline.run_counts(payloads, tables.read_raw_repos(spark, data_dir), None)
+
+
+# --- logged dashboard requests -------------------------------------------------------------
+
+def _requests(spark: SparkSession, data_dir: str, view: str) -> DataFrame:
+    return tables.read_table(spark, data_dir, "view_requests").where(F.col("view") == view)
+
+
+def batch_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    repos = scored_repos(spark, data_dir)
+    return requests.search_requests(repos, _requests(spark, data_dir, "search"))
+
+
+def batch_compare_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    repos = scored_repos(spark, data_dir)
+    return requests.compare_requests(repos, _requests(spark, data_dir, "compare"))
+
+
+def batch_detail_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    repos = scored_repos(spark, data_dir)
+    top = scoring.top_contributors(tables.read_table(spark, data_dir, "raw_contributors"))
+    return requests.detail_requests(repos, top, _requests(spark, data_dir, "detail"))
+
+
+def batch_rising_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    repos = scored_repos(spark, data_dir)
+    return requests.rising_requests(repos, _requests(spark, data_dir, "rising"))
+
+
+def batch_scatter_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    repos = scored_repos(spark, data_dir)
+    return requests.scatter_requests(repos, _requests(spark, data_dir, "scatter"))

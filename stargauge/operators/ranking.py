@@ -73,27 +73,40 @@ def rank_normalize(df: DataFrame, column: str, key: str = "id") -> DataFrame:
             .select(key, "value", F.col(f"{column}_rank").alias("rank_norm")))
 
 
-def global_position(df: DataFrame, order: list, name: str = "position") -> DataFrame:
-    """``df`` plus a 1-based ``name`` column numbering all rows in ``order``.
+def grouped_position(df: DataFrame, group: list[str], order: list, name: str = "position") -> DataFrame:
+    """``df`` plus a 1-based ``name`` column numbering the rows of each group in ``order``.
 
-    ``order`` must be a total order (end it with a unique key). Same scheme as the ranks:
-    one range shuffle on the sort key, a per-partition row number and broadcast offsets
-    of the partition counts, instead of a single-partition window.
+    ``order`` must make rows of a group distinct (end it with a unique key). One range
+    shuffle on (group, order) spreads even a group holding most rows over many tasks;
+    a row's number is its place in its partition plus the rows of its group in earlier
+    partitions, summed in a side frame with one row per (group, partition).
     """
     spark = df.sparkSession
     checkpoint_root(spark)
+    sort = [F.col(g) for g in group] + list(order)
     tagged = (
-        df.repartitionByRange(shuffle_partitions(spark), *order)
-        .sortWithinPartitions(*order)
+        df.repartitionByRange(shuffle_partitions(spark), *sort)
+        .sortWithinPartitions(*sort)
         .withColumn("_mono", F.monotonically_increasing_id())
         .checkpoint(eager=True)
         .withColumn("_pid", F.shiftright("_mono", _LOCAL_BITS))
         .withColumn("_local", F.col("_mono").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
     )
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per partition: bounded by the partition count, safe to broadcast.
-    offsets = counts.select("_pid", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_offset"))
-    return (tagged.join(F.broadcast(offsets), "_pid")
-            .withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("int"))
-            .drop("_mono", "_pid", "_local", "_offset"))
+    counts = tagged.groupBy(*group, "_pid").agg(F.count(F.lit(1)).alias("_c"), F.min("_local").alias("_first"))
+    before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*group, "_pid", "_first", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_offset"))
+    if not group:
+        # One row per partition: bounded by the partition count, safe to broadcast.
+        offsets = F.broadcast(offsets)
+    return (tagged.join(offsets, [*group, "_pid"])
+            .withColumn(name, (F.col("_offset") + F.col("_local") - F.col("_first") + 1).cast("int"))
+            .drop("_mono", "_pid", "_local", "_offset", "_first"))
+
+
+def global_position(df: DataFrame, order: list, name: str = "position") -> DataFrame:
+    """``df`` plus a 1-based ``name`` column numbering all rows in ``order``.
+
+    ``order`` must be a total order (end it with a unique key). Computed without a
+    single-partition window (see ``grouped_position``).
+    """
+    return grouped_position(df, [], order, name)
