@@ -25,6 +25,8 @@ from .session import prepare, scratch_folder
 from .sources import payloads as payload_parsing
 from .sources import readmes as readme_decoding
 from .sources import schemas, store, tables
+from .streaming import payload_stream
+from .streaming.payload_stream import StreamPaths
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -398,3 +400,22 @@ def batch_rising_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_scatter_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     repos = scored_repos(spark, data_dir)
     return requests.scatter_requests(repos, _requests(spark, data_dir, "scatter"))
+
+
+# --- streams -----------------------------------------------------------------------------
+
+def _stream_paths(spark: SparkSession, purpose: str) -> StreamPaths:
+    prepare(spark)
+    return StreamPaths(scratch_folder(spark, purpose))
+
+
+def stream_upsert_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payload_stream.upsert_payloads(spark, data_dir, _stream_paths(spark, "stream-upsert"))
+
+
+def stream_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payload_stream.run_counts(spark, data_dir, _stream_paths(spark, "stream-run-counts"))
+
+
+def stream_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payload_stream.category_counts(spark, data_dir, _stream_paths(spark, "stream-categories"))

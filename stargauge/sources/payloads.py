@@ -73,8 +73,9 @@ def _parsed_columns() -> list[Column]:
     return cols
 
 
-def parse_annotated(annotated: DataFrame) -> DataFrame:
-    return annotated.where(F.col("reason").isNull()).select(*_parsed_columns())
+def parse_annotated(annotated: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Parsed rows of an annotated frame, plus any landed columns named in ``keep``."""
+    return annotated.where(F.col("reason").isNull()).select(*_parsed_columns(), *keep)
 
 
 def rejects_annotated(annotated: DataFrame) -> DataFrame:
