@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import config
-from .operators import cleaning, discovery, readme_cache, scoring
+from .operators import approx, cleaning, discovery, readme_cache, scoring
 from .operators.ranking import rank_normalize
 from .operators.upsert import upsert_raw_repos as upsert
 from .plans import pipeline, requests, views
@@ -419,3 +419,18 @@ def stream_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return payload_stream.category_counts(spark, data_dir, _stream_paths(spark, "stream-categories"))
+
+
+# --- approximations ----------------------------------------------------------------------
+
+def approx_rank_stars_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = cleaning.clean_repos(_raw(spark, data_dir))
+    return approx.approx_rank_normalize(scoring.rank_input(clean, "stars_per_day"), "stars_per_day")
+
+
+def approx_momentum_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_momentum_score(cleaning.clean_repos(_raw(spark, data_dir)))
+
+
+def approx_repos_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_repos_per_topic(payload_parsing.parse_repo_payloads(_payloads(spark, data_dir)))
