@@ -19,7 +19,7 @@ from . import config
 from .operators import approx, cleaning, discovery, readme_cache, scoring
 from .operators.ranking import rank_normalize
 from .operators.upsert import upsert_raw_repos as upsert
-from .plans import pipeline, requests, views
+from .plans import pipeline, requests, snapshots, views
 from .plans.pipeline import Warehouse
 from .session import prepare, scratch_folder
 from .sources import payloads as payload_parsing
@@ -434,3 +434,15 @@ def approx_momentum_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_repos_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_repos_per_topic(payload_parsing.parse_repo_payloads(_payloads(spark, data_dir)))
+
+
+# --- snapshots ---------------------------------------------------------------------------
+
+def repo_snapshots_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily snapshot table from every landed and stored observation, written and read back."""
+    parsed = payload_parsing.parse_repo_payloads(_payloads(spark, data_dir))
+    table = snapshots.repo_snapshots_daily(
+        parsed, tables.read_raw_repos(spark, data_dir), tables.read_optional(spark, data_dir, "raw_contributors"),
+        tables.read_optional(spark, data_dir, "raw_releases"))
+    folder = store.write_version(table, Warehouse(scratch_folder(spark, "snapshots")).table("repo_snapshots"))
+    return store.read_version(spark, folder, schemas.REPO_SNAPSHOTS)

@@ -18,7 +18,7 @@ COUNT_COLUMNS = ("stars", "forks", "open_issues", "watchers", "size_kb")
 TEXT_COLUMNS = ("description", "readme_content")
 
 
-def latest_per_id(df: DataFrame, order: list, key: str = "id") -> DataFrame:
+def latest_per_id(df: DataFrame, order: list, key: str | list[str] = "id") -> DataFrame:
     """One row per ``key``: the row with the greatest ``order`` tuple.
 
     Rows equal on ``order`` are decided by the row's own columns in declared order
@@ -27,8 +27,9 @@ def latest_per_id(df: DataFrame, order: list, key: str = "id") -> DataFrame:
     buffer holds each candidate once.
     """
     cols = df.columns
+    keys = [key] if isinstance(key, str) else list(key)
     best = F.max(F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], *[F.col(c) for c in cols]))
-    return df.groupBy(key).agg(best.alias("_row")).select(*[F.col(f"_row.{c}").alias(c) for c in cols])
+    return df.groupBy(*keys).agg(best.alias("_row")).select(*[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
 def dedup_latest(raw: DataFrame) -> DataFrame:
@@ -48,6 +49,12 @@ def clean_repos(raw: DataFrame) -> DataFrame:
     dedup, so an older valid row outlives a newer invalid one. Ties on ``fetched_at``
     go to the higher (filled) star count. Text and topic order are left as stored.
     """
+    return latest_per_id(filter_and_fill(raw), [F.col("fetched_at"), F.col("stars")]) \
+        .select(*schemas.RAW_REPOS.fieldNames())
+
+
+def filter_and_fill(raw: DataFrame) -> DataFrame:
+    """The row filter and NULL defaults of the cleaning step, without the dedup."""
     kept = raw.where(
         (F.col("is_fork") == F.lit(False))
         & F.col("id").isNotNull()
@@ -61,7 +68,7 @@ def clean_repos(raw: DataFrame) -> DataFrame:
          else F.col(c))
         for c in raw.columns
     ])
-    return latest_per_id(filled, [F.col("fetched_at"), F.col("stars")]).select(*schemas.RAW_REPOS.fieldNames())
+    return filled
 
 
 def check_table_keys(tables: dict[str, DataFrame]) -> DataFrame:

@@ -21,26 +21,29 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in the low
 
 
 def rank_normalize_columns(df: DataFrame, columns: list[str], key: str = "id",
-                           suffix: str = "_rank") -> DataFrame:
+                           suffix: str = "_rank", group: str | None = None) -> DataFrame:
     """``key`` plus ``<column><suffix>`` = r / n for each column, where n counts non-NULL
     values and r is the 1-based place in ascending (value, key) order; NULL stays NULL.
 
-    ``key`` must be unique in ``df``. Keys whose values are all NULL are absent, so
-    callers left-join the result.
+    With ``group``, ranks are taken within each group value (and the group column is
+    kept). ``key`` must be unique (within a group). Keys whose values are all NULL are
+    absent, so callers left-join the result.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
+    g = [group] if group else []
     long = (
-        df.select(F.col(key), F.explode(F.array(*[
+        df.select(F.col(key).alias("k"), *g, F.explode(F.array(*[
             F.struct(F.lit(i).alias("m"), F.col(c).cast("double").alias("v"))
             for i, c in enumerate(columns)
         ])).alias("e"))
-        .select(F.col(key).alias("k"), "e.m", "e.v")
+        .select("k", *g, "e.m", "e.v")
         .where(F.col("v").isNotNull())
     )
+    sort = [*g, "m", "v", "k"]
     tagged = (
-        long.repartitionByRange(shuffle_partitions(spark), "m", "v", "k")
-        .sortWithinPartitions("m", "v", "k")
+        long.repartitionByRange(shuffle_partitions(spark), *sort)
+        .sortWithinPartitions(*sort)
         .withColumn("mono", F.monotonically_increasing_id())
         .checkpoint(eager=True)
         .withColumn("pid", F.shiftright("mono", _LOCAL_BITS))
@@ -48,17 +51,19 @@ def rank_normalize_columns(df: DataFrame, columns: list[str], key: str = "id",
     )
     # A partition may hold the tail of one column and the head of the next; rows of one
     # column are contiguous in it, so a row's place is counted from that column's first row.
-    counts = tagged.groupBy("m", "pid").agg(F.count(F.lit(1)).alias("c"), F.min("local").alias("first"))
-    before = Window.partitionBy("m").orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
+    counts = tagged.groupBy(*g, "m", "pid").agg(F.count(F.lit(1)).alias("c"), F.min("local").alias("first"))
+    before = Window.partitionBy(*g, "m").orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        "m", "pid", "first",
+        *g, "m", "pid", "first",
         F.coalesce(F.sum("c").over(before), F.lit(0)).alias("offset"),
-        F.sum("c").over(Window.partitionBy("m")).alias("n"),
+        F.sum("c").over(Window.partitionBy(*g, "m")).alias("n"),
     )
-    # One row per (column, partition): bounded by the partition count, safe to broadcast.
-    ranked = tagged.join(F.broadcast(offsets), ["m", "pid"]).select(
-        "k", "m", ((F.col("offset") + F.col("local") - F.col("first") + 1) / F.col("n")).alias("r"))
-    wide = ranked.groupBy("k").agg(*[
+    if not group:
+        # One row per (column, partition): bounded by the partition count, safe to broadcast.
+        offsets = F.broadcast(offsets)
+    ranked = tagged.join(offsets, [*g, "m", "pid"]).select(
+        "k", *g, "m", ((F.col("offset") + F.col("local") - F.col("first") + 1) / F.col("n")).alias("r"))
+    wide = ranked.groupBy("k", *g).agg(*[
         F.max(F.when(F.col("m") == i, F.col("r"))).alias(f"{c}{suffix}")
         for i, c in enumerate(columns)
     ])

@@ -49,8 +49,13 @@ def top_contributors(contributors: DataFrame, top: int = config.TOP_CONTRIBUTORS
 
 
 def with_scores(clean: DataFrame, contributors: DataFrame | None = None,
-                releases: DataFrame | None = None, as_of=config.DEFAULT_AS_OF) -> DataFrame:
-    """Cleaned rows plus every derived column, computed in double (not yet narrowed)."""
+                releases: DataFrame | None = None, as_of=config.DEFAULT_AS_OF,
+                group: str | None = None) -> DataFrame:
+    """Cleaned rows plus every derived column, computed in double (not yet narrowed).
+
+    ``as_of`` may be a column. With ``group``, each group value is its own population
+    (ranks are taken within it), e.g. one population per snapshot date.
+    """
     now = exprs.timestamp_literal(as_of)
     df = clean
     if contributors is not None:
@@ -81,8 +86,9 @@ def with_scores(clean: DataFrame, contributors: DataFrame | None = None,
 
     # Normalized ranks over the whole population, on a narrow frame (README text never
     # enters these shuffles).
-    ranks = rank_normalize_columns(df.select("id", *RANKED_INPUTS), list(RANKED_INPUTS))
-    df = df.join(ranks, "id", "left")
+    g = [group] if group else []
+    ranks = rank_normalize_columns(df.select("id", *g, *RANKED_INPUTS), list(RANKED_INPUTS), group=group)
+    df = df.join(ranks, ["id", *g], "left")
 
     horizon = float(config.PUSH_HORIZON_DAYS)
     push = F.lit(1.0) - exprs.clamp(F.col("days_since_push").cast("double"), 0.0, horizon) / F.lit(horizon)

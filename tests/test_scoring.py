@@ -53,3 +53,19 @@ def test_missing_activity_tables(spark):
 def test_scores_in_unit_interval(scored):
     bad = scored.where(~F.col("momentum_score").between(0, 1) | ~F.col("maintenance_score").between(0, 1))
     assert bad.count() == 0
+
+
+def test_grouped_scores_equal_scoring_each_group_alone(spark):
+    from stargauge.plans.snapshots import repo_snapshots_daily
+    from stargauge.sources import schemas
+    raw, contributors, releases = golden.frames(spark)
+    parsed = spark.createDataFrame([], schemas.RAW_REPOS).drop("readme_content")
+    snaps = repo_snapshots_daily(parsed, raw, contributors, releases).collect()
+    days = sorted({r.snapshot_date for r in snaps})
+    for day in days:
+        alone = raw.where(F.to_date("fetched_at") == F.lit(day))
+        end = F.lit(day).cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY")
+        expected = {r.id: (r.momentum_score, r.maintenance_score) for r in
+                    scoring.score_repos(cleaning.clean_repos(alone), contributors, releases, end).collect()}
+        got = {r.repo_id: (r.momentum_score, r.maintenance_score) for r in snaps if r.snapshot_date == day}
+        assert got == expected, day
