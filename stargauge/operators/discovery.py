@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from .. import config
 from ..functions import exprs
 from ..sources import schemas
+from ..sources.payloads import PARSE_REPO_PAYLOADS_SQL
+from .cleaning import CLEAN_REPOS_SQL
 
 _NOT_SEED = 1 << 20  # sorts non-seed topics after every seed topic
 
@@ -45,20 +47,20 @@ def dedup_first_seen(parsed: DataFrame) -> DataFrame:
     """One row per (run, pass, id): the one seen first across the ordered topic searches.
 
     Lowest topic index, then lowest position, then earliest fetch; rows equal on all
-    three are interchangeable (a row hash makes the pick deterministic). An aggregation
-    with map-side combining, so a repository found by every topic stays cheap.
+    three are interchangeable (the smallest row, column by column, is taken so the pick is
+    deterministic). An aggregation with map-side combining, so a repository found by
+    every topic stays cheap.
     """
     df = with_pass(parsed)
     cols = df.columns
-    row = F.struct(*[F.col(c) for c in cols])
-    order = F.struct(
+    first = F.min(F.struct(
         F.coalesce(F.col("topic_idx"), F.lit(_NOT_SEED)).alias("_t"),
         F.col("position").alias("_p"),
         F.col("fetched_at").alias("_f"),
-        F.xxhash64(*[F.col(c) for c in cols]).alias("_h"),
-    )
-    return (df.groupBy("run_id", "is_recent", "id").agg(F.min_by(row, order).alias("_r"))
-            .select("_r.*"))
+        *[F.col(c) for c in cols],
+    ))
+    return (df.groupBy("run_id", "is_recent", "id").agg(first.alias("_r"))
+            .select(*[F.col(f"_r.{c}").alias(c) for c in cols]))
 
 
 DISCOVER_COLUMNS = ("run_id", "search_topic", "position", "fetched_at") + schemas.PARSED_REPO_COLUMNS
@@ -110,7 +112,8 @@ def recent_rising(parsed: DataFrame, clock: DataFrame, run: int | None = None,
 
 def new_rising_repos(rising: DataFrame, discovered: DataFrame) -> DataFrame:
     """Rising rows whose id the run's main batch does not hold (the top cut came first)."""
-    return rising.join(discovered.select("run_id", "id"), ["run_id", "id"], "left_anti")
+    return rising.join(discovered.select("run_id", "id"), ["run_id", "id"], "left_anti") \
+        .select("run_id", *RISING_COLUMNS)
 
 
 MERGE_COLUMNS = ("fetched_at",) + schemas.PARSED_REPO_COLUMNS + ("source",)
@@ -153,3 +156,107 @@ def top_repos_per_topic(clean: DataFrame, language: str = config.LANGUAGE,
     return (joined.withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= limit)
             .select("topic", "topic_idx", "rank", "id", "full_name", "stars"))
+
+
+# Reference SQL (DuckDB) for discovery, over a view named repo_payloads; "run R" is the
+# greatest run_id and its as_of the run's latest fetched_at.
+_PARSED = f"parsed AS ({PARSE_REPO_PAYLOADS_SQL})"
+_SEED_INDEX_SQL = ("CASE search_topic " + " ".join(f"WHEN '{t}' THEN {i}" for i, t in enumerate(config.SEED_TOPICS))
+                   + " END")
+_ROW_COLUMNS = ", ".join(f"{c} ASC NULLS FIRST" for c in
+                         ("run_id", "search_topic", "created_after", "position", "fetched_at")
+                         + schemas.PARSED_REPO_COLUMNS)
+_FIRST_SEEN = f"""first_seen AS (
+  SELECT * EXCLUDE (_rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, is_recent, id
+              ORDER BY coalesce(topic_idx, {_NOT_SEED}), position, fetched_at, {_ROW_COLUMNS}) AS _rn
+    FROM (SELECT *, created_after IS NOT NULL AS is_recent, {_SEED_INDEX_SQL} AS topic_idx FROM parsed)
+  ) WHERE _rn = 1
+)"""
+
+DEDUP_FIRST_SEEN_SQL = f"""
+WITH {_PARSED}, {_FIRST_SEEN}
+SELECT * FROM first_seen
+"""
+
+_RUN = "run AS (SELECT max(run_id) AS run_id FROM repo_payloads)"
+_CLOCK = "clock AS (SELECT run_id, max(fetched_at) AS as_of FROM repo_payloads GROUP BY run_id)"
+_DISCOVERED = f"""discovered AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, id
+              ORDER BY coalesce(topic_idx, {_NOT_SEED}), position, fetched_at, {_ROW_COLUMNS}) AS _rn
+    FROM (SELECT *, {_SEED_INDEX_SQL} AS topic_idx FROM parsed
+          WHERE created_after IS NULL AND position <= 150)
+  ) WHERE _rn = 1
+)"""
+_RISING = f"""recent AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, id
+              ORDER BY coalesce(topic_idx, {_NOT_SEED}), position, fetched_at, {_ROW_COLUMNS}) AS _rn
+    FROM (SELECT *, {_SEED_INDEX_SQL} AS topic_idx FROM parsed
+          WHERE created_after IS NOT NULL AND position <= 200)
+  ) WHERE _rn = 1
+),
+rising AS (
+  SELECT * FROM (
+    SELECT r.*, row_number() OVER (PARTITION BY r.run_id
+              ORDER BY star_velocity DESC, topic_idx ASC NULLS LAST, position, id)::INTEGER AS rank
+    FROM (SELECT recent.*, CASE WHEN created_at IS NULL THEN 0.0::DOUBLE
+                 ELSE coalesce(stars, 0)::DOUBLE / greatest(date_sub('day', created_at, clock.as_of), 1) END
+                 AS star_velocity
+          FROM recent JOIN clock USING (run_id)) r
+  ) WHERE rank <= 100
+)"""
+_RISING_COLUMNS = "rank, id, full_name, stars, created_at, topic_idx::INTEGER AS topic_idx, position, star_velocity"
+_DISCOVER_COLUMNS = ("run_id, search_topic, position, fetched_at, " + ", ".join(schemas.PARSED_REPO_COLUMNS))
+
+DISCOVER_REPOS_SQL = f"""
+WITH {_PARSED}, {_RUN}, {_DISCOVERED}
+SELECT {_DISCOVER_COLUMNS} FROM discovered WHERE run_id = (SELECT run_id FROM run)
+"""
+
+RECENT_RISING_SQL = f"""
+WITH {_PARSED}, {_RUN}, {_CLOCK}, {_RISING}
+SELECT {_RISING_COLUMNS} FROM rising WHERE run_id = (SELECT run_id FROM run)
+"""
+
+RISING_PER_RUN_SQL = f"""
+WITH {_PARSED}, {_CLOCK}, {_RISING}
+SELECT run_id, {_RISING_COLUMNS} FROM rising
+"""
+
+NEW_RISING_REPOS_SQL = f"""
+WITH {_PARSED}, {_RUN}, {_CLOCK}, {_DISCOVERED}, {_RISING}
+SELECT {_RISING_COLUMNS} FROM rising
+WHERE run_id = (SELECT run_id FROM run)
+  AND id NOT IN (SELECT id FROM discovered WHERE run_id = (SELECT run_id FROM run))
+"""
+
+_CANDIDATES = f"""candidates AS (
+  SELECT run_id, fetched_at, {", ".join(schemas.PARSED_REPO_COLUMNS)}, 'main' AS source FROM discovered
+  UNION ALL
+  SELECT r.run_id, r.fetched_at, {", ".join("r." + c for c in schemas.PARSED_REPO_COLUMNS)}, 'rising'
+  FROM recent r
+  WHERE (r.run_id, r.id) IN (SELECT run_id, id FROM rising)
+    AND (r.run_id, r.id) NOT IN (SELECT run_id, id FROM discovered)
+    AND r.run_id IN (SELECT run_id FROM discovered)
+)"""
+
+MERGE_CANDIDATES_SQL = f"""
+WITH {_PARSED}, {_RUN}, {_CLOCK}, {_DISCOVERED}, {_RISING}, {_CANDIDATES}
+SELECT * EXCLUDE (run_id) FROM candidates WHERE run_id = (SELECT run_id FROM run)
+"""
+
+TOP_REPOS_PER_TOPIC_SQL = f"""
+WITH clean AS ({CLEAN_REPOS_SQL}),
+seeds AS (SELECT * FROM (VALUES {", ".join(f"('{t}', {i})" for i, t in enumerate(config.SEED_TOPICS))})
+          AS s(topic, topic_idx)),
+tagged AS (
+  SELECT DISTINCT c.id, c.full_name, c.stars, s.topic, s.topic_idx
+  FROM clean c, seeds s
+  WHERE list_contains(c.topics, s.topic) AND lower(c.language) = 'python'
+)
+SELECT topic, topic_idx::INTEGER AS topic_idx, rank::INTEGER AS rank, id, full_name, stars FROM (
+  SELECT *, row_number() OVER (PARTITION BY topic ORDER BY stars DESC NULLS LAST, id) AS rank FROM tagged
+) WHERE rank <= 150
+"""

@@ -95,3 +95,54 @@ def reject_payloads(payloads: DataFrame) -> DataFrame:
     """Landed rows that cannot become repository rows, with ``malformed``, ``missing_id``
     or ``missing_full_name``. Parsed and rejected rows together hold every input row once."""
     return rejects_annotated(annotate(payloads))
+
+
+# Reference SQL (DuckDB) for parsing and rejects, over a view named repo_payloads.
+_COUNT_SQL = "CASE WHEN json_exists(payload, '$.{key}') THEN try_cast(payload->>'$.{key}' AS INTEGER) ELSE 0 END"
+_FLAG_SQL = "CASE WHEN json_exists(payload, '$.{key}') THEN try_cast(payload->>'$.{key}' AS BOOLEAN) ELSE false END"
+_TIME_SQL = "try_strptime(payload->>'$.{key}', '%Y-%m-%dT%H:%M:%SZ')"
+
+ANNOTATED_PAYLOADS_SQL = """
+WITH flagged AS (
+  SELECT *, CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' AND rtrim(payload) LIKE '%}'
+                 ELSE false END AS _object
+  FROM repo_payloads
+)
+SELECT *,
+  CASE WHEN _object AND json_type(payload, '$.id') IN ('UBIGINT', 'BIGINT')
+       THEN try_cast(payload->>'$.id' AS BIGINT) END AS _id,
+  CASE WHEN _object THEN payload->>'$.full_name' END AS _full_name
+FROM flagged
+"""
+
+PARSE_REPO_PAYLOADS_SQL = f"""
+WITH annotated AS ({ANNOTATED_PAYLOADS_SQL}),
+ok AS (SELECT * FROM annotated WHERE _object AND _id IS NOT NULL AND _full_name IS NOT NULL)
+SELECT run_id, search_topic, created_after, position, fetched_at,
+  _id AS id, _full_name AS full_name, payload->>'$.owner.login' AS owner, payload->>'$.name' AS name,
+  coalesce(substring(payload->>'$.description', 1, 4000), '') AS description,
+  payload->>'$.language' AS language,
+  {_COUNT_SQL.format(key="stargazers_count")} AS stars,
+  {_COUNT_SQL.format(key="forks_count")} AS forks,
+  {_COUNT_SQL.format(key="open_issues_count")} AS open_issues,
+  {_COUNT_SQL.format(key="watchers_count")} AS watchers,
+  {_COUNT_SQL.format(key="size")} AS size_kb,
+  {_TIME_SQL.format(key="created_at")} AS created_at,
+  {_TIME_SQL.format(key="updated_at")} AS updated_at,
+  {_TIME_SQL.format(key="pushed_at")} AS pushed_at,
+  CASE WHEN json_exists(payload, '$.topics') THEN from_json(json_extract(payload, '$.topics'), '["VARCHAR"]')
+       ELSE []::VARCHAR[] END AS topics,
+  payload->>'$.license.spdx_id' AS license,
+  payload->>'$.homepage' AS homepage,
+  payload->>'$.default_branch' AS default_branch,
+  {_FLAG_SQL.format(key="fork")} AS is_fork,
+  {_FLAG_SQL.format(key="archived")} AS is_archived
+FROM ok
+"""
+
+REJECT_PAYLOADS_SQL = f"""
+SELECT run_id, search_topic, position, fetched_at, landed_at, payload,
+  CASE WHEN NOT _object THEN 'malformed' WHEN _id IS NULL THEN 'missing_id' ELSE 'missing_full_name' END AS reason
+FROM ({ANNOTATED_PAYLOADS_SQL})
+WHERE NOT _object OR _id IS NULL OR _full_name IS NULL
+"""

@@ -1,5 +1,6 @@
 """Compare a Spark job's rows with a DuckDB reference statement over the same files."""
 
+import datetime as dt
 import glob
 import math
 import os
@@ -29,7 +30,9 @@ def _norm(v):
     if isinstance(v, np.generic):
         return _norm(v.item())
     if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime()
+        v = v.to_pydatetime()
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime(v.year, v.month, v.day)
     if v is pd.NaT:
         return None
     return v
