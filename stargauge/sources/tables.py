@@ -11,11 +11,25 @@ from . import schemas
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with the declared schema of ``name``.
 
-    Columns come back in declared order and types; nothing is inferred.
+    Columns come back in declared order and types; nothing is inferred. Input arriving in
+    fewer splits than the cluster has cores is spread out (see ``spread``).
     """
     schema = schemas.TABLES[name]
     df = spark.read.schema(schema).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    return spread(df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan has fewer splits.
+
+    A file written as one row group is read by one task, which would leave JSON parsing,
+    base64 decoding and the first aggregation phase on a single core. A large landed
+    table arrives in many splits and is left as it is (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_raw_repos(spark: SparkSession, data_dir: str) -> DataFrame:
