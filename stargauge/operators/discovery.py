@@ -160,7 +160,7 @@ def top_repos_per_topic(clean: DataFrame, language: str = config.LANGUAGE,
 
 # Reference SQL (DuckDB) for discovery, over a view named repo_payloads; "run R" is the
 # greatest run_id and its as_of the run's latest fetched_at.
-_PARSED = f"parsed AS ({PARSE_REPO_PAYLOADS_SQL})"
+PARSED_CTE = f"parsed AS ({PARSE_REPO_PAYLOADS_SQL})"
 _SEED_INDEX_SQL = ("CASE search_topic " + " ".join(f"WHEN '{t}' THEN {i}" for i, t in enumerate(config.SEED_TOPICS))
                    + " END")
 _ROW_COLUMNS = ", ".join(f"{c} ASC NULLS FIRST" for c in
@@ -175,13 +175,13 @@ _FIRST_SEEN = f"""first_seen AS (
 )"""
 
 DEDUP_FIRST_SEEN_SQL = f"""
-WITH {_PARSED}, {_FIRST_SEEN}
+WITH {PARSED_CTE}, {_FIRST_SEEN}
 SELECT * FROM first_seen
 """
 
-_RUN = "run AS (SELECT max(run_id) AS run_id FROM repo_payloads)"
-_CLOCK = "clock AS (SELECT run_id, max(fetched_at) AS as_of FROM repo_payloads GROUP BY run_id)"
-_DISCOVERED = f"""discovered AS (
+LATEST_RUN_CTE = "run AS (SELECT max(run_id) AS run_id FROM repo_payloads)"
+CLOCK_CTE = "clock AS (SELECT run_id, max(fetched_at) AS as_of FROM repo_payloads GROUP BY run_id)"
+DISCOVERED_CTE = f"""discovered AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY run_id, id
               ORDER BY coalesce(topic_idx, {_NOT_SEED}), position, fetched_at, {_ROW_COLUMNS}) AS _rn
@@ -189,7 +189,7 @@ _DISCOVERED = f"""discovered AS (
           WHERE created_after IS NULL AND position <= 150)
   ) WHERE _rn = 1
 )"""
-_RISING = f"""recent AS (
+RISING_CTE = f"""recent AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY run_id, id
               ORDER BY coalesce(topic_idx, {_NOT_SEED}), position, fetched_at, {_ROW_COLUMNS}) AS _rn
@@ -207,32 +207,32 @@ rising AS (
           FROM recent JOIN clock USING (run_id)) r
   ) WHERE rank <= 100
 )"""
-_RISING_COLUMNS = "rank, id, full_name, stars, created_at, topic_idx::INTEGER AS topic_idx, position, star_velocity"
+RISING_SQL_COLUMNS = "rank, id, full_name, stars, created_at, topic_idx::INTEGER AS topic_idx, position, star_velocity"
 _DISCOVER_COLUMNS = ("run_id, search_topic, position, fetched_at, " + ", ".join(schemas.PARSED_REPO_COLUMNS))
 
 DISCOVER_REPOS_SQL = f"""
-WITH {_PARSED}, {_RUN}, {_DISCOVERED}
+WITH {PARSED_CTE}, {LATEST_RUN_CTE}, {DISCOVERED_CTE}
 SELECT {_DISCOVER_COLUMNS} FROM discovered WHERE run_id = (SELECT run_id FROM run)
 """
 
 RECENT_RISING_SQL = f"""
-WITH {_PARSED}, {_RUN}, {_CLOCK}, {_RISING}
-SELECT {_RISING_COLUMNS} FROM rising WHERE run_id = (SELECT run_id FROM run)
+WITH {PARSED_CTE}, {LATEST_RUN_CTE}, {CLOCK_CTE}, {RISING_CTE}
+SELECT {RISING_SQL_COLUMNS} FROM rising WHERE run_id = (SELECT run_id FROM run)
 """
 
 RISING_PER_RUN_SQL = f"""
-WITH {_PARSED}, {_CLOCK}, {_RISING}
-SELECT run_id, {_RISING_COLUMNS} FROM rising
+WITH {PARSED_CTE}, {CLOCK_CTE}, {RISING_CTE}
+SELECT run_id, {RISING_SQL_COLUMNS} FROM rising
 """
 
 NEW_RISING_REPOS_SQL = f"""
-WITH {_PARSED}, {_RUN}, {_CLOCK}, {_DISCOVERED}, {_RISING}
-SELECT {_RISING_COLUMNS} FROM rising
+WITH {PARSED_CTE}, {LATEST_RUN_CTE}, {CLOCK_CTE}, {DISCOVERED_CTE}, {RISING_CTE}
+SELECT {RISING_SQL_COLUMNS} FROM rising
 WHERE run_id = (SELECT run_id FROM run)
   AND id NOT IN (SELECT id FROM discovered WHERE run_id = (SELECT run_id FROM run))
 """
 
-_CANDIDATES = f"""candidates AS (
+CANDIDATES_CTE = f"""candidates AS (
   SELECT run_id, fetched_at, {", ".join(schemas.PARSED_REPO_COLUMNS)}, 'main' AS source FROM discovered
   UNION ALL
   SELECT r.run_id, r.fetched_at, {", ".join("r." + c for c in schemas.PARSED_REPO_COLUMNS)}, 'rising'
@@ -243,7 +243,7 @@ _CANDIDATES = f"""candidates AS (
 )"""
 
 MERGE_CANDIDATES_SQL = f"""
-WITH {_PARSED}, {_RUN}, {_CLOCK}, {_DISCOVERED}, {_RISING}, {_CANDIDATES}
+WITH {PARSED_CTE}, {LATEST_RUN_CTE}, {CLOCK_CTE}, {DISCOVERED_CTE}, {RISING_CTE}, {CANDIDATES_CTE}
 SELECT * EXCLUDE (run_id) FROM candidates WHERE run_id = (SELECT run_id FROM run)
 """
 

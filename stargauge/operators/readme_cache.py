@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..functions import exprs
+from .discovery import (CANDIDATES_CTE, CLOCK_CTE, DISCOVERED_CTE, LATEST_RUN_CTE, PARSED_CTE,
+                        RISING_CTE)
 
 
 def fresh_readmes(raw: DataFrame, as_of) -> DataFrame:
@@ -58,3 +60,36 @@ def attach_readmes(worklist: DataFrame, readme_payloads: DataFrame, as_of) -> Da
     texts = latest_landed_readmes(readme_payloads, worklist, as_of)
     return (worklist.join(texts, "full_name", "left")
             .select("id", "full_name", F.coalesce(F.col("readme_text"), F.lit("")).alias("readme_content")))
+
+
+# Reference SQL (DuckDB) for README reuse, over views named after the tables. The batch
+# is the latest run's, and its as_of the run's latest fetch.
+def _fresh_sql(as_of_sql: str) -> str:
+    return f"""fresh AS (
+  SELECT id, readme_content, fetched_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, readme_content DESC) AS _rn
+    FROM raw_repos
+    WHERE readme_content IS NOT NULL AND fetched_at >= ({as_of_sql}) - INTERVAL 24 HOUR
+  ) WHERE _rn = 1
+)"""
+
+
+FRESH_READMES_SQL = f"""
+WITH {_fresh_sql("TIMESTAMP '2026-07-01 00:00:00'")}
+SELECT * FROM fresh
+"""
+
+_BATCH = f"""{PARSED_CTE}, {LATEST_RUN_CTE}, {CLOCK_CTE}, {DISCOVERED_CTE}, {RISING_CTE}, {CANDIDATES_CTE},
+batch AS (SELECT * FROM candidates WHERE run_id = (SELECT run_id FROM run)),
+{_fresh_sql("SELECT as_of FROM clock WHERE run_id = (SELECT run_id FROM run)")},
+cached AS (SELECT * FROM fresh WHERE id IN (SELECT id FROM batch))"""
+
+CACHED_READMES_SQL = f"""
+WITH {_BATCH}
+SELECT * FROM cached
+"""
+
+README_WORKLIST_SQL = f"""
+WITH {_BATCH}
+SELECT id, full_name FROM batch WHERE id NOT IN (SELECT id FROM cached)
+"""

@@ -28,6 +28,9 @@ from ..operators.upsert import upsert_raw_repos
 from ..sources import payloads as payload_parsing
 from ..sources import schemas, store
 from ..sources.tables import conform
+from ..operators.discovery import (CANDIDATES_CTE, CLOCK_CTE, DISCOVERED_CTE, LATEST_RUN_CTE, PARSED_CTE,
+                                   RISING_CTE)
+from ..sources.payloads import REJECT_PAYLOADS_SQL
 
 
 @dataclass(frozen=True)
@@ -265,3 +268,50 @@ def run_counts(payloads: DataFrame, stored: DataFrame, run: int | None = None, a
         F.col(c).cast("long").alias(c) if c in ("unique_repos", "rejected")
         else F.when(stopped, F.lit(0)).otherwise(F.col(c)).cast("long").alias(c)
         for c in COUNT_COLUMNS])
+
+
+# Reference SQL (DuckDB) for the run counts and the upsert, over views named after the
+# tables. Every run's as_of is its latest fetch; "run R" is the greatest run_id.
+def _run_counts_sql(where_run: str) -> str:
+    return f"""
+WITH {PARSED_CTE}, {CLOCK_CTE}, {DISCOVERED_CTE}, {RISING_CTE}, {CANDIDATES_CTE},
+runs AS (SELECT DISTINCT run_id FROM repo_payloads WHERE {where_run}),
+cached AS (
+  SELECT DISTINCT c.run_id, c.id FROM candidates c JOIN clock k USING (run_id) JOIN raw_repos r ON r.id = c.id
+  WHERE r.readme_content IS NOT NULL AND r.fetched_at >= k.as_of - INTERVAL 24 HOUR
+),
+rejected AS ({REJECT_PAYLOADS_SQL}),
+counts AS (
+  SELECT run_id,
+    (SELECT count(*) FROM discovered d WHERE d.run_id = runs.run_id) AS unique_repos,
+    (SELECT count(*) FROM rising r WHERE r.run_id = runs.run_id) AS rising_candidates,
+    (SELECT count(*) FROM rising r WHERE r.run_id = runs.run_id
+       AND r.id NOT IN (SELECT id FROM discovered d WHERE d.run_id = runs.run_id)) AS new_rising,
+    (SELECT count(*) FROM cached c WHERE c.run_id = runs.run_id) AS cached,
+    (SELECT count(*) FROM candidates c WHERE c.run_id = runs.run_id) AS written,
+    (SELECT count(*) FROM rejected j WHERE j.run_id = runs.run_id) AS rejected
+  FROM runs
+)
+SELECT run_id, unique_repos,
+  CASE WHEN unique_repos = 0 THEN 0 ELSE rising_candidates END AS rising_candidates,
+  CASE WHEN unique_repos = 0 THEN 0 ELSE new_rising END AS new_rising,
+  CASE WHEN unique_repos = 0 THEN 0 ELSE cached END AS cached,
+  CASE WHEN unique_repos = 0 THEN 0 ELSE written - cached END AS uncached,
+  CASE WHEN unique_repos = 0 THEN 0 ELSE written END AS written,
+  rejected
+FROM counts
+"""
+
+
+RUN_COUNTS_SQL = _run_counts_sql("run_id = (SELECT max(run_id) FROM repo_payloads)")
+RUN_COUNTS_ALL_SQL = _run_counts_sql("true")
+
+UPSERT_RAW_REPOS_SQL = f"""
+WITH {PARSED_CTE}, {LATEST_RUN_CTE}, {CLOCK_CTE}, {DISCOVERED_CTE}, {RISING_CTE}, {CANDIDATES_CTE},
+batch AS (SELECT * FROM candidates WHERE run_id = (SELECT run_id FROM run))
+SELECT {", ".join(schemas.PARSED_REPO_COLUMNS[:14])}, fetched_at, {", ".join(schemas.PARSED_REPO_COLUMNS[14:])},
+       NULL::VARCHAR AS readme_content
+FROM batch
+UNION ALL
+SELECT * FROM raw_repos WHERE id IS NULL OR id NOT IN (SELECT id FROM batch)
+"""

@@ -310,3 +310,34 @@ SELECT id, 'https://github.com/' || full_name AS url,
        CASE WHEN is_archived THEN 'Yes' ELSE 'No' END AS archived_text
 FROM repos
 """
+
+# The single-item views take their choice from the first logged request of their kind.
+_FIRST_SEARCH = ("(SELECT search_term FROM view_requests WHERE view = 'search' AND search_term IS NOT NULL "
+                 "ORDER BY request_id LIMIT 1)")
+_FIRST_DETAIL = ("(SELECT repo_names FROM view_requests WHERE view = 'detail' AND repo_names IS NOT NULL "
+                 "ORDER BY request_id LIMIT 1)")
+_FIRST_COMPARE = ("(SELECT repo_names FROM view_requests WHERE view = 'compare' AND repo_names IS NOT NULL "
+                  "ORDER BY request_id LIMIT 1)")
+
+SEARCH_REPOS_SQL = f"""{_SCORED}
+SELECT row_number() OVER (ORDER BY stars DESC NULLS LAST, id)::INTEGER AS position, id, full_name, stars
+FROM repos WHERE contains(lower(full_name), lower({_FIRST_SEARCH}))
+"""
+
+LOOKUP_REPO_SQL = f"""{_SCORED}
+SELECT * FROM repos WHERE full_name = ({_FIRST_DETAIL})[1] ORDER BY id LIMIT 1
+"""
+
+_PREVIEW_SQL = """CASE WHEN description IS NULL OR description = '' THEN 'N/A'
+       WHEN length(description) > 200 THEN substring(description, 1, 200) || '…'
+       ELSE description END"""
+
+COMPARE_REPOS_SQL = f"""{_SCORED},
+named AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY full_name ORDER BY id) AS _rn FROM repos)
+          WHERE _rn = 1),
+entries AS (SELECT unnest(names[1:4]) AS requested_name, generate_subscripts(names[1:4], 1) AS position
+            FROM (SELECT {_FIRST_COMPARE} AS names))
+SELECT e.position::INTEGER AS position, e.requested_name, n.id, n.full_name, n.category, n.stars, n.momentum_score,
+       {_PREVIEW_SQL} AS description_preview
+FROM entries e JOIN named n ON n.full_name = e.requested_name
+"""
