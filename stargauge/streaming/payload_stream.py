@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .. import config
 from ..functions import exprs
 from ..sources import payloads as payload_parsing
 from ..sources import schemas, store
@@ -204,3 +205,47 @@ def category_counts(spark: SparkSession, folder: str, paths: StreamPaths,
         return spark.createDataFrame([], "category string, repo_count bigint")
     return (table.select(exprs.category(F.col("_b.topics")).alias("category"))
             .groupBy("category").agg(F.count(F.lit(1)).alias("repo_count")))
+
+
+# Reference SQL (DuckDB) for the final results of the streams, over a view named
+# repo_payloads (the whole landed table, as if every file had arrived).
+def _reference_sql():
+    from ..operators.scoring import CATEGORY_SQL
+    from ..sources.payloads import ANNOTATED_PAYLOADS_SQL, PARSE_REPO_PAYLOADS_SQL
+    seed = ("CASE search_topic " + " ".join(f"WHEN '{t}' THEN {i}" for i, t in enumerate(config.SEED_TOPICS))
+            + f" ELSE {_NOT_SEED} END")
+    parsed_landed = PARSE_REPO_PAYLOADS_SQL.replace(
+        "SELECT run_id, search_topic, created_after, position, fetched_at,",
+        "SELECT run_id, search_topic, created_after, position, fetched_at, landed_at,")
+    row_order = ", ".join(f"{c} DESC NULLS LAST" for c in UPSERT_COLUMNS[1:])
+    upsert = f"""
+WITH parsed AS ({parsed_landed})
+SELECT {", ".join(UPSERT_COLUMNS)} FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY landed_at DESC, fetched_at DESC, {seed} ASC,
+                                position ASC, {row_order}) AS _rn
+  FROM parsed
+) WHERE _rn = 1
+"""
+    counts = f"""
+WITH a AS ({ANNOTATED_PAYLOADS_SQL}),
+f AS (SELECT *, _object AND _id IS NOT NULL AND _full_name IS NOT NULL AS _ok FROM a)
+SELECT run_id, count(*) AS payload_rows, count(*) FILTER (WHERE _ok) AS parsed_rows,
+       count(*) FILTER (WHERE NOT _ok) AS rejected_rows, count(DISTINCT CASE WHEN _ok THEN _id END) AS distinct_repos,
+       count(*) FILTER (WHERE landed_at > fetched_at + INTERVAL 24 HOUR) AS late_rows
+FROM f GROUP BY run_id
+"""
+    categories = f"""
+WITH parsed AS ({PARSE_REPO_PAYLOADS_SQL}),
+latest AS (
+  SELECT coalesce(topics, []::VARCHAR[]) AS topics FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, {seed} ASC, position ASC,
+                                  coalesce(topics, []::VARCHAR[]) DESC) AS _rn
+    FROM parsed
+  ) WHERE _rn = 1
+)
+SELECT {CATEGORY_SQL} AS category, count(*) AS repo_count FROM latest GROUP BY 1
+"""
+    return upsert, counts, categories
+
+
+STREAM_UPSERT_PAYLOADS_SQL, STREAM_RUN_COUNTS_SQL, STREAM_CATEGORY_COUNTS_SQL = _reference_sql()
