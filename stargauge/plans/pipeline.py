@@ -50,6 +50,18 @@ class RunResult:
     folder: str | None = None
 
 
+# A run's batch holds at most one row per (seed topic, result place) plus its rising
+# picks, so frames keyed by batch ids have a size bound known from the parameters.
+# Below this many rows they are broadcast, so the stored table is never shuffled for them.
+BROADCAST_BATCH_ROWS = 1_000_000
+
+
+def batch_bound(runs: int, limit: int | None = config.REPOS_PER_TOPIC) -> int:
+    """Most rows the batches of ``runs`` runs can hold."""
+    per_topic = config.REPOS_PER_TOPIC if not limit else int(limit)
+    return runs * (len(config.SEED_TOPICS) * per_topic + config.RISING_TOP_N)
+
+
 def _clock(payloads: DataFrame, run: int | None, as_of) -> DataFrame:
     clock = discovery.run_clock(payloads if run is None else payloads.where(F.col("run_id") == run))
     if as_of is not None:
@@ -67,7 +79,7 @@ def batches(parsed: DataFrame, clock: DataFrame, run: int | None = None,
 
 
 def apply_runs(stored: DataFrame, candidates: DataFrame, clock: DataFrame,
-               readme_payloads: DataFrame) -> DataFrame:
+               readme_payloads: DataFrame, bound: int | None = None) -> DataFrame:
     """The raw table after applying the batches of several runs in run order.
 
     Per id and run: the README is reused when the table before that run holds a README
@@ -75,10 +87,12 @@ def apply_runs(stored: DataFrame, candidates: DataFrame, clock: DataFrame,
     of the id, or for its first batch a fresh stored README); otherwise it is the newest
     landed README for the batch row's name, decoded, or ''. The final row of an id is its
     last batch row; its README comes from the run where its chain of reuses started.
+    ``bound`` is the most rows the batches can hold (see ``batch_bound``).
     """
+    small = bound is not None and bound <= BROADCAST_BATCH_ROWS
     spark = candidates.sparkSession
     window_hours = F.expr(f"INTERVAL {config.README_REUSE_HOURS} HOURS")
-    rows = candidates.join(F.broadcast(clock), "run_id")  # one row per run: bounded
+    rows = candidates.join(clock, "run_id")
     by_id = Window.partitionBy("id").orderBy("run_id")
     rows = rows.withColumns({
         "_prev_fetch": F.lag("fetched_at").over(by_id),
@@ -90,7 +104,7 @@ def apply_runs(stored: DataFrame, candidates: DataFrame, clock: DataFrame,
     cutoff = F.col("_first_as_of") - window_hours
     stored_fresh = (stored.select("id", "fetched_at", "readme_content")
                     .where(F.col("readme_content").isNotNull())
-                    .join(firsts, "id")
+                    .join(F.broadcast(firsts) if small else firsts, "id")
                     .where(F.col("fetched_at") >= cutoff)
                     .groupBy("id")
                     .agg(F.max_by(F.col("readme_content"), F.struct("fetched_at", "readme_content"))
@@ -118,7 +132,7 @@ def apply_runs(stored: DataFrame, candidates: DataFrame, clock: DataFrame,
         "readme_content",
         F.when(F.col("_source_run").isNull(), F.col("_stored_readme"))
         .otherwise(F.coalesce(F.col("_landed_readme"), F.lit(""))))
-    return upsert_raw_repos(stored, batch)
+    return upsert_raw_repos(stored, batch, broadcast_ids=small)
 
 
 def _parsed_and_rejects(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -143,7 +157,7 @@ def ingest_repos(spark: SparkSession, payloads: DataFrame, readme_payloads: Data
     clock = _clock(payloads, run, as_of)
     candidates = batches(parsed, clock, run, limit).checkpoint(eager=True)
     written = candidates.count()
-    table = apply_runs(stored, candidates, clock, readme_payloads)
+    table = apply_runs(stored, candidates, clock, readme_payloads, batch_bound(1, limit))
     folder = store.write_version(table, warehouse.table("raw_repos"), number=run)
     return RunResult(store.read_version(spark, folder, schemas.RAW_REPOS), written, folder)
 
@@ -174,7 +188,7 @@ def replay_ingest_runs(spark: SparkSession, payloads: DataFrame, readme_payloads
         clock = discovery.run_clock(step_rows)
         candidates = batches(parsed, clock, None, limit).checkpoint(eager=True)
         written += candidates.count()
-        table = apply_runs(current, candidates, clock, readme_payloads)
+        table = apply_runs(current, candidates, clock, readme_payloads, batch_bound(len(step), limit))
         folder = store.write_version(table, table_path, number=step[-1])
         current = store.read_version(spark, folder, schemas.RAW_REPOS)
     return RunResult(current, written)
@@ -248,7 +262,10 @@ def run_counts(payloads: DataFrame, stored: DataFrame, run: int | None = None, a
     rising = discovery.recent_rising(parsed, clock, run)
     fresh_rising = discovery.new_rising_repos(rising, discovered)
     candidates = discovery.merge_candidates(discovered, fresh_rising, parsed, run)
-    with_clock = candidates.select("run_id", "id").join(F.broadcast(clock), "run_id")
+    with_clock = candidates.select("run_id", "id").join(clock, "run_id")
+    runs = 1 if run is not None else clock.count()
+    if batch_bound(runs, limit) <= BROADCAST_BATCH_ROWS:
+        with_clock = F.broadcast(with_clock)
     cutoff = F.col("as_of") - F.expr(f"INTERVAL {config.README_REUSE_HOURS} HOURS")
     cached = (with_clock.join(stored.select("id", F.col("fetched_at").alias("_f"), "readme_content"), "id")
               .where(F.col("readme_content").isNotNull() & (F.col("_f") >= cutoff))
