@@ -16,6 +16,7 @@ was actually taken from the landed fetches. ``apply_runs`` computes that in one
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -242,9 +243,13 @@ def daily_refresh(spark: SparkSession, payloads: DataFrame, readme_payloads: Dat
     ingested = ingest_repos(spark, payloads, readme_payloads, stored, warehouse, run, as_of, limit)
     transformed = transform_repos(spark, ingested.table, contributors, releases, warehouse, as_of)
     exported = export_repos(spark, transformed.table, warehouse.table("export"))
+    _log.info("daily refresh of run %s: %d repositories ingested, %d scored rows written",
+              run, ingested.rows_written, transformed.rows_written)
     return ingested, transformed, exported
 
 
+_log = logging.getLogger(__name__)
+
 COUNT_COLUMNS = ("unique_repos", "rising_candidates", "new_rising", "cached", "uncached", "written", "rejected")
 
 

@@ -341,3 +341,24 @@ SELECT e.position::INTEGER AS position, e.requested_name, n.id, n.full_name, n.c
        {_PREVIEW_SQL} AS description_preview
 FROM entries e JOIN named n ON n.full_name = e.requested_name
 """
+
+# DuckDB has no lookahead, so absolute http(s) targets are masked before each pass (their
+# opening "(" or '"' is replaced by a control character), the pass inserts a placeholder
+# for the base, and masks and placeholder are resolved afterwards.
+_MASK, _BASE = "chr(1)", "chr(2)"
+_PASS1 = f"""replace(regexp_replace(
+      replace(replace(readme_content, '](http://', ']' || {_MASK} || 'http://'),
+              '](https://', ']' || {_MASK} || 'https://'),
+      '!\\[([^\\]]*)\\]\\(([^)]+)\\)', '![\\1](' || {_BASE} || '\\2)', 'g'),
+    ']' || {_MASK}, '](')"""
+_PASS2 = f"""replace(regexp_replace(
+      replace(replace({_PASS1}, 'src="http://', 'src=' || {_MASK} || 'http://'),
+              'src="https://', 'src=' || {_MASK} || 'https://'),
+      '(<img[^>]*?\\bsrc=")([^"]+)(")', '\\1' || {_BASE} || '\\2\\3', 'g'),
+    'src=' || {_MASK}, 'src="')"""
+
+ABSOLUTIZE_README_IMAGES_SQL = f"""{_SCORED}
+SELECT id, full_name,
+       replace({_PASS2}, {_BASE}, 'https://raw.githubusercontent.com/' || full_name || '/HEAD/') AS readme
+FROM repos
+"""
