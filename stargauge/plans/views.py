@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from .. import config
 from ..functions import exprs
 from ..operators.ranking import global_position
-from ..operators.scoring import SCORE_REPOS_SQL
+from ..operators.scoring import SCORE_REPOS_SQL, TOP_CONTRIBUTORS_SQL
 
 
 def _numbered_top(df: DataFrame, order: list[Column], k: int) -> DataFrame:
@@ -294,27 +294,29 @@ SELECT id, CASE WHEN description IS NULL OR description = '' THEN 'N/A'
 FROM repos
 """
 
-REPO_CARDS_SQL = f"""{_SCORED}
-SELECT id, 'https://github.com/' || full_name AS url,
+_CARD_COLUMNS_SQL = """'https://github.com/' || full_name AS url,
        coalesce(nullif(description, ''), 'N/A') AS description_text,
        nullif(homepage, '') AS homepage_text,
        coalesce(nullif(license, ''), 'N/A') AS license_text,
        coalesce(nullif(category, ''), 'N/A') AS category_text,
        CASE WHEN len(topics) > 0 THEN array_to_string(list_transform(topics, lambda t: '`' || t || '`'), ' ') END
          AS topics_text,
-       format('{{:,}}', stars) AS stars_text, format('{{:,}}', forks) AS forks_text,
-       format('{{:,}}', open_issues) AS open_issues_text,
-       coalesce(format('{{:.3f}}', momentum_score::DOUBLE), 'N/A') AS momentum_text,
-       coalesce(format('{{:.3f}}', maintenance_score::DOUBLE), 'N/A') AS maintenance_text,
-       coalesce(format('{{:.2f}}', stars_per_day::DOUBLE), 'N/A') AS stars_per_day_text,
-       CASE WHEN is_archived THEN 'Yes' ELSE 'No' END AS archived_text
+       format('{:,}', stars) AS stars_text, format('{:,}', forks) AS forks_text,
+       format('{:,}', open_issues) AS open_issues_text,
+       coalesce(format('{:.3f}', momentum_score::DOUBLE), 'N/A') AS momentum_text,
+       coalesce(format('{:.3f}', maintenance_score::DOUBLE), 'N/A') AS maintenance_text,
+       coalesce(format('{:.2f}', stars_per_day::DOUBLE), 'N/A') AS stars_per_day_text,
+       CASE WHEN is_archived THEN 'Yes' ELSE 'No' END AS archived_text"""
+
+REPO_CARDS_SQL = f"""{_SCORED}
+SELECT id, {_CARD_COLUMNS_SQL}
 FROM repos
 """
 
 # The single-item views take their choice from the first logged request of their kind.
 _FIRST_SEARCH = ("(SELECT search_term FROM view_requests WHERE view = 'search' AND search_term IS NOT NULL "
                  "ORDER BY request_id LIMIT 1)")
-_FIRST_DETAIL = ("(SELECT repo_names FROM view_requests WHERE view = 'detail' AND repo_names IS NOT NULL "
+FIRST_DETAIL_NAMES_SQL = ("(SELECT repo_names FROM view_requests WHERE view = 'detail' AND repo_names IS NOT NULL "
                  "ORDER BY request_id LIMIT 1)")
 _FIRST_COMPARE = ("(SELECT repo_names FROM view_requests WHERE view = 'compare' AND repo_names IS NOT NULL "
                   "ORDER BY request_id LIMIT 1)")
@@ -325,7 +327,7 @@ FROM repos WHERE contains(lower(full_name), lower({_FIRST_SEARCH}))
 """
 
 LOOKUP_REPO_SQL = f"""{_SCORED}
-SELECT * FROM repos WHERE full_name = ({_FIRST_DETAIL})[1] ORDER BY id LIMIT 1
+SELECT * FROM repos WHERE full_name = ({FIRST_DETAIL_NAMES_SQL})[1] ORDER BY id LIMIT 1
 """
 
 _PREVIEW_SQL = """CASE WHEN description IS NULL OR description = '' THEN 'N/A'
@@ -362,3 +364,15 @@ SELECT id, full_name,
        replace({_PASS2}, {_BASE}, 'https://raw.githubusercontent.com/' || full_name || '/HEAD/') AS readme
 FROM repos
 """
+
+# Detail page of the first logged detail request: card, top contributors, rewritten README.
+REPO_DETAIL_SQL = f"""{_SCORED},
+people AS ({TOP_CONTRIBUTORS_SQL}),
+named AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY full_name ORDER BY id) AS _rn FROM repos)
+          WHERE _rn = 1)
+SELECT full_name, id, {_CARD_COLUMNS_SQL},
+       coalesce((SELECT list({{'login': p.login, 'contributions': p.contributions}} ORDER BY p.position)
+                 FROM people p WHERE p.repo_id = named.id), []) AS top_contributors,
+       replace({_PASS2}, {_BASE}, 'https://raw.githubusercontent.com/' || full_name || '/HEAD/') AS readme
+FROM named WHERE full_name = ({FIRST_DETAIL_NAMES_SQL})[1]
+"""
