@@ -11,12 +11,18 @@ from . import schemas
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with the declared schema of ``name``.
 
-    Columns come back in declared order and types; nothing is inferred. Input arriving in
-    fewer splits than the cluster has cores is spread out (see ``spread``).
+    Columns come back in declared order and types; nothing is inferred. Landed payload
+    tables, whose rows need JSON parsing or base64 decoding, are spread over the cores
+    when they arrive in too few splits (see ``spread``).
     """
     schema = schemas.TABLES[name]
     df = spark.read.schema(schema).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    return spread(df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))
+    df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    return spread(df) if name in PARSED_ON_READ else df
+
+
+# Tables whose rows carry text that every job parses or decodes first.
+PARSED_ON_READ = ("repo_payloads", "readme_payloads")
 
 
 def spread(df: DataFrame) -> DataFrame:
