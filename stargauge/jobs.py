@@ -446,3 +446,13 @@ def repo_snapshots_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.read_optional(spark, data_dir, "raw_releases"))
     folder = store.write_version(table, Warehouse(scratch_folder(spark, "snapshots")).table("repo_snapshots"))
     return store.read_version(spark, folder, schemas.REPO_SNAPSHOTS)
+
+
+def batch_leaderboard_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    repos = scored_repos(spark, data_dir)
+    return requests.leaderboard_requests(repos, _requests(spark, data_dir, "leaderboard"))
+
+
+def batch_drilldown_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    repos = scored_repos(spark, data_dir)
+    return requests.drilldown_requests(repos, _requests(spark, data_dir, "drilldown"))

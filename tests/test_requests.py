@@ -89,3 +89,35 @@ def test_drilldown_without_choice_shows_all(spark, odd):
     assert views.category_drilldown(repos, []).count() == repos.count()
     positions = [r.position for r in views.category_drilldown(repos, None).collect()]
     assert sorted(positions) == list(range(1, repos.count() + 1))
+
+
+def test_leaderboard_requests_match_single_view(spark, odd):
+    repos, log, _ = odd
+    asked = log.where("view = 'leaderboard'")
+    # Extra requests made up for the test: defaults, an empty choice, an unknown column.
+    extra = spark.createDataFrame(
+        [(-1, None, None, None), (-2, [], "stars", True), (-3, ["NLP", "NLP", "nope"], "full_name", False),
+         (-4, None, "no_such_column", True)],
+        "request_id long, categories array<string>, sort_by string, descending boolean")
+    asked = asked.select("request_id", "categories", "sort_by", "descending").unionByName(extra)
+    batch = requests.leaderboard_requests(repos, asked).cache()
+    for req in asked.collect():
+        mine = batch.where(F.col("request_id") == req.request_id).drop("request_id")
+        sort_by = req.sort_by or "stars"
+        if sort_by == "no_such_column":
+            assert mine.count() == 0
+            continue
+        desc = True if req.descending is None else req.descending
+        assert _rows(mine) == _rows(views.leaderboard(repos, req.categories, sort_by, desc)), req
+
+
+def test_drilldown_requests_match_single_view(spark, odd):
+    repos, log, _ = odd
+    asked = log.where("view = 'drilldown'").select("request_id", "categories")
+    extra = spark.createDataFrame([(-1, None), (-2, []), (-3, ["Other AI", "x"])],
+                                  "request_id long, categories array<string>")
+    asked = asked.unionByName(extra)
+    batch = requests.drilldown_requests(repos, asked).cache()
+    for req in asked.collect():
+        mine = batch.where(F.col("request_id") == req.request_id).drop("request_id")
+        assert _rows(mine) == _rows(views.category_drilldown(repos, req.categories)), req
