@@ -24,14 +24,17 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..functions import exprs
-from ..operators import cleaning, discovery, readme_cache, scoring
+from ..operators import cleaning, discovery, scoring
+from ..operators.discovery import (CANDIDATES_CTE, CLOCK_CTE, DISCOVERED_CTE, LATEST_RUN_CTE, PARSED_CTE,
+                                   RISING_CTE)
 from ..operators.upsert import upsert_raw_repos
 from ..sources import payloads as payload_parsing
 from ..sources import schemas, store
-from ..sources.tables import conform
-from ..operators.discovery import (CANDIDATES_CTE, CLOCK_CTE, DISCOVERED_CTE, LATEST_RUN_CTE, PARSED_CTE,
-                                   RISING_CTE)
 from ..sources.payloads import REJECT_PAYLOADS_SQL
+from ..sources.tables import conform
+
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -248,8 +251,6 @@ def daily_refresh(spark: SparkSession, payloads: DataFrame, readme_payloads: Dat
     return ingested, transformed, exported
 
 
-_log = logging.getLogger(__name__)
-
 COUNT_COLUMNS = ("unique_repos", "rising_candidates", "new_rising", "cached", "uncached", "written", "rejected")
 
 

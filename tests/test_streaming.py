@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stargauge import config
 from stargauge.functions import exprs
 from stargauge.sources import payloads as payload_parsing
-from stargauge.sources import schemas, store, tables
+from stargauge.sources import store, tables
 from stargauge.streaming import payload_stream
 from stargauge.streaming.payload_stream import StreamPaths
 
