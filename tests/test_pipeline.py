@@ -93,3 +93,28 @@ def test_fresh_readmes_window_is_inclusive(spark):
     raw = spark.createDataFrame(rows, "id long, readme_content string, fetched_at timestamp_ntz")
     got = {r.id: r.readme_content for r in readme_cache.fresh_readmes(raw, as_of).collect()}
     assert got == {1: "x", 4: "z", 5: "f"}
+
+
+def test_load_repos_prefers_table_then_export_then_empty(spark, scratch):
+    warehouse = pipeline.Warehouse(scratch)
+    export = warehouse.table("export")
+    empty = pipeline.load_repos(spark, warehouse, export)
+    assert empty.count() == 0 and [f.name for f in empty.schema] == schemas.REPOS.fieldNames()
+    row = {f.name: None for f in schemas.REPOS.fields}
+    exported = spark.createDataFrame([{**row, "id": 1, "full_name": "x/export"}], schemas.REPOS)
+    store.write_version(exported, export)
+    assert [r.full_name for r in pipeline.load_repos(spark, warehouse, export).collect()] == ["x/export"]
+    table = spark.createDataFrame([{**row, "id": 2, "full_name": "x/table"}], schemas.REPOS)
+    store.write_version(table, warehouse.table("repos"))
+    assert [r.full_name for r in pipeline.load_repos(spark, warehouse, export).collect()] == ["x/table"]
+
+
+def test_an_unfinished_write_is_invisible(spark, scratch):
+    path = scratch + "/t"
+    first = store.write_version(spark.createDataFrame([(1,)], "a int"), path)
+    # An attempt that never committed: a folder without Spark's success marker.
+    spark.createDataFrame([(2,)], "a int").write.parquet(path + "/000000000002-unfinished")
+    fs_marker = path + "/000000000002-unfinished/_SUCCESS"
+    import os
+    os.remove(fs_marker.replace("file:", ""))
+    assert store.latest_version(spark, path)[1].endswith(first.split("/")[-1])
