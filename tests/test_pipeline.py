@@ -118,3 +118,15 @@ def test_an_unfinished_write_is_invisible(spark, scratch):
     import os
     os.remove(fs_marker.replace("file:", ""))
     assert store.latest_version(spark, path)[1].endswith(first.split("/")[-1])
+
+
+def test_daily_refresh_scores_the_ingested_table(spark, landed, scratch):
+    from stargauge.operators import cleaning, scoring
+    pay, readme, raw = landed
+    warehouse = pipeline.Warehouse(scratch)
+    ingested, transformed, exported = pipeline.daily_refresh(spark, pay, readme, raw, None, None, warehouse)
+    as_of = discovery.run_as_of(pay, max(RUNS))
+    expected = scoring.score_repos(cleaning.clean_repos(ingested.table), None, None, as_of)
+    key = lambda df: sorted(map(str, df.select("id", "momentum_score", "maintenance_score", "category").collect()))
+    assert key(exported.table) == key(expected) == key(transformed.table)
+    assert transformed.rows_written == exported.table.count() and ingested.rows_written > 0
