@@ -66,6 +66,30 @@ def batch_bound(runs: int, limit: int | None = config.REPOS_PER_TOPIC) -> int:
     return runs * (len(config.SEED_TOPICS) * per_topic + config.RISING_TOP_N)
 
 
+STORED_TABLES = ("raw_repos", "raw_contributors", "raw_releases", "repos", "repo_snapshots")
+
+
+def init_tables(spark: SparkSession, warehouse: Warehouse) -> list[str]:
+    """Create every stored table that has no committed version yet, empty and typed, and
+    stamp the schema version in ``_meta``. Idempotent: existing tables are left alone and
+    the stamp is rewritten only when it differs. Returns the names created.
+    """
+    created = []
+    for name in STORED_TABLES:
+        path = warehouse.table(name)
+        if store.latest_version(spark, path) is None:
+            store.write_version(store.empty(spark, schemas.TABLES[name]), path)
+            created.append(name)
+    meta_path = warehouse.table("_meta")
+    meta = store.read_latest(spark, meta_path, schemas.META)
+    stamped = None if meta is None else meta.where(F.col("key") == "schema_version").first()
+    if stamped is None or stamped["value"] != config.SCHEMA_VERSION:
+        rows = [] if meta is None else [tuple(r) for r in meta.where(F.col("key") != "schema_version").collect()]
+        store.write_version(spark.createDataFrame(rows + [("schema_version", config.SCHEMA_VERSION)],
+                                                  schemas.META), meta_path)
+    return created
+
+
 def _clock(payloads: DataFrame, run: int | None, as_of) -> DataFrame:
     clock = discovery.run_clock(payloads if run is None else payloads.where(F.col("run_id") == run))
     if as_of is not None:
@@ -238,7 +262,9 @@ def daily_refresh(spark: SparkSession, payloads: DataFrame, readme_payloads: Dat
                   stored: DataFrame, contributors: DataFrame | None, releases: DataFrame | None,
                   warehouse: Warehouse, run: int | None = None, as_of=None,
                   limit: int | None = config.REPOS_PER_TOPIC) -> tuple[RunResult, RunResult, RunResult]:
-    """Ingest one run, transform the new raw table with the same ``as_of``, export."""
+    """Make sure the stored tables exist, ingest one run, transform the new raw table with
+    the same ``as_of``, export."""
+    init_tables(spark, warehouse)
     if run is None:
         run = discovery.latest_run(payloads)
     if as_of is None:

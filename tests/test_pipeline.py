@@ -130,3 +130,14 @@ def test_daily_refresh_scores_the_ingested_table(spark, landed, scratch):
     key = lambda df: sorted(map(str, df.select("id", "momentum_score", "maintenance_score", "category").collect()))
     assert key(exported.table) == key(expected) == key(transformed.table)
     assert transformed.rows_written == exported.table.count() and ingested.rows_written > 0
+
+
+def test_init_tables_is_idempotent(spark, scratch):
+    warehouse = pipeline.Warehouse(scratch)
+    assert pipeline.init_tables(spark, warehouse) == list(pipeline.STORED_TABLES)
+    assert pipeline.init_tables(spark, warehouse) == []
+    assert len(store.committed_versions(spark, warehouse.table("_meta"))) == 1
+    meta = store.read_latest(spark, warehouse.table("_meta"), schemas.META).collect()
+    assert [(r.key, r.value) for r in meta] == [("schema_version", "0.1.0")]
+    repos = store.read_latest(spark, warehouse.table("repos"), schemas.REPOS)
+    assert repos.count() == 0 and repos.schema.fieldNames() == schemas.REPOS.fieldNames()
