@@ -164,8 +164,7 @@ def apply_runs(stored: DataFrame, candidates: DataFrame, clock: DataFrame,
 
 
 def _parsed_and_rejects(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
-    annotated = payload_parsing.annotate(payloads)
-    return payload_parsing.parse_annotated(annotated), payload_parsing.rejects_annotated(annotated)
+    return payload_parsing.parse_once(payloads)
 
 
 def ingest_repos(spark: SparkSession, payloads: DataFrame, readme_payloads: DataFrame,
@@ -180,7 +179,9 @@ def ingest_repos(spark: SparkSession, payloads: DataFrame, readme_payloads: Data
     if run is None:
         run = discovery.latest_run(payloads)
     run_rows = payloads.where(F.col("run_id") == run)
-    parsed, rejects = _parsed_and_rejects(run_rows)
+    # One run's rows: parsed in place; the batch built from them is checkpointed below.
+    annotated = payload_parsing.annotate(run_rows)
+    parsed, rejects = payload_parsing.parse_annotated(annotated), payload_parsing.rejects_annotated(annotated)
     store.write_version(rejects, warehouse.table("quarantine"), number=run)
     clock = _clock(payloads, run, as_of)
     candidates = batches(parsed, clock, run, limit).checkpoint(eager=True)

@@ -82,6 +82,21 @@ def rejects_annotated(annotated: DataFrame) -> DataFrame:
     return annotated.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
+def parse_once(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parsed rows and rejects from a single JSON pass that is checkpointed.
+
+    Jobs that use the parsed rows several times (discovery, rising picks, merging,
+    counts) would otherwise parse every payload again in each branch. The checkpoint
+    keeps the parsed columns for all rows and the payload text only for rejects.
+    """
+    annotated = annotate(payloads)
+    ok = F.col("reason").isNull()
+    both = annotated.select(*_parsed_columns(), "landed_at", "reason",
+                            F.when(~ok, F.col("payload")).alias("payload")).checkpoint(eager=True)
+    return (both.where(F.col("reason").isNull()).select(*PARSED_COLUMNS),
+            both.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS))
+
+
 def parse_repo_payloads(payloads: DataFrame) -> DataFrame:
     """Typed repository rows of every landed row that holds a usable object (copies stay).
 
