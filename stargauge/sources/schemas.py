@@ -63,6 +63,12 @@ REPO_PAYLOADS = _schema(
     ("position", _INT), ("fetched_at", _TS), ("landed_at", _TS), ("payload", _STR),
 )
 
+# Landed payload rows that could not be parsed, with the reason.
+QUARANTINE = _schema(
+    ("run_id", _LONG), ("search_topic", _STR), ("position", _INT), ("fetched_at", _TS),
+    ("landed_at", _TS), ("payload", _STR), ("reason", _STR),
+)
+
 README_PAYLOADS = _schema(("full_name", _STR), ("fetched_at", _TS), ("content", _STR))
 
 VIEW_REQUESTS = _schema(

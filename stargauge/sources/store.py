@@ -86,5 +86,14 @@ def read_latest(spark: SparkSession, table_path: str, schema: T.StructType) -> D
     return read_version(spark, latest[1], schema)
 
 
+def read_all(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:
+    """Every committed version together, one attempt per version: for append-style tables
+    such as the quarantine of rejected payloads, written once per run or micro-batch."""
+    folders = [folder for _, folder in sorted(committed_versions(spark, table_path).items())]
+    if not folders:
+        return empty(spark, schema)
+    return spark.read.schema(schema).parquet(*folders)
+
+
 def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)

@@ -92,7 +92,8 @@ def _upsert_batch(table_path: str, quarantine_path: str):
         if _applied(spark, table_path, batch_id):
             return
         annotated = payload_parsing.annotate(batch)
-        store.write_version(payload_parsing.rejects_annotated(annotated), quarantine_path, number=batch_id + 1)
+        if not _applied(spark, quarantine_path, batch_id):
+            store.write_version(payload_parsing.rejects_annotated(annotated), quarantine_path, number=batch_id + 1)
         parsed = payload_parsing.parse_annotated(annotated, keep=("landed_at",))
         order = F.struct(F.col("landed_at").alias("landed"), F.col("fetched_at").alias("fetched"),
                          (-_seed_rank(F.col("search_topic"))).alias("topic"),

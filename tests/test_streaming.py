@@ -90,3 +90,14 @@ def test_a_replayed_micro_batch_is_not_applied_twice(spark, data_root, scratch):
     apply(batch, 0)
     apply(batch, 0)
     assert sorted(store.committed_versions(spark, paths.table("t"))) == [1]
+
+
+def test_stream_quarantine_holds_every_reject_once(spark, landed_parts, scratch, data_root):
+    from stargauge.sources import schemas as declared
+    folder, _ = landed_parts
+    paths = StreamPaths(scratch)
+    payload_stream.upsert_payloads(spark, folder, paths, files_per_trigger=1)
+    payload_stream.upsert_payloads(spark, folder, paths, files_per_trigger=1)
+    got = store.read_all(spark, paths.table("quarantine"), declared.QUARANTINE).count()
+    expected = payload_parsing.reject_payloads(spark.read.schema(declared.REPO_PAYLOADS).parquet(folder)).count()
+    assert got == expected
