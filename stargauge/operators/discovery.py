@@ -140,18 +140,18 @@ def top_repos_per_topic(clean: DataFrame, language: str = config.LANGUAGE,
 
     For each seed topic: repositories whose topics contain it exactly, whose language
     matches case-insensitively (NULL never matches) and, with a date, created strictly
-    after it; the ``limit`` most starred, ties to the smaller id. Topic lists are exploded
-    once and joined to the 11 seed topics; the per-topic limit is applied map-side, so a
-    topic held by most repositories is cut down before the shuffle.
+    after it; the ``limit`` most starred, ties to the smaller id. Each topic list is cut to
+    the seed topics it holds before it is exploded; the per-topic limit is applied
+    map-side, so a topic held by most repositories is cut down before the shuffle.
     """
     rows = clean.where(F.lower(F.col("language")) == F.lit(language.lower()))
     if created_after is not None:
         rows = rows.where(F.to_date(F.col("created_at")) > F.lit(str(created_after)).cast("date"))
-    tagged = rows.select("id", "full_name", "stars", F.explode(F.array_distinct(F.col("topics"))).alias("topic"))
-    seeds = tagged.sparkSession.createDataFrame(
-        [(t, i) for i, t in enumerate(config.SEED_TOPICS)], "topic string, topic_idx int")
-    # The seed list is a fixed 11 rows.
-    joined = tagged.join(F.broadcast(seeds), "topic")
+    seeds = F.array(*[F.lit(t) for t in config.SEED_TOPICS])
+    # Only seed topics are exploded (array_intersect also drops repeats), so no join is needed.
+    tagged = rows.select("id", "full_name", "stars",
+                         F.explode(F.array_intersect(F.col("topics"), seeds)).alias("topic"))
+    joined = tagged.withColumn("topic_idx", exprs.topic_index(F.col("topic")))
     w = Window.partitionBy("topic").orderBy(F.desc_nulls_last("stars"), F.asc("id"))
     return (joined.withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= limit)
