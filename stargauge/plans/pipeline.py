@@ -150,7 +150,8 @@ def apply_runs(stored: DataFrame, candidates: DataFrame, clock: DataFrame,
     # Landed READMEs: newest per (name, as_of) among the final rows that need one.
     wanted = final.where(F.col("_source_run").isNotNull()) \
         .select("id", F.col("_source_name").alias("full_name"), F.col("_source_as_of").alias("_as_of"))
-    landed = readme_payloads.join(wanted.select("full_name").distinct(), "full_name", "left_semi")
+    names = wanted.select("full_name").distinct()
+    landed = readme_payloads.join(F.broadcast(names) if small else names, "full_name", "left_semi")
     matched = wanted.join(landed, "full_name").where(F.col("fetched_at") <= F.col("_as_of"))
     newest = matched.groupBy("id").agg(F.max("fetched_at").alias("_newest"))
     texts = (matched.join(newest, "id").where(F.col("fetched_at") == F.col("_newest"))
