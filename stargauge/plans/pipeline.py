@@ -188,7 +188,8 @@ def ingest_repos(spark: SparkSession, payloads: DataFrame, readme_payloads: Data
     candidates = batches(parsed, clock, run, limit).checkpoint(eager=True)
     written = candidates.count()
     table = apply_runs(stored, candidates, clock, readme_payloads, batch_bound(1, limit))
-    folder = store.write_version(table, warehouse.table("raw_repos"), number=run)
+    # The next version number: re-ingesting an older run still becomes the current table.
+    folder = store.write_version(table, warehouse.table("raw_repos"))
     return RunResult(store.read_version(spark, folder, schemas.RAW_REPOS), written, folder)
 
 
@@ -252,6 +253,12 @@ def export_repos(spark: SparkSession, repos: DataFrame, export_path: str,
     return RunResult(table, table.count(), folder)
 
 
+def load_raw(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """The newest committed raw table of the warehouse, or an empty typed one."""
+    table = store.read_latest(spark, warehouse.table("raw_repos"), schemas.RAW_REPOS)
+    return table if table is not None else store.empty(spark, schemas.RAW_REPOS)
+
+
 def load_repos(spark: SparkSession, warehouse: Warehouse, export_path: str | None = None) -> DataFrame:
     """The scored table for the views: the ``repos`` table, else the export, else empty."""
     table = store.read_latest(spark, warehouse.table("repos"), schemas.REPOS)

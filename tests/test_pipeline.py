@@ -141,3 +141,15 @@ def test_init_tables_is_idempotent(spark, scratch):
     assert [(r.key, r.value) for r in meta] == [("schema_version", "0.1.0")]
     repos = store.read_latest(spark, warehouse.table("repos"), schemas.REPOS)
     assert repos.count() == 0 and repos.schema.fieldNames() == schemas.REPOS.fieldNames()
+
+
+def test_refresh_twice_from_the_warehouse(spark, landed, scratch):
+    pay, readme, _ = landed
+    wh = pipeline.Warehouse(scratch)
+    pipeline.init_tables(spark, wh)
+    assert pipeline.load_raw(spark, wh).count() == 0
+    first, _, _ = pipeline.daily_refresh(spark, pay.where(F.col("run_id") <= 3), readme,
+                                         pipeline.load_raw(spark, wh), None, None, wh)
+    second, _, exported = pipeline.daily_refresh(spark, pay, readme, pipeline.load_raw(spark, wh), None, None, wh)
+    assert pipeline.load_raw(spark, wh).count() == second.table.count() >= first.table.count()
+    assert pipeline.load_repos(spark, wh).count() == exported.table.count()
