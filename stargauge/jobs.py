@@ -52,18 +52,22 @@ def _first_request(spark: SparkSession, data_dir: str, view: str, column: str):
 # --- raw table ---------------------------------------------------------------------------
 
 def read_raw_repos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored raw table, unchanged, duplicates included, with its declared schema."""
     return _raw(spark, data_dir)
 
 
 def dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest stored row per id (newest fetch, then most stars), with no other cleaning."""
     return cleaning.dedup_latest(_raw(spark, data_dir))
 
 
 def clean_repos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw table without forks and incomplete rows, defaults filled, latest row per id."""
     return cleaning.clean_repos(_raw(spark, data_dir))
 
 
 def check_table_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Duplicate keys and missing required values in each stored raw table."""
     prepare(spark)
     found = {name: tables.read_optional(spark, data_dir, name)
              for name in ("raw_repos", "raw_contributors", "raw_releases")}
@@ -73,16 +77,19 @@ def check_table_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- scoring -----------------------------------------------------------------------------
 
 def contributor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct contributors per repository id."""
     prepare(spark)
     return scoring.contributor_counts(tables.read_table(spark, data_dir, "raw_contributors"))
 
 
 def release_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct releases and the latest release date per repository id."""
     prepare(spark)
     return scoring.release_info(tables.read_table(spark, data_dir, "raw_releases"))
 
 
 def top_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each repository's ten biggest contributors."""
     prepare(spark)
     return scoring.top_contributors(tables.read_table(spark, data_dir, "raw_contributors"))
 
@@ -94,24 +101,29 @@ def rank_stars_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category of every cleaned repository, from its own topic order."""
     return scoring.assign_category(cleaning.clean_repos(_raw(spark, data_dir)))
 
 
 def score_repos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scored repository table (ages, ratios, activity, scores, category)."""
     return scored_repos(spark, data_dir)
 
 
 # --- dashboard views ---------------------------------------------------------------------
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored repositories per category."""
     return views.category_counts(scored_repos(spark, data_dir))
 
 
 def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's share of all categorized repositories."""
     return views.category_share(scored_repos(spark, data_dir))
 
 
 def distinct_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category labels present, numbered in code-point order."""
     return views.distinct_categories(scored_repos(spark, data_dir))
 
 
@@ -126,14 +138,17 @@ def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rising_stars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 repositories at most 90 days old with the highest momentum."""
     return views.rising_stars(scored_repos(spark, data_dir))
 
 
 def rising_stars_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 youngest-and-strongest repositories within each category."""
     return views.rising_stars_per_category(scored_repos(spark, data_dir))
 
 
 def momentum_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 50 young repositories by momentum, for the stars-per-day scatter."""
     return views.momentum_scatter(scored_repos(spark, data_dir))
 
 
@@ -167,14 +182,17 @@ def compare_repos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def description_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Short description of every repository for comparisons."""
     return views.description_preview(scored_repos(spark, data_dir))
 
 
 def repo_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display strings of every repository's detail card."""
     return views.repo_cards(scored_repos(spark, data_dir))
 
 
 def absolutize_readme_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every README with relative image links made absolute raw-file URLs."""
     return views.absolutize_readme_images(scored_repos(spark, data_dir))
 
 
@@ -186,6 +204,7 @@ def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_repo_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed repository rows from every usable landed search result."""
     return payload_parsing.parse_repo_payloads(_payloads(spark, data_dir))
 
 
@@ -197,6 +216,7 @@ def reject_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-seen row per run, search pass and repository."""
     parsed = payload_parsing.parse_repo_payloads(_payloads(spark, data_dir))
     return discovery.dedup_first_seen(parsed)
 
@@ -230,6 +250,7 @@ def recent_rising(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_rising_repos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rising picks of the latest run that its main batch does not hold."""
     _, _, _, _, discovered, rising = _run_parts(spark, data_dir)
     return discovery.new_rising_repos(rising, discovered).drop("run_id")
 
@@ -241,6 +262,7 @@ def _candidates(spark: SparkSession, data_dir: str):
 
 
 def merge_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest run's ingestion batch: main batch plus new rising repositories."""
     *_, candidates = _candidates(spark, data_dir)
     return candidates.drop("run_id")
 
@@ -253,12 +275,14 @@ def rising_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_repos_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most-starred Python repositories per seed topic, from the repository table."""
     return discovery.top_repos_per_topic(cleaning.clean_repos(_raw(spark, data_dir)))
 
 
 # --- README reuse ------------------------------------------------------------------------
 
 def fresh_readmes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored READMEs young enough (24 hours) to reuse at the default scoring time."""
     return readme_cache.fresh_readmes(_raw(spark, data_dir), config.DEFAULT_AS_OF)
 
 
@@ -277,16 +301,19 @@ def cached_readmes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def readme_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch repositories of the latest run that need a README fetched."""
     _, candidates, cached = _readme_parts(spark, data_dir)
     return readme_cache.readme_worklist(candidates, cached)
 
 
 def decode_readmes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed README decoded from base64 and capped; '' on failure."""
     prepare(spark)
     return readme_decoding.decode_readmes(tables.read_table(spark, data_dir, "readme_payloads"))
 
 
 def attach_readmes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest run's README worklist with each repository's newest landed README."""
     as_of, candidates, cached = _readme_parts(spark, data_dir)
     work = readme_cache.readme_worklist(candidates, cached)
     return readme_cache.attach_readmes(work, tables.read_table(spark, data_dir, "readme_payloads"), as_of)
@@ -314,6 +341,7 @@ def ingest_repos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transform_repos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scored table written as a new version and read back."""
     prepare(spark)
     result = pipeline.transform_repos(
         spark, tables.read_raw_repos(spark, data_dir), tables.read_optional(spark, data_dir, "raw_contributors"),
@@ -322,6 +350,7 @@ def transform_repos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_repos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scored table published as a Parquet folder and read back."""
     warehouse = Warehouse(scratch_folder(spark, "export"))
     result = pipeline.export_repos(spark, scored_repos(spark, data_dir), warehouse.table("export"))
     return result.table
@@ -338,6 +367,7 @@ def load_repos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scheduled run: ingest the latest run, score the new raw table, export it."""
     prepare(spark)
     _, _, exported = pipeline.daily_refresh(
         spark, tables.read_table(spark, data_dir, "repo_payloads"),
@@ -352,6 +382,7 @@ REPLAY_RUNS_PER_STEP = 30
 
 
 def replay_ingest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table rebuilt from empty by applying every landed run in order."""
     prepare(spark)
     result = pipeline.replay_ingest_runs(
         spark, tables.read_table(spark, data_dir, "repo_payloads"),
@@ -362,11 +393,13 @@ def replay_ingest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts the latest ingestion run reports."""
     payloads, run = _latest_run(spark, data_dir)
     return pipeline.run_counts(payloads, tables.read_raw_repos(spark, data_dir), run)
 
 
 def run_counts_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingestion counts of every landed run, against the stored raw table."""
     payloads = _payloads(spark, data_dir)
     return pipeline.run_counts(payloads, tables.read_raw_repos(spark, data_dir), None)
 
@@ -378,37 +411,44 @@ def _requests(spark: SparkSession, data_dir: str, view: str) -> DataFrame:
 
 
 def batch_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged search request answered in one job."""
     repos = scored_repos(spark, data_dir)
     return requests.search_requests(repos, _requests(spark, data_dir, "search"))
 
 
 def batch_compare_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged comparison request answered in one job."""
     repos = scored_repos(spark, data_dir)
     return requests.compare_requests(repos, _requests(spark, data_dir, "compare"))
 
 
 def batch_detail_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged detail-page request answered in one job."""
     repos = scored_repos(spark, data_dir)
     top = scoring.top_contributors(tables.read_table(spark, data_dir, "raw_contributors"))
     return requests.detail_requests(repos, top, _requests(spark, data_dir, "detail"))
 
 
 def batch_rising_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged rising-stars request, each with its own age limit."""
     repos = scored_repos(spark, data_dir)
     return requests.rising_requests(repos, _requests(spark, data_dir, "rising"))
 
 
 def batch_scatter_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged momentum-scatter request, each with its own age limit."""
     repos = scored_repos(spark, data_dir)
     return requests.scatter_requests(repos, _requests(spark, data_dir, "scatter"))
 
 
 def batch_leaderboard_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged leaderboard request (categories, sort column, direction)."""
     repos = scored_repos(spark, data_dir)
     return requests.leaderboard_requests(repos, _requests(spark, data_dir, "leaderboard"))
 
 
 def batch_drilldown_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged category drill-down request."""
     repos = scored_repos(spark, data_dir)
     return requests.drilldown_requests(repos, _requests(spark, data_dir, "drilldown"))
 
@@ -421,29 +461,35 @@ def _stream_paths(spark: SparkSession, purpose: str) -> StreamPaths:
 
 
 def stream_upsert_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By-id repository table kept current from the payload files read as a stream."""
     return payload_stream.upsert_payloads(spark, data_dir, _stream_paths(spark, "stream-upsert"))
 
 
 def stream_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-run landing counts from the payload stream, late rows included."""
     return payload_stream.run_counts(spark, data_dir, _stream_paths(spark, "stream-run-counts"))
 
 
 def stream_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category breakdown of every repository seen in the payload stream."""
     return payload_stream.category_counts(spark, data_dir, _stream_paths(spark, "stream-categories"))
 
 
 # --- approximations ----------------------------------------------------------------------
 
 def approx_rank_stars_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate normalized rank of stars per day (within 0.002)."""
     clean = cleaning.clean_repos(_raw(spark, data_dir))
     return approx.approx_rank_normalize(scoring.rank_input(clean, "stars_per_day"), "stars_per_day")
 
 
 def approx_momentum_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate momentum of every cleaned repository (within 0.005)."""
     return approx.approx_momentum_score(cleaning.clean_repos(_raw(spark, data_dir)))
 
 
 def approx_repos_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct repositories per search topic (within 5%)."""
     return approx.approx_repos_per_topic(payload_parsing.parse_repo_payloads(_payloads(spark, data_dir)))
 
 
