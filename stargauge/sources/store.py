@@ -4,7 +4,8 @@ A table is a folder of versions ``<number>-<attempt>``. A version counts once Sp
 committed its write (the ``_SUCCESS`` marker); the newest committed version is the table.
 An interrupted write leaves an uncommitted attempt that readers ignore, and a rerun writes
 a fresh attempt, so nothing is ever deleted or overwritten in place. The folder may live
-on any Hadoop-compatible file system.
+on any Hadoop-compatible file system. A table has one writer at a time (the daily job or
+one stream); readers may run concurrently.
 """
 
 from __future__ import annotations
