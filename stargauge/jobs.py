@@ -279,6 +279,11 @@ def top_repos_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return discovery.top_repos_per_topic(cleaning.clean_repos(_raw(spark, data_dir)))
 
 
+def recent_repos_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recent topic search (created in the last 60 days, 200 per topic) from the table."""
+    return discovery.recent_repos_per_topic(cleaning.clean_repos(_raw(spark, data_dir)))
+
+
 # --- README reuse ------------------------------------------------------------------------
 
 def fresh_readmes(spark: SparkSession, data_dir: str) -> DataFrame:

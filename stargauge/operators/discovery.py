@@ -134,6 +134,20 @@ def merge_candidates(discovered: DataFrame, new_rising: DataFrame, parsed: DataF
     return main.unionByName(rising)
 
 
+def lookback_cutoff(as_of, days: int = config.RISING_LOOKBACK_DAYS):
+    """The date ``days`` days before the date of ``as_of`` (the recent search's cutoff)."""
+    import datetime as dt
+    moment = as_of if isinstance(as_of, dt.datetime) else dt.datetime.fromisoformat(str(as_of))
+    return moment.date() - dt.timedelta(days=days)
+
+
+def recent_repos_per_topic(clean: DataFrame, as_of=config.DEFAULT_AS_OF,
+                           language: str = config.LANGUAGE) -> DataFrame:
+    """The recent topic search answered from the repository table: per seed topic, the
+    200 most starred repositories created after the 60-day lookback cutoff."""
+    return top_repos_per_topic(clean, language, config.RISING_CANDIDATES_PER_TOPIC, lookback_cutoff(as_of))
+
+
 def top_repos_per_topic(clean: DataFrame, language: str = config.LANGUAGE,
                         limit: int = config.REPOS_PER_TOPIC, created_after=None) -> DataFrame:
     """The topic search answered from the repository table.
@@ -247,16 +261,23 @@ WITH {PARSED_CTE}, {LATEST_RUN_CTE}, {CLOCK_CTE}, {DISCOVERED_CTE}, {RISING_CTE}
 SELECT * EXCLUDE (run_id) FROM candidates WHERE run_id = (SELECT run_id FROM run)
 """
 
-TOP_REPOS_PER_TOPIC_SQL = f"""
+def _top_repos_sql(limit: int, created_after: str | None) -> str:
+    after = f" AND CAST(c.created_at AS DATE) > DATE '{created_after}'" if created_after else ""
+    return f"""
 WITH clean AS ({CLEAN_REPOS_SQL}),
 seeds AS (SELECT * FROM (VALUES {", ".join(f"('{t}', {i})" for i, t in enumerate(config.SEED_TOPICS))})
           AS s(topic, topic_idx)),
 tagged AS (
   SELECT DISTINCT c.id, c.full_name, c.stars, s.topic, s.topic_idx
   FROM clean c, seeds s
-  WHERE list_contains(c.topics, s.topic) AND lower(c.language) = 'python'
+  WHERE list_contains(c.topics, s.topic) AND lower(c.language) = 'python'{after}
 )
 SELECT topic, topic_idx::INTEGER AS topic_idx, rank::INTEGER AS rank, id, full_name, stars FROM (
   SELECT *, row_number() OVER (PARTITION BY topic ORDER BY stars DESC NULLS LAST, id) AS rank FROM tagged
-) WHERE rank <= 150
+) WHERE rank <= {limit}
 """
+
+
+TOP_REPOS_PER_TOPIC_SQL = _top_repos_sql(150, None)
+# The recent search at the default scoring time 2026-07-01: created after 2026-05-02.
+RECENT_REPOS_PER_TOPIC_SQL = _top_repos_sql(200, "2026-05-02")

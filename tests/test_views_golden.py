@@ -79,3 +79,12 @@ def test_as_of_is_the_only_clock(spark):
     raw, contributors, releases = golden.frames(spark)
     later = scoring.score_repos(cleaning.clean_repos(raw), contributors, releases, dt.datetime(2026, 6, 11))
     assert {r.id: r.repo_age_days for r in later.collect()}[1] == 110
+
+
+def test_recent_topic_search_uses_the_lookback_cutoff(spark):
+    from stargauge.operators import discovery
+    raw, _, _ = golden.frames(spark)
+    assert discovery.lookback_cutoff(golden.AS_OF) == dt.date(2026, 4, 2)
+    rows = discovery.recent_repos_per_topic(cleaning.clean_repos(raw), golden.AS_OF).collect()
+    # Created after 2026-04-02 with a seed topic and Python: only zed/Gamma (rag, llm).
+    assert sorted((r.topic, r.id, r.rank) for r in rows) == [("llm", 3, 1), ("rag", 3, 1)]
