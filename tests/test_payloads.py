@@ -88,3 +88,50 @@ def test_parse_keeps_every_row_of_landed_table(spark, data_root):
     df = tables.read_table(spark, f"{data_root}/odd", "repo_payloads")
     assert payloads.parse_repo_payloads(df).count() + payloads.reject_payloads(df).count() == df.count()
     assert payloads.parse_repo_payloads(df).where(F.col("id").isNull() | F.col("full_name").isNull()).count() == 0
+
+
+def _python_decode(content):
+    """The decoding rule restated in plain Python, as a brute-force reference."""
+    import base64
+    import re
+    if content is None:
+        return ""
+    s = re.sub(r"[^A-Za-z0-9+/=]", "", content)
+    core = s.rstrip("=")
+    if not s or len(s) % 4 or "=" in core or len(s) - len(core) > 2:
+        return ""
+    try:
+        raw = base64.b64decode(s, validate=True)
+    except ValueError:
+        return ""
+    return raw.decode("utf-8", "replace")[:50000]
+
+
+def test_decode_readmes_equals_python_on_landed_table(spark, data_root):
+    from stargauge.sources import tables
+    landed = tables.read_table(spark, f"{data_root}/odd", "readme_payloads")
+    got = readmes.decode_readmes(landed).select("full_name", "fetched_at", "readme_text").collect()
+    expected = [(r.full_name, r.fetched_at, _python_decode(r.content)) for r in landed.collect()]
+    key = lambda t: (t[0], str(t[1]), t[2])
+    assert sorted(map(tuple, got), key=key) == sorted(expected, key=key)
+
+
+def test_attach_readmes_equals_python_pick(spark, data_root):
+    from stargauge import jobs
+    from stargauge.operators import discovery
+    from stargauge.sources import tables
+    folder = f"{data_root}/odd"
+    got = {r.id: (r.full_name, r.readme_content) for r in jobs.attach_readmes(spark, folder).collect()}
+    work = {r.id: r.full_name for r in jobs.readme_worklist(spark, folder).collect()}
+    pay = tables.read_table(spark, folder, "repo_payloads")
+    as_of = discovery.run_as_of(pay, discovery.latest_run(pay))
+    landed = tables.read_table(spark, folder, "readme_payloads").collect()
+    expected = {}
+    for id_, name in work.items():
+        rows = [r for r in landed if r.full_name == name and r.fetched_at <= as_of]
+        if not rows:
+            expected[id_] = (name, "")
+            continue
+        newest = max(r.fetched_at for r in rows)
+        expected[id_] = (name, max(_python_decode(r.content) for r in rows if r.fetched_at == newest))
+    assert got == expected
