@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators import cleaning, scoring
+from ..operators.cleaning import CLEAN_REPOS_SQL
+from ..operators.scoring import SCORE_REPOS_SQL
 from ..sources import schemas
+from ..sources.payloads import PARSE_REPO_PAYLOADS_SQL
 from ..sources.tables import conform
 
 
@@ -34,3 +37,31 @@ def repo_snapshots_daily(parsed: DataFrame, raw: DataFrame, contributors: DataFr
     end_of_day = F.col("snapshot_date").cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY")
     scored = scoring.with_scores(latest, contributors, releases, as_of=end_of_day, group="snapshot_date")
     return conform(scored.withColumn("repo_id", F.col("id")), schemas.REPO_SNAPSHOTS)
+
+
+# Reference SQL (DuckDB) for the snapshot table, over views named after the tables: the
+# scoring statement with one population per day, taken at the end of that day.
+def _snapshot_sql() -> str:
+    columns = ", ".join(schemas.RAW_REPOS.fieldNames()[:-1])
+    observed = f"""(
+  SELECT {columns}, NULL::VARCHAR AS readme_content FROM ({PARSE_REPO_PAYLOADS_SQL})
+  UNION ALL
+  SELECT {columns}, NULL::VARCHAR AS readme_content FROM raw_repos
+)"""
+    clean = (CLEAN_REPOS_SQL.replace("FROM raw_repos", f"FROM {observed}", 1)
+             .replace("SELECT id, full_name, owner,", "SELECT CAST(fetched_at AS DATE) AS snapshot_date, id, "
+                      "full_name, owner,", 1)
+             .replace("PARTITION BY id ORDER BY", "PARTITION BY snapshot_date, id ORDER BY", 1))
+    day_end = "(snapshot_date + INTERVAL 1 DAY)"
+    score = (SCORE_REPOS_SQL.replace(f"WITH clean AS ({CLEAN_REPOS_SQL})", f"WITH clean AS ({clean})", 1)
+             .replace("TIMESTAMP '2026-07-01 00:00:00'", day_end)
+             .replace("OVER (ORDER BY", "OVER (PARTITION BY snapshot_date ORDER BY")
+             .replace("count(*) OVER ()", "count(*) OVER (PARTITION BY snapshot_date)")
+             .replace("\nSELECT id, full_name, owner,", "\nSELECT snapshot_date, id, full_name, owner,", 1))
+    return f"""
+SELECT id AS repo_id, snapshot_date, stars, forks, open_issues, momentum_score, maintenance_score
+FROM ({score})
+"""
+
+
+REPO_SNAPSHOTS_DAILY_SQL = _snapshot_sql()
