@@ -1,4 +1,4 @@
-"""Ingestion, upsert and replay behaviour, checked against a run-by-run reference."""
+"""Ingestion, upsert and replay behaviour, checked against applying runs one at a time."""
 
 import datetime as dt
 
@@ -62,7 +62,7 @@ def test_replay_resumes_after_a_stop(spark, landed, scratch):
     assert _rows(resumed.table) == _rows(whole.table)
 
 
-def test_ingest_matches_reference_flow_and_is_repeatable(spark, landed, scratch):
+def test_ingest_matches_step_by_step_flow_and_is_repeatable(spark, landed, scratch):
     pay, readme, raw = landed
     run = max(RUNS)
     expected = _ingest_one_run_by_the_book(raw, pay, readme, run)
