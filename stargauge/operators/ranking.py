@@ -7,7 +7,8 @@ partitions of its column plus its place in its own partition. The partition coun
 few numbers per partition, so they are summed in a tiny side frame that is broadcast
 back. The tagged rows are checkpointed because sampled range boundaries may differ if a
 stage were recomputed. Having ``id`` in the range key spreads a value shared by many
-rows across partitions.
+rows across partitions. The range shuffle leaves the partition count to adaptive query
+execution, which merges neighbouring ranges of small data; merged ranges stay in order.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root, shuffle_partitions
+from ..session import checkpoint_root
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
@@ -42,7 +43,7 @@ def rank_normalize_columns(df: DataFrame, columns: list[str], key: str = "id",
     )
     sort = [*g, "m", "v", "k"]
     tagged = (
-        long.repartitionByRange(shuffle_partitions(spark), *sort)
+        long.repartitionByRange(*sort)
         .sortWithinPartitions(*sort)
         .withColumn("mono", F.monotonically_increasing_id())
         .checkpoint(eager=True)
@@ -90,7 +91,7 @@ def grouped_position(df: DataFrame, group: list[str], order: list, name: str = "
     checkpoint_root(spark)
     sort = [F.col(g) for g in group] + list(order)
     tagged = (
-        df.repartitionByRange(shuffle_partitions(spark), *sort)
+        df.repartitionByRange(*sort)
         .sortWithinPartitions(*sort)
         .withColumn("_mono", F.monotonically_increasing_id())
         .checkpoint(eager=True)

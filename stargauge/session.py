@@ -38,6 +38,3 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one job's tables."""
     return f"{checkpoint_root(spark)}/stargauge/{purpose}-{uuid.uuid4().hex}"
 
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
