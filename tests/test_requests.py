@@ -97,7 +97,9 @@ def test_leaderboard_requests_match_single_view(spark, odd):
     # Extra requests made up for the test: defaults, an empty choice, an unknown column.
     extra = spark.createDataFrame(
         [(-1, None, None, None), (-2, [], "stars", True), (-3, ["NLP", "NLP", "nope"], "full_name", False),
-         (-4, None, "no_such_column", True)],
+         (-4, None, "no_such_column", True), (-5, None, "full_name", True), (-6, None, "category", True),
+         (-7, ["Other AI", "NLP"], "category", False), (-8, None, "days_since_push", False),
+         (-9, None, "maintenance_score", True)],
         "request_id long, categories array<string>, sort_by string, descending boolean")
     asked = asked.select("request_id", "categories", "sort_by", "descending").unionByName(extra)
     batch = requests.leaderboard_requests(repos, asked).cache()
