@@ -10,7 +10,9 @@ a stop neither lose nor re-apply rows. No watermark is set: late rows always cou
   table itself is the state: each micro-batch's best row per id is merged into it.
 * ``run_counts`` and ``category_counts`` use Spark's stateful streaming aggregation
   (update mode); each micro-batch's changed groups replace their rows in the table,
-  and the answer is a small batch aggregation over it.
+  and the answer is a small batch aggregation over it. The state is split into
+  ``spark.sql.shuffle.partitions`` parts, fixed when a checkpoint is first started, so set
+  it for the expected number of repositories before the first run.
 """
 
 from __future__ import annotations
