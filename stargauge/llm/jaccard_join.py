@@ -21,11 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import components
+from .partial_sums import summed_tables
 from .storage import saved, table
 from .words import mix, shingle_sets
 
 SKETCH_BITS = 20  # counters per order, as a power of two: 4 MB each, whatever the corpus
-CHUNK = 1 << 14
+PARTS = 32  # pieces in which a counter table is added up
 BITMAP_WORDS = 16
 BLOCK_ROWS = 1024
 FILTER_BITS = 24
@@ -35,50 +36,31 @@ def _order_hash(tokens: np.ndarray, order: int) -> np.ndarray:
     return mix(tokens ^ np.uint64(0x51ED270B * (order + 1)))
 
 
-def token_counts(texts: DataFrame, words: int) -> list[np.ndarray]:
-    """Documents per token, counted in a table of hashed counters for each order.
+def token_counts(docs: DataFrame, words: int) -> list[np.ndarray]:
+    """Documents per token, counted in a table of hashed counters for each order."""
 
-    Partial tables are added up across the cluster; their size is fixed.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> dict[str, np.ndarray]:
         sums = np.zeros((2, 1 << SKETCH_BITS), dtype=np.int64)
         for batch in batches:
             waiting = []
             for _, found in shingle_sets(batch.column(0), words):
                 waiting.append(found)
                 if len(waiting) == 2000:
-                    _add(sums, waiting)
+                    add(sums, waiting)
                     waiting = []
-            _add(sums, waiting)
-        parts = sums.reshape(-1, CHUNK)
-        keep = [i for i in range(len(parts)) if parts[i].any()]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(keep, pa.int32()), pa.array([_packed(parts[i]) for i in keep], pa.binary())], ["part", "counts"])
-
-    parts = texts.select("text").mapInArrow(count, "part int, counts binary")
-    summed = parts.rdd.map(lambda r: (r.part, bytes(r.counts))).reduceByKey(lambda x, y: _packed(_unpacked(x) + _unpacked(y)), 32)
-    out = np.zeros((2 << SKETCH_BITS) // CHUNK * CHUNK, dtype=np.int64).reshape(-1, CHUNK)
-    for part, counts in summed.collect():
-        out[part] = _unpacked(counts)
-    return list(out.reshape(2, -1))
-
-
-def _add(sums: np.ndarray, sets: list[np.ndarray]) -> None:
-    if sets:
-        tokens = np.concatenate(sets)
-        for order in range(2):
-            slots = (_order_hash(tokens, order) >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
-            sums[order] += np.bincount(slots, minlength=sums.shape[1])
-
-
-def _packed(counts: np.ndarray) -> bytes:
-    """Counters in the fewest bytes that hold the largest."""
-    return counts.astype(np.min_scalar_type(int(counts.max()))).tobytes()
-
-
-def _unpacked(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, dtype=f"u{len(data) // CHUNK}").astype(np.int64)
+            add(sums, waiting)
+        return {f"{order} {k}": part for order in range(2) for k, part in enumerate(np.split(sums[order], PARTS))}
+
+    def add(sums: np.ndarray, sets: list[np.ndarray]) -> None:
+        if sets:
+            tokens = np.concatenate(sets)
+            for order in range(2):
+                slots = (_order_hash(tokens, order) >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
+                sums[order] += np.bincount(slots, minlength=sums.shape[1])
+
+    found = summed_tables(docs.select("text"), count)
+    empty = np.zeros((1 << SKETCH_BITS) // PARTS, dtype=np.int64)
+    return [np.concatenate([found.get(f"{order} {k}", empty) for k in range(PARTS)]) for order in range(2)]
 
 
 def _set_key(found: np.ndarray) -> int:
