@@ -268,6 +268,21 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one row left of each component of near duplicates, the one of smallest doc_id.
+
+    Rows that repeat both id and text leave one; texts without words and rows without an id all
+    stay. All columns are kept.
+    """
+    found = saved(jaccard_components(docs, words, percent), "components")
+    # Far fewer documents go than stay, so the join takes the ids that go.
+    out = docs.join(found.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti")
+    again = saved(found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
+    if not again.isEmpty():
+        out = out.join(again, "doc_id", "left_anti").unionByName(out.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
+    return out.select(*docs.columns)
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Components of all documents of which nine tenths of three-word shingles agree."""
     return jaccard_components(table(spark, folder, "documents"), words=3, percent=90)

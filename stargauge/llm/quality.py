@@ -133,6 +133,25 @@ def held_out(doc_id="doc_id", folds: int = 5, fold: int = 0):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % folds == fold, F.lit(False))
 
 
+def fit_labelled(values: DataFrame, labels: DataFrame) -> Discriminant:
+    """Fit on the statistics of all labelled documents that are not held out."""
+    return fit(values.where(~held_out()).join(labels.select("doc_id", "quality").distinct(), "doc_id"))
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
+    """The rows of ``docs`` whose text scores at least ``threshold``, with all their columns.
+
+    Texts are scored where they lie, so none is shuffled. Texts of no words are judged like any other.
+    """
+    model = fit_labelled(saved(document_statistics(docs), "statistics"), labels)
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(model.score(text_statistics(texts)))
+
+    return docs.where(score(F.col("text")) >= threshold)
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """Score every text; ``labels`` has ``doc_id`` and ``quality``, 1 for good documents.
 
@@ -141,8 +160,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) ->
     do null or other labels. Null, empty and blank texts are scored as texts of no words.
     """
     values = saved(document_statistics(docs), "statistics")
-    marked = labels.select("doc_id", "quality").distinct()
-    model = fit(values.where(~held_out()).join(marked, "doc_id"))
+    model = fit_labelled(values, labels)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .storage import saved, table
+from .storage import saved, table, with_field
 
 SCOPE = 200
 
@@ -101,19 +101,21 @@ def redact_secrets(docs: DataFrame, marker: str = "[secret]") -> DataFrame:
 
     An ``n_chars`` column is brought up to date for changed texts.
     """
-    spans = secret_spans(docs)
+    own, hashed, found = with_field(docs, "id", "hash", "spans")
+    spans = secret_spans(docs).toDF(own, hashed, found)
     # Text before, between and after the spans; where spans overlap, nothing lies between.
-    ends = F.transform("_spans", lambda s: s["end"])
-    before = F.transform(F.sequence(F.lit(0), F.size("_spans")), lambda i: F.struct(
-        F.when(i == 0, 0).otherwise(F.array_max(F.slice(ends, 1, F.greatest(i, F.lit(1))))).alias("low"),
-        F.when(i == F.size("_spans"), F.length("text")).otherwise(F.get("_spans", i)["start"]).alias("high")))
-    kept = F.filter(before, lambda p: (p["high"] >= p["low"]))
-    clean = F.array_join(F.transform(kept, lambda p: F.substring(F.col("text"), (p["low"] + 1).cast("int"), (p["high"] - p["low"]).cast("int"))), marker)
-    marked = spans.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans"))
-    out = docs.join(marked, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash")), "left")
-    out = out.withColumn("text", F.when(F.col("_spans").isNotNull(), clean).otherwise(F.col("text")))
+    all_, size = F.col(found), F.size(found)
+    between = F.transform(F.sequence(F.lit(0), size), lambda i: F.struct(
+        F.when(i == 0, 0).otherwise(F.array_max(F.transform(F.slice(all_, 1, F.greatest(i, F.lit(1))), lambda s: s["end"]))).alias("low"),
+        F.when(i == size, F.length("text")).otherwise(F.get(all_, i)["start"]).alias("high")))
+    kept = F.filter(between, lambda p: p["high"] >= p["low"])
+    clean = F.array_join(F.transform(kept, lambda p: F.substring(
+        F.col("text"), (p["low"] + 1).cast("int"), (p["high"] - p["low"]).cast("int"))), marker)
+    changed = F.col(found).isNotNull()
+    out = docs.join(spans, docs["doc_id"].eqNullSafe(F.col(own)) & (F.xxhash64(docs["text"]) == F.col(hashed)), "left")
+    out = out.withColumn("text", F.when(changed, clean).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.col("_spans").isNotNull(), F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
+        out = out.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
     return out.select(*docs.columns)
 
 
