@@ -9,6 +9,7 @@ targets, with as little change as they need. A step's only traffic is one sum pe
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -96,19 +97,19 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, labelled_rows: int = LABEL
     return DomainClassifier(sample["domain"].to_pylist(), [np.frombuffer(s, "<i4").astype(np.int64) for s in sample["slots"].to_pylist()])
 
 
-class Mixture:
-    """A fitted classifier and the steps from a rate of one to each document's final rate."""
+def rates(odds: np.ndarray, steps: list[np.ndarray]) -> np.ndarray:
+    """Every document's rate follows from its domain probabilities and the common steps from one."""
+    rate = np.ones(len(odds))
+    for step in steps:
+        rate = np.maximum(0, rate - odds @ step)
+    return rate
+
 
-    def __init__(self, classifier: DomainClassifier):
-        self.classifier = classifier
-        self.steps = []
+class Mixture(NamedTuple):
+    """A fitted classifier and the steps from a rate of one to each document's final rate."""
 
-    def rates(self, odds: np.ndarray) -> np.ndarray:
-        """Every document's rate follows from its domain probabilities and the common steps."""
-        rate = np.ones(len(odds))
-        for step in self.steps:
-            rate = np.maximum(0, rate - odds @ step)
-        return rate
+    classifier: DomainClassifier
+    steps: list[np.ndarray]
 
 
 def fit_mixture(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], repeats: float = 1.0,
@@ -121,9 +122,10 @@ def fit_mixture(docs: DataFrame, labelled: DataFrame, targets: dict[str, float],
     Without labels every rate is one. Also returns doc_id, n_tokens and domain probabilities of
     all documents.
     """
-    mixture = Mixture(fit_domains(docs, labelled))
+    mixture = Mixture(fit_domains(docs, labelled), [])
     shared = docs.sparkSession.sparkContext.broadcast(mixture.classifier)
     domains = mixture.classifier.domains
+    width = len(domains)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,12 +139,12 @@ def fit_mixture(docs: DataFrame, labelled: DataFrame, targets: dict[str, float],
     kind = dict(docs.dtypes)["doc_id"]
     members = saved(docs.select("doc_id", "text").mapInArrow(describe, f"doc_id {kind}, n_tokens long, odds array<double>"), "domains")
 
-    def expected_tokens() -> np.ndarray:
+    def expected_tokens(steps: list[np.ndarray]) -> np.ndarray:
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                odds = batch.column(1).flatten().to_numpy().reshape(batch.num_rows, len(domains))
-                sums = (mixture.rates(odds) * batch.column(0).to_numpy()) @ odds
-                yield pa.RecordBatch.from_arrays([pa.array(range(len(domains))), pa.array(sums)], ["domain", "tokens"])
+                odds = batch.column(1).flatten().to_numpy().reshape(batch.num_rows, width)
+                sums = (rates(odds, steps) * batch.column(0).to_numpy()) @ odds
+                yield pa.RecordBatch.from_arrays([pa.array(range(width)), pa.array(sums)], ["domain", "tokens"])
 
         rows = members.select("n_tokens", "odds").mapInArrow(add, "domain long, tokens double").groupBy("domain").agg(F.sum("tokens")).collect()
         return np.array([dict(map(tuple, rows)).get(i, 0.0) for i in range(len(domains))])
@@ -150,7 +152,7 @@ def fit_mixture(docs: DataFrame, labelled: DataFrame, targets: dict[str, float],
     weights = np.array([max(0.0, targets.get(d, 0.0)) for d in domains])
     if not weights.any():
         return mixture, members
-    have = now = expected_tokens()
+    have = now = expected_tokens([])
     weights = weights / weights.sum()
     total_tokens = have[weights.argmax()] / weights.max()
     wanted = np.minimum(weights * total_tokens, repeats * have)
@@ -160,7 +162,7 @@ def fit_mixture(docs: DataFrame, labelled: DataFrame, targets: dict[str, float],
             break
         # Each domain's miss counts relative to its tokens, each rate relative to its document's.
         mixture.steps.append(miss / np.maximum(have, 1))
-        now = expected_tokens()
+        now = expected_tokens(mixture.steps)
     return mixture, members
 
 
@@ -176,7 +178,7 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float
 
     @F.arrow_udf("double")
     def rate(texts: pa.Array) -> pa.Array:
-        return pa.array(shared.value.rates(shared.value.classifier.predict(texts)[1]))
+        return pa.array(rates(shared.value.classifier.predict(texts)[1], shared.value.steps))
 
     drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) / float(1 << 20)
     copies = F.floor(rate(F.col("text")) + drawn).cast("int")
@@ -197,12 +199,13 @@ def document_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens, domain probabilities and sampling rate of every document for the target weights."""
     docs = table(spark, folder, "documents")
     mixture, members = fit_mixture(docs, label_domains(table(spark, folder, "labels")), TARGETS)
-    domains = mixture.classifier.domains
+    domains, steps = mixture.classifier.domains, mixture.steps
+    width = len(domains)
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            odds = batch.column(2).flatten().to_numpy().reshape(batch.num_rows, len(domains))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(mixture.rates(odds))], ["doc_id", "n_tokens", "odds", "rate"])
+            odds = batch.column(2).flatten().to_numpy().reshape(batch.num_rows, width)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rates(odds, steps))], ["doc_id", "n_tokens", "odds", "rate"])
 
     kind = dict(docs.dtypes)["doc_id"]
     rated = members.mapInArrow(rate, f"doc_id {kind}, n_tokens long, odds array<double>, rate double")
