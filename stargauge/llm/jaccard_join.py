@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from .components import components
 from .partial_sums import summed_tables
 from .storage import saved, table
-from .words import mix, shingle_sets
+from .words import mix, shingle_sets, small_batches
 
 SKETCH_BITS = 20  # counters per order, as a power of two: 4 MB each, whatever the corpus
 PARTS = 32  # pieces in which a counter table is added up
@@ -41,14 +41,8 @@ def token_counts(docs: DataFrame, words: int) -> list[np.ndarray]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> dict[str, np.ndarray]:
         sums = np.zeros((2, 1 << SKETCH_BITS), dtype=np.int64)
-        for batch in batches:
-            waiting = []
-            for _, found in shingle_sets(batch.column(0), words):
-                waiting.append(found)
-                if len(waiting) == 2000:
-                    add(sums, waiting)
-                    waiting = []
-            add(sums, waiting)
+        for batch in small_batches(batches):
+            add(sums, [found for _, found in shingle_sets(batch.column(0), words)])
         return {f"{order} {k}": part for order in range(2) for k, part in enumerate(np.split(sums[order], PARTS))}
 
     def add(sums: np.ndarray, sets: list[np.ndarray]) -> None:
@@ -95,7 +89,7 @@ def features(docs: DataFrame, words: int, percent: int) -> DataFrame:
         return found[np.argpartition(rank, length - 1)[:length]]
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sizes, nodes, tokens, others, bitmaps = [], [], [], [], []
             for _, found in shingle_sets(batch.column(1), words):
                 sizes.append(len(found))
@@ -152,12 +146,11 @@ def whole_sets(texts: DataFrame, words: int) -> DataFrame:
     """(node, found): each text's whole shingle set, under the key of the set."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                sets = [found for _, found in shingle_sets(batch.column(0).slice(at, 500), words)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([_set_key(s) for s in sets], pa.int64()), _lists([s.astype(np.int64) for s in sets], np.int64)],
-                    ["node", "found"])
+        for batch in small_batches(batches, 500):
+            sets = [found for _, found in shingle_sets(batch.column(0), words)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([_set_key(s) for s in sets], pa.int64()), _lists([s.astype(np.int64) for s in sets], np.int64)],
+                ["node", "found"])
 
     return texts.select("text").mapInArrow(build, "node long, found array<long>")
 

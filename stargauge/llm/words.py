@@ -28,6 +28,13 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 _powers = {}
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, so that results per row stay small in memory."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 class Words(NamedTuple):
     """The words of rows ``first .. first + rows - 1`` of a batch.
 
