@@ -33,7 +33,7 @@ class DomainClassifier:
     def __init__(self, domains: list[str], texts: list[np.ndarray], passes: int = 15, penalty: float = 2e-4, least_texts: int = 5):
         """``domains`` names each text's domain, ``texts`` has the distinct word slots of each."""
         self.domains = sorted(set(domains))
-        truth = np.eye(len(self.domains))[[self.domains.index(d) for d in domains]].reshape(len(domains), -1)
+        truth = np.eye(len(self.domains))[np.array([self.domains.index(d) for d in domains], dtype=int)]
         self.shares = (truth.sum(axis=0) + 1) / (len(domains) + max(1, len(self.domains)))
         self.weights = np.zeros((1 << SLOT_BITS, len(self.domains)), np.float32)
         seen = np.bincount(np.concatenate([np.zeros(0, np.int64), *texts]), minlength=1 << SLOT_BITS)
