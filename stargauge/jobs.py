@@ -34,9 +34,24 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_raw_repos(spark, data_dir)
 
 
-def scored_repos(spark: SparkSession, data_dir: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
-    """Clean and score the stored raw tables (missing activity tables count as empty)."""
-    raw = _raw(spark, data_dir)
+def _without_readmes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table with empty READMEs. They come last among the columns that settle ties, so
+    every other column of the row kept per repository stays the same."""
+    return _raw(spark, data_dir).withColumn("readme_content", F.lit(""))
+
+
+def _contributors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored contributors; none when the table is absent."""
+    found = tables.read_optional(spark, data_dir, "raw_contributors")
+    return store.empty(spark, schemas.TABLES["raw_contributors"]) if found is None else found
+
+
+def scored_repos(spark: SparkSession, data_dir: str, as_of=config.DEFAULT_AS_OF, readmes: bool = True) -> DataFrame:
+    """Clean and score the stored raw tables (missing activity tables count as empty).
+
+    Views that show no README pass ``readmes=False``, and Spark then never reads that column.
+    """
+    raw = _raw(spark, data_dir) if readmes else _without_readmes(spark, data_dir)
     contributors = tables.read_optional(spark, data_dir, "raw_contributors")
     releases = tables.read_optional(spark, data_dir, "raw_releases")
     return scoring.score_repos(cleaning.clean_repos(raw), contributors, releases, as_of)
@@ -91,18 +106,18 @@ def release_info(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repository's ten biggest contributors."""
     prepare(spark)
-    return scoring.top_contributors(tables.read_table(spark, data_dir, "raw_contributors"))
+    return scoring.top_contributors(_contributors(spark, data_dir))
 
 
 def rank_stars_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalized rank of stars per day over all cleaned repositories."""
-    clean = cleaning.clean_repos(_raw(spark, data_dir))
+    clean = cleaning.clean_repos(_without_readmes(spark, data_dir))
     return rank_normalize(scoring.rank_input(clean, "stars_per_day"), "stars_per_day")
 
 
 def assign_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category of every cleaned repository, from its own topic order."""
-    return scoring.assign_category(cleaning.clean_repos(_raw(spark, data_dir)))
+    return scoring.assign_category(cleaning.clean_repos(_without_readmes(spark, data_dir)))
 
 
 def score_repos(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,49 +127,54 @@ def score_repos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- dashboard views ---------------------------------------------------------------------
 
+def _categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category of every cleaned repository; views that only count categories need no scores."""
+    return scoring.assign_category(cleaning.clean_repos(_without_readmes(spark, data_dir)))
+
+
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored repositories per category."""
-    return views.category_counts(scored_repos(spark, data_dir))
+    return views.category_counts(_categories(spark, data_dir))
 
 
 def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's share of all categorized repositories."""
-    return views.category_share(scored_repos(spark, data_dir))
+    return views.category_share(_categories(spark, data_dir))
 
 
 def distinct_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category labels present, numbered in code-point order."""
-    return views.distinct_categories(scored_repos(spark, data_dir))
+    return views.distinct_categories(_categories(spark, data_dir))
 
 
 def category_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drill-down with no selection: every repository, most starred first."""
-    return views.category_drilldown(scored_repos(spark, data_dir), None)
+    return views.category_drilldown(scored_repos(spark, data_dir, readmes=False), None)
 
 
 def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default leaderboard: every categorized repository by stars, descending."""
-    return views.leaderboard(scored_repos(spark, data_dir))
+    return views.leaderboard(scored_repos(spark, data_dir, readmes=False))
 
 
 def rising_stars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 repositories at most 90 days old with the highest momentum."""
-    return views.rising_stars(scored_repos(spark, data_dir))
+    return views.rising_stars(scored_repos(spark, data_dir, readmes=False))
 
 
 def rising_stars_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 youngest-and-strongest repositories within each category."""
-    return views.rising_stars_per_category(scored_repos(spark, data_dir))
+    return views.rising_stars_per_category(scored_repos(spark, data_dir, readmes=False))
 
 
 def momentum_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 50 young repositories by momentum, for the stars-per-day scatter."""
-    return views.momentum_scatter(scored_repos(spark, data_dir))
+    return views.momentum_scatter(scored_repos(spark, data_dir, readmes=False))
 
 
 def search_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search with the first logged search term."""
-    repos = scored_repos(spark, data_dir)
+    repos = scored_repos(spark, data_dir, readmes=False)
     term = _first_request(spark, data_dir, "search", "search_term")
     return views.search_repos(repos, term if term is not None else "")
 
@@ -169,26 +189,26 @@ def lookup_repo(spark: SparkSession, data_dir: str) -> DataFrame:
 def repo_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detail page of the repository of the first logged detail request."""
     repos = scored_repos(spark, data_dir)
-    top = scoring.top_contributors(tables.read_table(spark, data_dir, "raw_contributors"))
+    top = scoring.top_contributors(_contributors(spark, data_dir))
     names = _first_request(spark, data_dir, "detail", "repo_names") or [None]
     return views.repo_detail(repos, top, names[0])
 
 
 def compare_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comparison of the names of the first logged comparison request."""
-    repos = scored_repos(spark, data_dir)
+    repos = scored_repos(spark, data_dir, readmes=False)
     names = _first_request(spark, data_dir, "compare", "repo_names") or []
     return views.compare_repos(repos, names)
 
 
 def description_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Short description of every repository for comparisons."""
-    return views.description_preview(scored_repos(spark, data_dir))
+    return views.description_preview(scored_repos(spark, data_dir, readmes=False))
 
 
 def repo_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display strings of every repository's detail card."""
-    return views.repo_cards(scored_repos(spark, data_dir))
+    return views.repo_cards(scored_repos(spark, data_dir, readmes=False))
 
 
 def absolutize_readme_images(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,12 +296,12 @@ def rising_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_repos_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most-starred Python repositories per seed topic, from the repository table."""
-    return discovery.top_repos_per_topic(cleaning.clean_repos(_raw(spark, data_dir)))
+    return discovery.top_repos_per_topic(cleaning.clean_repos(_without_readmes(spark, data_dir)))
 
 
 def recent_repos_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recent topic search (created in the last 60 days, 200 per topic) from the table."""
-    return discovery.recent_repos_per_topic(cleaning.clean_repos(_raw(spark, data_dir)))
+    return discovery.recent_repos_per_topic(cleaning.clean_repos(_without_readmes(spark, data_dir)))
 
 
 # --- README reuse ------------------------------------------------------------------------
@@ -417,44 +437,44 @@ def _requests(spark: SparkSession, data_dir: str, view: str) -> DataFrame:
 
 def batch_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged search request answered in one job."""
-    repos = scored_repos(spark, data_dir)
+    repos = scored_repos(spark, data_dir, readmes=False)
     return requests.search_requests(repos, _requests(spark, data_dir, "search"))
 
 
 def batch_compare_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged comparison request answered in one job."""
-    repos = scored_repos(spark, data_dir)
+    repos = scored_repos(spark, data_dir, readmes=False)
     return requests.compare_requests(repos, _requests(spark, data_dir, "compare"))
 
 
 def batch_detail_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged detail-page request answered in one job."""
     repos = scored_repos(spark, data_dir)
-    top = scoring.top_contributors(tables.read_table(spark, data_dir, "raw_contributors"))
+    top = scoring.top_contributors(_contributors(spark, data_dir))
     return requests.detail_requests(repos, top, _requests(spark, data_dir, "detail"))
 
 
 def batch_rising_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged rising-stars request, each with its own age limit."""
-    repos = scored_repos(spark, data_dir)
+    repos = scored_repos(spark, data_dir, readmes=False)
     return requests.rising_requests(repos, _requests(spark, data_dir, "rising"))
 
 
 def batch_scatter_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged momentum-scatter request, each with its own age limit."""
-    repos = scored_repos(spark, data_dir)
+    repos = scored_repos(spark, data_dir, readmes=False)
     return requests.scatter_requests(repos, _requests(spark, data_dir, "scatter"))
 
 
 def batch_leaderboard_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged leaderboard request (categories, sort column, direction)."""
-    repos = scored_repos(spark, data_dir)
+    repos = scored_repos(spark, data_dir, readmes=False)
     return requests.leaderboard_requests(repos, _requests(spark, data_dir, "leaderboard"))
 
 
 def batch_drilldown_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged category drill-down request."""
-    repos = scored_repos(spark, data_dir)
+    repos = scored_repos(spark, data_dir, readmes=False)
     return requests.drilldown_requests(repos, _requests(spark, data_dir, "drilldown"))
 
 
@@ -490,7 +510,7 @@ def approx_rank_stars_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_momentum_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate momentum of every cleaned repository (within 0.005)."""
-    return approx.approx_momentum_score(cleaning.clean_repos(_raw(spark, data_dir)))
+    return approx.approx_momentum_score(cleaning.clean_repos(_without_readmes(spark, data_dir)))
 
 
 def approx_repos_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -504,8 +524,7 @@ def repo_snapshots_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily snapshot table from every landed and stored observation, written and read back."""
     parsed = payload_parsing.parse_repo_payloads(_payloads(spark, data_dir))
     table = snapshots.repo_snapshots_daily(
-        parsed, tables.read_raw_repos(spark, data_dir), tables.read_optional(spark, data_dir, "raw_contributors"),
-        tables.read_optional(spark, data_dir, "raw_releases"))
+        parsed, tables.read_raw_repos(spark, data_dir), tables.read_optional(spark, data_dir, "raw_releases"))
     folder = store.write_version(table, Warehouse(scratch_folder(spark, "snapshots")).table("repo_snapshots"))
     return store.read_version(spark, folder, schemas.REPO_SNAPSHOTS)
 

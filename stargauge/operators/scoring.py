@@ -53,7 +53,8 @@ def with_scores(clean: DataFrame, contributors: DataFrame | None = None,
                 group: str | None = None) -> DataFrame:
     """Cleaned rows plus every derived column, computed in double (not yet narrowed).
 
-    ``as_of`` may be a column. With ``group``, each group value is its own population
+    ``as_of`` may be a column. Without ``releases``, a ``latest_release_date`` column of ``clean``
+    is used as it is. With ``group``, each group value is its own population
     (ranks are taken within it), e.g. one population per snapshot date.
     """
     now = exprs.timestamp_literal(as_of)
@@ -64,6 +65,8 @@ def with_scores(clean: DataFrame, contributors: DataFrame | None = None,
         df = df.withColumn("contributor_count", F.lit(None).cast("int"))
     if releases is not None:
         df = df.join(release_info(releases).withColumnRenamed("repo_id", "id"), "id", "left")
+    elif "latest_release_date" in clean.columns:
+        df = df.withColumn("release_count", F.lit(None).cast("int"))
     else:
         df = df.withColumn("release_count", F.lit(None).cast("int")) \
                .withColumn("latest_release_date", F.lit(None).cast("timestamp_ntz"))

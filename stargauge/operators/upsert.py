@@ -3,21 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ..sources import schemas
 from ..sources.tables import conform
 
 
-def upsert_raw_repos(stored: DataFrame, batch: DataFrame, broadcast_ids: bool = False) -> DataFrame:
+def upsert_raw_repos(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Batch rows replace every stored row of their id; all other stored rows stay as they are.
 
     A batch row wins even if it was fetched earlier. Nothing is deleted otherwise, and
-    applying the same batch twice gives the same table. Pass ``broadcast_ids`` when the
-    batch is known to be small (a daily run's batch is bounded by its search limits):
-    the stored table is then filtered where it lies, without being shuffled.
+    applying the same batch twice gives the same table.
     """
     batch_rows = conform(batch, schemas.RAW_REPOS)
     ids = batch_rows.select("id").distinct()
-    kept = conform(stored, schemas.RAW_REPOS).join(F.broadcast(ids) if broadcast_ids else ids, "id", "left_anti")
+    kept = conform(stored, schemas.RAW_REPOS).join(ids, "id", "left_anti")
     return batch_rows.unionByName(kept)

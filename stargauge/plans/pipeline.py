@@ -54,18 +54,6 @@ class RunResult:
     folder: str | None = None
 
 
-# A run's batch holds at most one row per (seed topic, result place) plus its rising
-# picks, so frames keyed by batch ids have a size bound known from the parameters.
-# Below this many rows they are broadcast, so the stored table is never shuffled for them.
-BROADCAST_BATCH_ROWS = 1_000_000
-
-
-def batch_bound(runs: int, limit: int | None = config.REPOS_PER_TOPIC) -> int:
-    """Most rows the batches of ``runs`` runs can hold."""
-    per_topic = config.REPOS_PER_TOPIC if not limit else int(limit)
-    return runs * (len(config.SEED_TOPICS) * per_topic + config.RISING_TOP_N)
-
-
 STORED_TABLES = ("raw_repos", "raw_contributors", "raw_releases", "repos", "repo_snapshots")
 
 
@@ -107,7 +95,7 @@ def batches(parsed: DataFrame, clock: DataFrame, run: int | None = None,
 
 
 def apply_runs(stored: DataFrame, candidates: DataFrame, clock: DataFrame,
-               readme_payloads: DataFrame, bound: int | None = None) -> DataFrame:
+               readme_payloads: DataFrame) -> DataFrame:
     """The raw table after applying the batches of several runs in run order.
 
     Per id and run: the README is reused when the table before that run holds a README
@@ -115,9 +103,7 @@ def apply_runs(stored: DataFrame, candidates: DataFrame, clock: DataFrame,
     of the id, or for its first batch a fresh stored README); otherwise it is the newest
     landed README for the batch row's name, decoded, or ''. The final row of an id is its
     last batch row; its README comes from the run where its chain of reuses started.
-    ``bound`` is the most rows the batches can hold (see ``batch_bound``).
     """
-    small = bound is not None and bound <= BROADCAST_BATCH_ROWS
     spark = candidates.sparkSession
     window_hours = F.expr(f"INTERVAL {config.README_REUSE_HOURS} HOURS")
     rows = candidates.join(clock, "run_id")
@@ -132,7 +118,7 @@ def apply_runs(stored: DataFrame, candidates: DataFrame, clock: DataFrame,
     cutoff = F.col("_first_as_of") - window_hours
     stored_fresh = (stored.select("id", "fetched_at", "readme_content")
                     .where(F.col("readme_content").isNotNull())
-                    .join(F.broadcast(firsts) if small else firsts, "id")
+                    .join(firsts, "id")
                     .where(F.col("fetched_at") >= cutoff)
                     .groupBy("id")
                     .agg(F.max_by(F.col("readme_content"), F.struct("fetched_at", "readme_content"))
@@ -151,7 +137,7 @@ def apply_runs(stored: DataFrame, candidates: DataFrame, clock: DataFrame,
     wanted = final.where(F.col("_source_run").isNotNull()) \
         .select("id", F.col("_source_name").alias("full_name"), F.col("_source_as_of").alias("_as_of"))
     names = wanted.select("full_name").distinct()
-    landed = readme_payloads.join(F.broadcast(names) if small else names, "full_name", "left_semi")
+    landed = readme_payloads.join(names, "full_name", "left_semi")
     matched = wanted.join(landed, "full_name").where(F.col("fetched_at") <= F.col("_as_of"))
     newest = matched.groupBy("id").agg(F.max("fetched_at").alias("_newest"))
     texts = (matched.join(newest, "id").where(F.col("fetched_at") == F.col("_newest"))
@@ -161,7 +147,7 @@ def apply_runs(stored: DataFrame, candidates: DataFrame, clock: DataFrame,
         "readme_content",
         F.when(F.col("_source_run").isNull(), F.col("_stored_readme"))
         .otherwise(F.coalesce(F.col("_landed_readme"), F.lit(""))))
-    return upsert_raw_repos(stored, batch, broadcast_ids=small)
+    return upsert_raw_repos(stored, batch)
 
 
 def _parsed_and_rejects(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -187,7 +173,7 @@ def ingest_repos(spark: SparkSession, payloads: DataFrame, readme_payloads: Data
     clock = _clock(payloads, run, as_of)
     candidates = batches(parsed, clock, run, limit).checkpoint(eager=True)
     written = candidates.count()
-    table = apply_runs(stored, candidates, clock, readme_payloads, batch_bound(1, limit))
+    table = apply_runs(stored, candidates, clock, readme_payloads)
     # The next version number: re-ingesting an older run still becomes the current table.
     folder = store.write_version(table, warehouse.table("raw_repos"))
     return RunResult(store.read_version(spark, folder, schemas.RAW_REPOS), written, folder)
@@ -219,7 +205,7 @@ def replay_ingest_runs(spark: SparkSession, payloads: DataFrame, readme_payloads
         clock = discovery.run_clock(step_rows)
         candidates = batches(parsed, clock, None, limit).checkpoint(eager=True)
         written += candidates.count()
-        table = apply_runs(current, candidates, clock, readme_payloads, batch_bound(len(step), limit))
+        table = apply_runs(current, candidates, clock, readme_payloads)
         folder = store.write_version(table, table_path, number=step[-1])
         current = store.read_version(spark, folder, schemas.RAW_REPOS)
     return RunResult(current, written)
@@ -241,16 +227,18 @@ def transform_repos(spark: SparkSession, raw: DataFrame, contributors: DataFrame
 
 def export_repos(spark: SparkSession, repos: DataFrame, export_path: str,
                  single_file: bool = False) -> RunResult:
-    """Publish the scored table as a Parquet folder (a new version replaces the last).
+    """Publish the scored table as a plain Parquet folder at ``export_path``.
 
-    One output file only on request; otherwise Spark writes one file per partition.
+    The new export is written beside the old one and then takes its place; the old one is kept
+    as ``<export_path>.previous-<id>``. One output file only on request; otherwise Spark
+    writes one file per partition.
     """
     out = conform(repos, schemas.REPOS)
     if single_file:
         out = out.coalesce(1)
-    folder = store.write_version(out, export_path)
-    table = store.read_version(spark, folder, schemas.REPOS)
-    return RunResult(table, table.count(), folder)
+    store.publish(out, export_path)
+    table = store.read_version(spark, export_path, schemas.REPOS)
+    return RunResult(table, table.count(), export_path)
 
 
 def load_raw(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
@@ -262,8 +250,8 @@ def load_raw(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
 def load_repos(spark: SparkSession, warehouse: Warehouse, export_path: str | None = None) -> DataFrame:
     """The scored table for the views: the ``repos`` table, else the export, else empty."""
     table = store.read_latest(spark, warehouse.table("repos"), schemas.REPOS)
-    if table is None and export_path is not None:
-        table = store.read_latest(spark, export_path, schemas.REPOS)
+    if table is None and export_path is not None and store.committed(spark, export_path):
+        table = store.read_version(spark, export_path, schemas.REPOS)
     return table if table is not None else store.empty(spark, schemas.REPOS)
 
 
@@ -304,9 +292,6 @@ def run_counts(payloads: DataFrame, stored: DataFrame, run: int | None = None, a
     fresh_rising = discovery.new_rising_repos(rising, discovered)
     candidates = discovery.merge_candidates(discovered, fresh_rising, parsed, run)
     with_clock = candidates.select("run_id", "id").join(clock, "run_id")
-    runs = 1 if run is not None else clock.count()
-    if batch_bound(runs, limit) <= BROADCAST_BATCH_ROWS:
-        with_clock = F.broadcast(with_clock)
     cutoff = F.col("as_of") - F.expr(f"INTERVAL {config.README_REUSE_HOURS} HOURS")
     cached = (with_clock.join(stored.select("id", F.col("fetched_at").alias("_f"), "readme_content"), "id")
               .where(F.col("readme_content").isNotNull() & (F.col("_f") >= cutoff))

@@ -29,8 +29,9 @@ _COUNTS = (
 
 
 def _utc(text: Column) -> Column:
-    """ISO-8601 text (``Z`` or an offset) -> naive UTC; the session time zone is UTC."""
-    return F.try_to_timestamp(text).cast("timestamp_ntz")
+    """ISO-8601 text (``Z`` or an offset) -> naive UTC, whatever the session's time zone."""
+    seconds = (F.unix_micros(F.try_to_timestamp(text)) / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
 
 def annotate(payloads: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def annotate(payloads: DataFrame) -> DataFrame:
     j = F.from_json(F.col("payload"), schemas.PAYLOAD_JSON)
     keys = F.json_object_keys(F.col("payload"))
     df = payloads.withColumns({"_j": j, "_k": keys})
-    complete = F.col("_k").isNotNull() & F.rtrim(F.col("payload")).endswith("}")
+    complete = F.col("_k").isNotNull() & F.rtrim(F.col("payload"), F.lit(" \t\r\n")).endswith("}")
     reason = (F.when(~complete | F.col("_k").isNull(), F.lit("malformed"))
               .when(F.col("_j.id").isNull(), F.lit("missing_id"))
               .when(F.col("_j.full_name").isNull(), F.lit("missing_full_name")))
@@ -119,7 +120,7 @@ _TIME_SQL = "try_strptime(payload->>'$.{key}', '%Y-%m-%dT%H:%M:%SZ')"
 
 ANNOTATED_PAYLOADS_SQL = """
 WITH flagged AS (
-  SELECT *, CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' AND rtrim(payload) LIKE '%}'
+  SELECT *, CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' AND rtrim(payload, ' ' || chr(9) || chr(10) || chr(13)) LIKE '%}'
                  ELSE false END AS _object
   FROM repo_payloads
 )

@@ -76,6 +76,23 @@ def write_version(df: DataFrame, table_path: str, number: int | None = None) ->
     return folder
 
 
+def publish(df: DataFrame, folder: str) -> None:
+    """Put ``df`` at ``folder`` as plain Parquet, setting aside what was published there before.
+
+    Readers find the old or the new data; nothing is deleted.
+    """
+    spark, tag, folder = df.sparkSession, uuid.uuid4().hex[:12], folder.rstrip("/")
+    df.write.mode("errorifexists").parquet(f"{folder}.new-{tag}")
+    fs, target = _fs(spark, folder)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    moves = [(path(f"{folder}.new-{tag}"), target)]
+    if fs.exists(target):
+        moves.insert(0, (target, path(f"{folder}.previous-{tag}")))
+    for source, place in moves:
+        if not fs.rename(source, place):
+            raise OSError(f"could not move {source} to {place}")
+
+
 def read_version(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(folder)
 

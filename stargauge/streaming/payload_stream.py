@@ -48,11 +48,14 @@ class StreamPaths:
 
 def read_payload_stream(spark: SparkSession, folder: str, file_glob: str = "repo_payloads*.parquet",
                         files_per_trigger: int | None = None) -> DataFrame:
-    """Landed payload files under ``folder`` as a stream, with the declared schema."""
-    reader = spark.readStream.schema(schemas.REPO_PAYLOADS).option("pathGlobFilter", file_glob)
+    """Landed payload files of ``folder`` as a stream, with the declared schema.
+
+    ``file_glob`` matches single files as well as folders of part files.
+    """
+    reader = spark.readStream.schema(schemas.REPO_PAYLOADS)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{file_glob}")
 
 
 def _run_to_end(writer) -> None:

@@ -102,7 +102,7 @@ def test_load_repos_prefers_table_then_export_then_empty(spark, scratch):
     assert empty.count() == 0 and [f.name for f in empty.schema] == schemas.REPOS.fieldNames()
     row = {f.name: None for f in schemas.REPOS.fields}
     exported = spark.createDataFrame([{**row, "id": 1, "full_name": "x/export"}], schemas.REPOS)
-    store.write_version(exported, export)
+    pipeline.export_repos(spark, exported, export)
     assert [r.full_name for r in pipeline.load_repos(spark, warehouse, export).collect()] == ["x/export"]
     table = spark.createDataFrame([{**row, "id": 2, "full_name": "x/table"}], schemas.REPOS)
     store.write_version(table, warehouse.table("repos"))
