@@ -91,7 +91,7 @@ class CodeClassifier:
     def __init__(self, counts: dict[str, np.ndarray]):
         self.languages = sorted(counts)
         self.code = codewords(len(self.languages))
-        shares = np.array([(counts[k] + 0.1) / (counts[k] + 0.1).sum() for k in self.languages]).reshape(len(self.languages), -1)
+        shares = np.array([(counts[k] + 0.1) / (counts[k] + 0.1).sum() for k in self.languages]).reshape(len(self.languages), 1 << SLOT_BITS)
         self.weights = np.zeros((1 << SLOT_BITS, self.code.shape[1]), np.float32)
         for bit in range(self.code.shape[1]) if len(self.languages) > 1 else ():
             yes = self.code[:, bit] > 0
