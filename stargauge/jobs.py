@@ -19,7 +19,7 @@ from . import config
 from .operators import approx, cleaning, discovery, readme_cache, scoring
 from .operators.ranking import rank_normalize
 from .operators.upsert import upsert_raw_repos as upsert
-from .plans import pipeline, requests, snapshots, views
+from .plans import pipeline, requests, snapshots, trends, views
 from .plans.pipeline import Warehouse
 from .session import prepare, scratch_folder
 from .sources import payloads as payload_parsing
@@ -528,3 +528,23 @@ def repo_snapshots_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = store.write_version(table, Warehouse(scratch_folder(spark, "snapshots")).table("repo_snapshots"))
     return store.read_version(spark, folder, schemas.REPO_SNAPSHOTS)
 
+
+# --- trends ------------------------------------------------------------------------------
+
+def weekly_star_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week-over-week star growth of every repository, written and read back. Every run covers
+    all landed rows, so late ones correct earlier weeks."""
+    growth = trends.weekly_star_growth(_payloads(spark, data_dir))
+    folder = store.write_version(growth, Warehouse(scratch_folder(spark, "growth")).table("star_growth"))
+    return store.read_version(spark, folder, growth.schema)
+
+
+def category_trends_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repositories seen, newcomers and stars gained per week and category."""
+    return trends.category_trends_weekly(_payloads(spark, data_dir))
+
+
+def release_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How regularly each repository publishes releases, and how long the latest is ago."""
+    prepare(spark)
+    return trends.release_cadence(tables.read_table(spark, data_dir, "raw_releases"))

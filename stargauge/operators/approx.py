@@ -1,29 +1,30 @@
-"""Approximate ranks and scores without a shuffle, and approximate distinct counts.
+"""Approximate ranks and scores without sorting the table, and approximate distinct counts.
 
 The exact normalized rank needs a range shuffle and a sort of the whole population.
-Within an absolute error the rank can instead be read off a uniform sample: the share
-of sampled (value, id) pairs at or below a row's own pair estimates its rank over n.
-By the Dvoretzky–Kiefer–Wolfowitz inequality a sample of m pairs keeps every row within
-eps of its exact rank with probability at least 1 - 2·exp(-2·m·eps²); two million pairs
-give eps = 0.002 with probability above 1 - 1e-6. The sample (a bounded number of pairs)
-is broadcast once; every partition is then ranked in place with a vectorized binary
-search (numpy ``searchsorted`` on (value, id) records) inside ``mapInPandas``. Populations
-smaller than the sample are sampled whole, which makes the ranks exact.
+Within an absolute error the rank can instead be read off a histogram: about a thousand
+cuts, taken from quantile sketches, divide the (value, id) order into buckets, every
+bucket's rows are counted exactly, and a row gets the rank of the middle of its bucket.
+A value that many rows share is cut by id as well, so no bucket holds more than about
+0.25% of the rows and no rank is off by more than 0.002. Only sketches and counts are
+shuffled, and tables of every size take this one path.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from .. import config
 from ..functions import exprs
 
-SAMPLE_PAIRS = 2_000_000
+CUTS = 1000
+SKETCH_ACCURACY = 20_000
 _RECORD = np.dtype([("v", "f8"), ("k", "i8")])
+_LAST_KEY = np.iinfo(np.int64).max
 
 
 def _records(values, keys) -> np.ndarray:
@@ -33,59 +34,62 @@ def _records(values, keys) -> np.ndarray:
     return out
 
 
-def _sorted_samples(df: DataFrame, columns: list[str], key: str, sample_pairs: int, seed: int):
-    """Per column: the sorted sampled (value, key) records, the sample size and n."""
-    counts = df.agg(*[F.count(F.col(c)).alias(c) for c in columns]).first()
-    total = max([counts[c] for c in columns] + [0])
-    fraction = 1.0 if total <= sample_pairs else min(1.0, 1.2 * sample_pairs / total)
-    rows = df if fraction >= 1.0 else df.sample(fraction=fraction, seed=seed)
-    # A bounded sample (about ``sample_pairs`` rows) comes to the driver once.
-    pdf = rows.select(F.col(key).alias("_k"), *[F.col(c).cast("double").alias(c) for c in columns]).toPandas()
-    if fraction < 1.0 and len(pdf) > sample_pairs:
-        pdf = pdf.sample(n=sample_pairs, random_state=seed)
-    samples = {}
+def _quantiles(column: str) -> F.Column:
+    return F.percentile_approx(column, [i / CUTS for i in range(1, CUTS + 1)], SKETCH_ACCURACY)
+
+
+def _cuts(df: DataFrame, columns: list[str], key: str) -> list[np.ndarray]:
+    """Per column: sorted (value, key) records, each the last one of its bucket."""
+    quantiles = df.agg(*[_quantiles(c).alias(c) for c in columns]).first()
+    out = []
     for c in columns:
-        part = pdf[pdf[c].notna()]
-        rec = np.sort(_records(part[c].to_numpy("f8"), part["_k"].to_numpy("i8")))
-        samples[c] = (rec, counts[c])
-    return samples
-
-
-def approx_rank_columns(df: DataFrame, columns: list[str], key: str = "id",
-                        sample_pairs: int = SAMPLE_PAIRS, seed: int = 17) -> DataFrame:
-    """``df`` plus ``<column>_rank``: approximate r / n per column (NULL stays NULL)."""
-    spark = df.sparkSession
-    shared = spark.sparkContext.broadcast(_sorted_samples(df, columns, key, sample_pairs, seed))
-    out_schema = T.StructType(df.schema.fields + [T.StructField(f"{c}_rank", T.DoubleType()) for c in columns])
-
-    def estimate(batches):
-        samples = shared.value
-        for pdf in batches:
-            for c in columns:
-                rec, n = samples[c]
-                vals = pdf[c].astype("float64")
-                present = vals.notna().to_numpy()
-                ranks = np.full(len(pdf), np.nan)
-                if len(rec) and present.any():
-                    q = _records(vals.to_numpy()[present], pdf[key].to_numpy("i8")[present])
-                    share = np.searchsorted(rec, q, side="right") / len(rec)
-                    ranks[present] = np.clip(share, 1.0 / n, 1.0)
-                pdf[f"{c}_rank"] = pd.Series(ranks, index=pdf.index).where(present, None)
-            yield pdf
-
-    return df.mapInPandas(estimate, out_schema)
-
-
-def approx_rank_normalize(df: DataFrame, column: str, key: str = "id",
-                          sample_pairs: int = SAMPLE_PAIRS) -> DataFrame:
+        shares = Counter(quantiles[c] or [])
+        cuts = [(v, _LAST_KEY) for v in shares]
+        # A value that fills several quantiles is cut into as many parts by key.
+        common = [v for v, n in shares.items() if n > 1]
+        if common:
+            keys = df.where(F.col(c).isin(common)).groupBy(c).agg(_quantiles(key).alias("keys")).collect()
+            cuts += [(r[c], r["keys"][-(-j * CUTS // shares[r[c]]) - 1]) for r in keys for j in range(1, shares[r[c]])]
+        out.append(np.unique(_records([v for v, _ in cuts], [k for _, k in cuts])))
+    return out
+
+
+def approx_rank_columns(df: DataFrame, columns: list[str], key: str = "id") -> DataFrame:
+    """``df`` plus ``<column>_rank``: approximate r / n per column (NULL stays NULL).
+
+    ``columns`` are doubles and ``key`` is an integer that settles ties.
+    """
+    cuts = _cuts(df, columns, key)
+
+    def bucket(i: int) -> F.Column:
+        @F.pandas_udf("int")
+        def place(values: pd.Series, keys: pd.Series) -> pd.Series:
+            return pd.Series(np.searchsorted(cuts[i], _records(values.to_numpy("f8"), keys.to_numpy("i8"))))
+
+        return F.when(F.col(columns[i]).isNotNull(), place(F.col(columns[i]), F.col(key)))
+
+    places = F.array(*[F.struct(F.lit(i).alias("column"), bucket(i).alias("bucket")) for i in range(len(columns))])
+    counted = (df.select(F.explode(places).alias("p")).where("p.bucket is not null")
+               .groupBy("p.column", "p.bucket").count().collect())
+    out = df
+    for i, c in enumerate(columns):
+        rows = np.zeros(len(cuts[i]) + 1)
+        for r in counted:
+            if r["column"] == i:
+                rows[r["bucket"]] = r["count"]
+        middles = (np.cumsum(rows) - (rows - 1) / 2) / max(rows.sum(), 1)
+        ranks = F.lit([float(m) for m in middles])
+        out = out.withColumn(f"{c}_rank", F.get(ranks, bucket(i)))
+    return out
+
+
+def approx_rank_normalize(df: DataFrame, column: str, key: str = "id") -> DataFrame:
     """``key``, ``value`` and an approximate ``rank_norm`` (see module notes)."""
     values = df.select(key, F.col(column).cast("double").alias("value"))
-    return approx_rank_columns(values, ["value"], key, sample_pairs) \
-        .select(key, "value", F.col("value_rank").alias("rank_norm"))
+    return approx_rank_columns(values, ["value"], key).select(key, "value", F.col("value_rank").alias("rank_norm"))
 
 
-def approx_momentum_score(clean: DataFrame, as_of=config.DEFAULT_AS_OF,
-                          sample_pairs: int = SAMPLE_PAIRS) -> DataFrame:
+def approx_momentum_score(clean: DataFrame, as_of=config.DEFAULT_AS_OF) -> DataFrame:
     """Momentum of every cleaned repository from approximate ranks, unrounded, in [0, 1].
 
     Each rank is within 0.002 of the exact one, so the score stays within
@@ -104,7 +108,7 @@ def approx_momentum_score(clean: DataFrame, as_of=config.DEFAULT_AS_OF,
         F.col("open_issues").cast("double").alias("open_issues"),
         (F.lit(1.0) - exprs.clamp(push_days.cast("double"), 0.0, horizon) / F.lit(horizon)).alias("push"),
     )
-    ranked = approx_rank_columns(inputs, ["stars_per_day", "fork_to_star_ratio", "open_issues"], "id", sample_pairs)
+    ranked = approx_rank_columns(inputs, ["stars_per_day", "fork_to_star_ratio", "open_issues"], "id")
     ws, wp, wf, wi = (F.lit(w) for w in config.MOMENTUM_WEIGHTS)
     score = ws * F.col("stars_per_day_rank") + wp * F.col("push") + wf * F.col("fork_to_star_ratio_rank") \
         + wi * F.col("open_issues_rank")

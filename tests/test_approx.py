@@ -8,20 +8,19 @@ from stargauge.operators import approx
 from stargauge.operators.ranking import rank_normalize
 
 
-@pytest.mark.parametrize("pairs", [50, 1_000_000])
-def test_approx_rank_within_bound(spark, pairs):
+@pytest.mark.parametrize("n", [7, 900, 60_000])
+def test_approx_rank_within_bound(spark, n):
     # Made-up skewed values: a third of the rows share one value, some are NULL.
-    rows = [(i, 0.0 if i % 3 == 0 else (None if i % 17 == 0 else float(i % 101))) for i in range(1, 5001)]
-    df = spark.createDataFrame(rows, "id long, x double")
+    value = F.when(F.col("id") % 3 == 0, 0.0).when(F.col("id") % 17 != 0, (F.col("id") % 1009).cast("double"))
+    df = spark.range(1, n + 1).select("id", value.alias("x"))
     exact = {r.id: r.rank_norm for r in rank_normalize(df, "x").collect()}
-    est = {r.id: r.rank_norm for r in approx.approx_rank_normalize(df, "x", sample_pairs=pairs).collect()}
+    est = {r.id: r.rank_norm for r in approx.approx_rank_normalize(df, "x").collect()}
     assert set(exact) == set(est)
-    bound = 0.002 if pairs >= 5000 else 0.5
     for k, e in exact.items():
         if e is None:
             assert est[k] is None
         else:
-            assert 0 < est[k] <= 1 and abs(est[k] - e) <= bound
+            assert 0 < est[k] <= 1 and abs(est[k] - e) <= 0.002
 
 
 def test_approx_momentum_within_bound(spark, data_root):
