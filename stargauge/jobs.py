@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from . import config
 from .operators import approx, cleaning, discovery, readme_cache, scoring
 from .operators.ranking import rank_normalize
-from .operators.upsert import upsert_raw_repos as upsert
-from .plans import pipeline, requests, snapshots, trends, views
+from .plans import activity, pipeline, requests, snapshots, trends, views
 from .plans.pipeline import Warehouse
 from .session import prepare, scratch_folder
 from .sources import payloads as payload_parsing
@@ -350,9 +349,8 @@ def upsert_raw_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest run's batch (without READMEs) merged into the stored raw table, written
     as a new table version and read back."""
     *_, candidates = _candidates(spark, data_dir)
-    merged = upsert(tables.read_raw_repos(spark, data_dir), candidates)
-    folder = store.write_version(merged, Warehouse(scratch_folder(spark, "upsert")).table("raw_repos"))
-    return store.read_version(spark, folder, schemas.RAW_REPOS)
+    return pipeline.upsert_batch(spark, tables.read_raw_repos(spark, data_dir), candidates,
+                                 Warehouse(scratch_folder(spark, "upsert"))).table
 
 
 def ingest_repos(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -365,6 +363,16 @@ def ingest_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.table
 
 
+def ingest_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed contributor and release fetches merged into their stored tables, both in one result."""
+    prepare(spark)
+    done = activity.ingest_activity(
+        spark, tables.read_table(spark, data_dir, "contributor_payloads"), tables.read_table(spark, data_dir, "release_payloads"),
+        tables.read_optional(spark, data_dir, "raw_contributors"), tables.read_optional(spark, data_dir, "raw_releases"),
+        Warehouse(scratch_folder(spark, "activity")))
+    return activity.activity_rows(done["raw_contributors"].table, done["raw_releases"].table)
+
+
 def transform_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored table written as a new version and read back."""
     prepare(spark)
@@ -406,12 +414,15 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 REPLAY_RUNS_PER_STEP = 30
 
 
-def replay_ingest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table rebuilt from empty by applying every landed run in order."""
+def replay_ingest_runs(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The raw table rebuilt from empty by applying every landed run in order.
+
+    Given the ``warehouse`` folder of a stopped replay, only runs after its last step are applied.
+    """
     prepare(spark)
     result = pipeline.replay_ingest_runs(
         spark, tables.read_table(spark, data_dir, "repo_payloads"),
-        tables.read_table(spark, data_dir, "readme_payloads"), Warehouse(scratch_folder(spark, "replay")),
+        tables.read_table(spark, data_dir, "readme_payloads"), Warehouse(warehouse or scratch_folder(spark, "replay")),
         runs_per_step=REPLAY_RUNS_PER_STEP)
     return result.table
 

@@ -179,6 +179,13 @@ def ingest_repos(spark: SparkSession, payloads: DataFrame, readme_payloads: Data
     return RunResult(store.read_version(spark, folder, schemas.RAW_REPOS), written, folder)
 
 
+def upsert_batch(spark: SparkSession, stored: DataFrame, batch: DataFrame, warehouse: Warehouse) -> RunResult:
+    """Merge ``batch`` into the stored raw table as a new version; returns it with the batch's row count."""
+    batch = batch.checkpoint(eager=True)
+    folder = store.write_version(upsert_raw_repos(stored, batch), warehouse.table("raw_repos"))
+    return RunResult(store.read_version(spark, folder, schemas.RAW_REPOS), batch.count(), folder)
+
+
 def replay_ingest_runs(spark: SparkSession, payloads: DataFrame, readme_payloads: DataFrame,
                        warehouse: Warehouse, runs_per_step: int = 1,
                        limit: int | None = config.REPOS_PER_TOPIC) -> RunResult:

@@ -28,19 +28,23 @@ _COUNTS = (
 )
 
 
-def _utc(text: Column) -> Column:
+def utc_time(text: Column) -> Column:
     """ISO-8601 text (``Z`` or an offset) -> naive UTC, whatever the session's time zone."""
     seconds = (F.unix_micros(F.try_to_timestamp(text)) / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)")
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
 
+def complete_object(text: Column, keys: Column) -> Column:
+    """Whether ``text``, whose JSON object keys are ``keys``, is one whole object; white space around it is fine."""
+    return keys.isNotNull() & F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
+
+
 def annotate(payloads: DataFrame) -> DataFrame:
     """Landed rows plus the parsed object ``_j``, its key list ``_k`` and a reject ``reason``."""
     j = F.from_json(F.col("payload"), schemas.PAYLOAD_JSON)
     keys = F.json_object_keys(F.col("payload"))
     df = payloads.withColumns({"_j": j, "_k": keys})
-    complete = F.col("_k").isNotNull() & F.rtrim(F.col("payload"), F.lit(" \t\r\n")).endswith("}")
-    reason = (F.when(~complete | F.col("_k").isNull(), F.lit("malformed"))
+    reason = (F.when(~complete_object(F.col("payload"), F.col("_k")), F.lit("malformed"))
               .when(F.col("_j.id").isNull(), F.lit("missing_id"))
               .when(F.col("_j.full_name").isNull(), F.lit("missing_full_name")))
     return df.withColumn("reason", reason)
@@ -62,7 +66,7 @@ def _parsed_columns() -> list[Column]:
         F.col(f"{j}.language").alias("language"),
     ]
     cols += [F.when(_has(key), F.col(f"{j}.{key}")).otherwise(F.lit(0)).alias(out) for out, key in _COUNTS]
-    cols += [_utc(F.col(f"{j}.{c}")).alias(c) for c in ("created_at", "updated_at", "pushed_at")]
+    cols += [utc_time(F.col(f"{j}.{c}")).alias(c) for c in ("created_at", "updated_at", "pushed_at")]
     cols += [
         F.when(_has("topics"), F.col(f"{j}.topics")).otherwise(F.array().cast("array<string>")).alias("topics"),
         F.col(f"{j}.license.spdx_id").alias("license"),

@@ -71,6 +71,9 @@ QUARANTINE = _schema(
 
 README_PAYLOADS = _schema(("full_name", _STR), ("fetched_at", _TS), ("content", _STR))
 
+# Landed contributor and release fetches, one JSON object per row.
+ACTIVITY_PAYLOADS = _schema(("repo_id", _LONG), ("fetched_at", _TS), ("landed_at", _TS), ("payload", _STR))
+
 VIEW_REQUESTS = _schema(
     ("request_id", _LONG), ("session_id", _STR), ("requested_at", _TS), ("view", _STR),
     ("search_term", _STR), ("categories", _TOPICS), ("repo_names", _TOPICS),
@@ -117,6 +120,8 @@ TABLES = {
     "repo_snapshots": REPO_SNAPSHOTS,
     "repo_payloads": REPO_PAYLOADS,
     "readme_payloads": README_PAYLOADS,
+    "contributor_payloads": ACTIVITY_PAYLOADS,
+    "release_payloads": ACTIVITY_PAYLOADS,
     "view_requests": VIEW_REQUESTS,
 }
 

@@ -22,7 +22,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 # Tables whose rows carry text that every job parses or decodes first.
-PARSED_ON_READ = ("repo_payloads", "readme_payloads")
+PARSED_ON_READ = ("repo_payloads", "readme_payloads", "contributor_payloads", "release_payloads")
 
 
 def spread(df: DataFrame) -> DataFrame:
