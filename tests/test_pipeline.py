@@ -86,6 +86,14 @@ def test_upsert_replaces_every_stored_row_of_a_batch_id(spark):
     assert sorted(map(str, once.collect())) == sorted(map(str, twice.collect()))
 
 
+def test_upserted_rows_are_counted_and_stored(spark, landed, scratch):
+    stored = landed[2].dropDuplicates(["id"])
+    batch = stored.orderBy("id").limit(5).withColumn("stars", F.lit(-1))
+    done = pipeline.upsert_batch(spark, stored, batch, pipeline.Warehouse(scratch))
+    assert done.rows_written == 5 == done.table.where("stars = -1").count()
+    assert done.table.count() == stored.count()
+
+
 def test_fresh_readmes_window_is_inclusive(spark):
     as_of = dt.datetime(2026, 6, 1)
     rows = [(1, "x", as_of - dt.timedelta(hours=24)), (2, "", as_of - dt.timedelta(hours=24, seconds=1)),
