@@ -8,6 +8,7 @@ targets, with as little change as they need. A step's only traffic is one sum pe
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -92,7 +93,7 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, labelled_rows: int = LABEL
                 found += [s.astype("<i4").tobytes() for s in np.split(slots, np.searchsorted(row, np.arange(1, len(n))))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["domain", "slots"])
 
-    sample = (docs.join(F.broadcast(chosen), "doc_id").select("domain", "text").mapInArrow(describe, "domain string, slots binary")
+    sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("domain", "text").mapInArrow(describe, "domain string, slots binary")
               .orderBy("domain", "slots").toArrow())
     return DomainClassifier(sample["domain"].to_pylist(), [np.frombuffer(s, "<i4").astype(np.int64) for s in sample["slots"].to_pylist()])
 
@@ -139,37 +140,48 @@ def fit_mixture(docs: DataFrame, labelled: DataFrame, targets: dict[str, float],
     kind = dict(docs.dtypes)["doc_id"]
     members = saved(docs.select("doc_id", "text").mapInArrow(describe, f"doc_id {kind}, n_tokens long, odds array<double>"), "domains")
 
-    def expected_tokens(steps: list[np.ndarray]) -> np.ndarray:
+    def expected_tokens(steps: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of every domain at the rates that ``steps`` lead to, and how many each two domains share in documents still used."""
+        names = [f"sum_{i}" for i in range(width + width * width)]
+
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(len(names))
             for batch in batches:
                 odds = batch.column(1).flatten().to_numpy().reshape(batch.num_rows, width)
-                sums = (rates(odds, steps) * batch.column(0).to_numpy()) @ odds
-                yield pa.RecordBatch.from_arrays([pa.array(range(width)), pa.array(sums)], ["domain", "tokens"])
+                rate, n = rates(odds, steps), batch.column(0).to_numpy()
+                used = odds * (n * (rate > 0))[:, None]
+                sums += np.concatenate(((rate * n) @ odds, (used.T @ odds).ravel()))
+            yield pa.RecordBatch.from_arrays([pa.array([x]) for x in sums], names)
 
-        rows = members.select("n_tokens", "odds").mapInArrow(add, "domain long, tokens double").groupBy("domain").agg(F.sum("tokens")).collect()
-        return np.array([dict(map(tuple, rows)).get(i, 0.0) for i in range(len(domains))])
+        found = members.select("n_tokens", "odds").mapInArrow(add, ", ".join(f"{x} double" for x in names)).agg(*map(F.sum, names)).first()
+        found = np.array([x or 0.0 for x in found])
+        return found[:width], found[width:].reshape(width, width)
 
     weights = np.array([max(0.0, targets.get(d, 0.0)) for d in domains])
     if not weights.any():
         return mixture, members
-    have = now = expected_tokens([])
+    have, common = expected_tokens([])
     weights = weights / weights.sum()
     total_tokens = have[weights.argmax()] / weights.max()
     wanted = np.minimum(weights * total_tokens, repeats * have)
-    for _ in range(most_steps):
-        miss = now - wanted
-        if np.abs(miss).max() <= tolerance * max(total_tokens, 1):
+    now, misses = have, []
+    for _ in range(most_steps + 1):
+        misses.append(np.abs(now - wanted).max())
+        if misses[-1] <= tolerance * max(total_tokens, 1):
             break
-        # Each domain's miss counts relative to its tokens, each rate relative to its document's.
-        mixture.steps.append(miss / np.maximum(have, 1))
-        now = expected_tokens(mixture.steps)
+        # Misses are weighed by the inverse of what the domains share, so a step that leaves every
+        # used document a positive rate meets the targets at once.
+        mixture.steps.append(np.linalg.pinv(common, rcond=1e-9, hermitian=True) @ (now - wanted))
+        now, common = expected_tokens(mixture.steps)
+    del mixture.steps[int(np.argmin(misses)):]  # where the targets can't be met, what came closest
     return mixture, members
 
 
 def mix_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], repeats: float = 1.0) -> DataFrame:
     """``docs`` with every row as often as its rate says; the fraction is drawn by a hash of the row.
 
-    A rate of 2.3 gives two or three copies, the same ones each time. All columns are kept.
+    A rate of 2.3 gives two or three copies, the same ones each time. No row comes more than
+    ``repeats`` times, rounded up. All columns are kept.
     """
     mixture, _ = fit_mixture(docs, labelled, targets, repeats)
     if not mixture.steps:
@@ -181,7 +193,7 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float
         return pa.array(rates(shared.value.classifier.predict(texts)[1], shared.value.steps))
 
     drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) / float(1 << 20)
-    copies = F.floor(rate(F.col("text")) + drawn).cast("int")
+    copies = F.least(F.floor(rate(F.col("text")) + drawn), F.lit(math.ceil(repeats))).cast("int")
     (copy,) = with_field(docs, "copy")
     return docs.withColumn(copy, F.explode(F.array_repeat(F.lit(1), copies))).select(*docs.columns)
 
@@ -191,8 +203,9 @@ def label_domains(labels: DataFrame) -> DataFrame:
     return labels.select("doc_id", F.expr("case when quality = 0 then 'poor' when toxic = 1 then 'toxic' when quality = 1 then 'clean' end").alias("domain"))
 
 
-#: Share of training tokens that each domain should have.
-TARGETS = {"clean": 0.985, "toxic": 0.005, "poor": 0.01}
+#: Share of training tokens that each domain should have. Clean texts alone come to about one per
+#: cent of each other domain, as no classifier is certain; lower targets would cost clean texts.
+TARGETS = {"clean": 0.96, "toxic": 0.02, "poor": 0.02}
 
 
 def document_rates(spark: SparkSession, folder: str) -> DataFrame:

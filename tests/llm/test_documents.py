@@ -157,6 +157,22 @@ def test_models_hold_on_held_out_documents(spark, data_root):
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
 
 
+@pytest.mark.parametrize("targets", [{"a": 0.9, "b": 0.1}, {"a": 0.5, "b": 0.5}, {"a": 1.0}])
+def test_mixed_domains_meet_their_targets(spark, targets):
+    rng = random.Random(5)
+    rows = [(i, prose(rng, 40, "abcde" if i % 2 else "defgh"), "a" if i % 2 else "b") for i in range(400)]
+    docs = spark.createDataFrame(rows + [(900, None, None), (901, "", None)], "doc_id long, text string, domain string")
+    mixture, members = mixing.fit_mixture(docs, docs.where("doc_id < 200").select("doc_id", "domain"), targets)
+    members = members.toPandas()
+    odds = np.stack(members["odds"])
+    rate = mixing.rates(odds, mixture.steps)
+    tokens = (rate * members["n_tokens"]).to_numpy() @ odds
+    assert (rate >= 0).all() and len(mixture.steps) < 15
+    assert np.abs(tokens / tokens.sum() - [targets["a"], targets.get("b", 0)]).max() < 0.01
+    mixed = mixing.mix_documents(docs, docs.where("doc_id < 200").select("doc_id", "domain"), targets)
+    assert mixed.groupBy("doc_id").count().where("count > 1").isEmpty()
+
+
 def test_context_probabilities_add_up_to_one():
     shares = np.full(language_model.UNITS, 1 / language_model.UNITS)
     one, two, total = language_model.LogBilinear(shares).tables()
