@@ -32,7 +32,7 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def mix_domains(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Thin out domains that would exceed their share of the training tokens."""
-    return mixing.mix_documents(docs, mixing.label_domains(table(spark, folder, "labels")), mixing.TARGETS)
+    return mixing.mix_documents(docs, mixing.label_domains(table(spark, folder, "labels")), mixing.TARGETS, at_most=("toxic", "poor"))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,15 +1,14 @@
 """Rates at which to repeat or thin out documents so that a corpus meets target domain weights.
 
 A word classifier learnt from a labelled table gives every document a probability for each
-domain, so a document counts towards several. Projected gradient steps over all documents
-then find rates, never negative, for which the expected tokens of every domain meet their
-targets, with as little change as they need. A step's only traffic is one sum per domain.
+domain, so a document counts towards several. Newton steps over all documents then find
+rates, within their bounds, for which the expected tokens of every domain meet their targets,
+with as little change as they need. A step's only traffic is a few sums per domain.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -98,12 +97,9 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, labelled_rows: int = LABEL
     return DomainClassifier(sample["domain"].to_pylist(), [np.frombuffer(s, "<i4").astype(np.int64) for s in sample["slots"].to_pylist()])
 
 
-def rates(odds: np.ndarray, steps: list[np.ndarray]) -> np.ndarray:
-    """Every document's rate follows from its domain probabilities and the common steps from one."""
-    rate = np.ones(len(odds))
-    for step in steps:
-        rate = np.maximum(0, rate - odds @ step)
-    return rate
+def rates(odds: np.ndarray, steps: list[np.ndarray], repeats: float = 1.0) -> np.ndarray:
+    """Every document's rate, from 0 to ``repeats``, follows from its domain probabilities and the common steps from one."""
+    return np.clip(1 - odds @ np.sum([np.zeros(odds.shape[1]), *steps], axis=0), 0, repeats)
 
 
 class Mixture(NamedTuple):
@@ -113,15 +109,28 @@ class Mixture(NamedTuple):
     steps: list[np.ndarray]
 
 
-def fit_mixture(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], repeats: float = 1.0,
-                tolerance: float = 1e-3, most_steps: int = 60) -> tuple[Mixture, DataFrame]:
+def _excess(weights: np.ndarray, limited: np.ndarray) -> np.ndarray:
+    """Turns tokens per domain into those that each domain has beyond its share.
+
+    The share of a limited domain is one of all tokens, that of any other one of the tokens of
+    all domains that are not limited.
+    """
+    whole = np.where(limited[None, :], 1.0, ~limited[:, None])
+    share = np.where(limited, weights, weights / max(weights[~limited].sum(), 1e-300))
+    return np.eye(len(weights)) - whole * share
+
+
+def fit_mixture(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], repeats: float = 1.0, at_most: Collection[str] = (),
+                tolerance: float = 1e-4, most_steps: int = 60) -> tuple[Mixture, DataFrame]:
     """Fit rates for which expected tokens per domain have the proportions of ``targets``.
 
     Domains are those of ``labelled``; one without a target gets none, and targets of domains
-    without labelled documents are left out. The domain of the largest target keeps all its tokens
-    and sets the total; a domain with too few for its target gives them ``repeats`` times at most.
-    Without labels every rate is one. Also returns doc_id, n_tokens and domain probabilities of
-    all documents.
+    without labelled documents are left out. No rate exceeds ``repeats``, so where a domain has
+    too few tokens for its target, the others are thinned out to match. Targets of the domains
+    ``at_most`` are upper limits: these may have less, and nothing is thinned out for them.
+    Where no rates meet the targets, as every text may belong a little to an unwanted domain,
+    they come close without giving up most of the corpus. Without labels every rate is one.
+    Also returns doc_id, n_tokens and domain probabilities of all documents.
     """
     mixture = Mixture(fit_domains(docs, labelled), [])
     shared = docs.sparkSession.sparkContext.broadcast(mixture.classifier)
@@ -140,60 +149,75 @@ def fit_mixture(docs: DataFrame, labelled: DataFrame, targets: dict[str, float],
     kind = dict(docs.dtypes)["doc_id"]
     members = saved(docs.select("doc_id", "text").mapInArrow(describe, f"doc_id {kind}, n_tokens long, odds array<double>"), "domains")
 
-    def expected_tokens(steps: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """Tokens of every domain at the rates that ``steps`` lead to, and how many each two domains share in documents still used."""
-        names = [f"sum_{i}" for i in range(width + width * width)]
-
-        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros(len(names))
-            for batch in batches:
-                odds = batch.column(1).flatten().to_numpy().reshape(batch.num_rows, width)
-                rate, n = rates(odds, steps), batch.column(0).to_numpy()
-                used = odds * (n * (rate > 0))[:, None]
-                sums += np.concatenate(((rate * n) @ odds, (used.T @ odds).ravel()))
-            yield pa.RecordBatch.from_arrays([pa.array([x]) for x in sums], names)
-
-        found = members.select("n_tokens", "odds").mapInArrow(add, ", ".join(f"{x} double" for x in names)).agg(*map(F.sum, names)).first()
-        found = np.array([x or 0.0 for x in found])
-        return found[:width], found[width:].reshape(width, width)
-
     weights = np.array([max(0.0, targets.get(d, 0.0)) for d in domains])
     if not weights.any():
         return mixture, members
-    have, common = expected_tokens([])
     weights = weights / weights.sum()
-    total_tokens = have[weights.argmax()] / weights.max()
-    wanted = np.minimum(weights * total_tokens, repeats * have)
-    now, misses = have, []
-    for _ in range(most_steps + 1):
-        misses.append(np.abs(now - wanted).max())
-        if misses[-1] <= tolerance * max(total_tokens, 1):
+    limited = np.array([d in at_most for d in domains])
+    if not weights[~limited].any():
+        limited[:] = False  # limits that add up to all tokens are met only exactly
+    excess = _excess(weights, limited)
+
+    def tried(prices: list[np.ndarray]) -> list[tuple[float, np.ndarray, np.ndarray]]:
+        """For each choice of prices: its cost, tokens per domain, and how many each two domains share in documents whose rate can move."""
+        names = ["cost", *(f"sum_{i}" for i in range(width + width * width))]
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros((len(prices), len(names)))
+            for batch in batches:
+                odds, n = batch.column(1).flatten().to_numpy().reshape(batch.num_rows, width), batch.column(0).to_numpy()
+                for i, price in enumerate(prices):
+                    rate, paid = rates(odds, [excess @ price], repeats), odds @ (excess @ price)
+                    free = odds * (n * (paid <= 1) * (1 - paid <= repeats))[:, None]
+                    sums[i] += np.concatenate(([-n @ ((rate - 1) ** 2 / 2 + rate * paid)], (rate * n) @ odds, (free.T @ odds).ravel()))
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(prices)), pa.int32()), *map(pa.array, sums.T)], ["choice", *names])
+
+        found = members.select("n_tokens", "odds").mapInArrow(add, "choice int, " + ", ".join(f"{x} double" for x in names)).groupBy("choice").agg(*(F.sum(x).alias(x) for x in names)).collect()
+        found = {r["choice"]: np.array(r[1:]) for r in found}
+        found = [found.get(i, np.zeros(len(names))) for i in range(len(prices))]
+        return [(x[0], x[1:width + 1], x[width + 1:].reshape(width, width)) for x in found]
+
+    # Every domain gets a price for its excess, and a document's rate falls by what it pays. The best
+    # prices minimise a convex cost; a small charge on them keeps those of unattainable targets finite.
+    price = np.zeros(width)
+    (cost, now, common), = tried([price])
+    charge = 1e-4 * now.sum()
+    for _ in range(most_steps):
+        slope = charge * price - now @ excess
+        moving = ~limited | (price > 0) | (slope < 0)
+        if np.abs(slope[moving]).max(initial=0) <= tolerance * now.sum():
+            break
+        curve = (excess.T @ common @ excess + charge * np.eye(width))[np.ix_(moving, moving)]
+        step = np.zeros(width)
+        step[moving] = -np.linalg.solve(curve, slope[moving])
+        choices = [np.where(limited, np.maximum(0, price + step / 2 ** k), price + step / 2 ** k) for k in range(8)]
+        results = tried(choices)
+        costs = [x[0] + charge * (p @ p) / 2 for x, p in zip(results, choices)]
+        best = int(np.argmin(costs))
+        if costs[best] >= cost:
             break
-        # Misses are weighed by the inverse of what the domains share, so a step that leaves every
-        # used document a positive rate meets the targets at once.
-        mixture.steps.append(np.linalg.pinv(common, rcond=1e-9, hermitian=True) @ (now - wanted))
-        now, common = expected_tokens(mixture.steps)
-    del mixture.steps[int(np.argmin(misses)):]  # where the targets can't be met, what came closest
+        mixture.steps.append(excess @ (choices[best] - price))
+        price, cost, (_, now, common) = choices[best], costs[best], results[best]
     return mixture, members
 
 
-def mix_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], repeats: float = 1.0) -> DataFrame:
+def mix_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], repeats: float = 1.0, at_most: Collection[str] = ()) -> DataFrame:
     """``docs`` with every row as often as its rate says; the fraction is drawn by a hash of the row.
 
     A rate of 2.3 gives two or three copies, the same ones each time. No row comes more than
     ``repeats`` times, rounded up. All columns are kept.
     """
-    mixture, _ = fit_mixture(docs, labelled, targets, repeats)
+    mixture, _ = fit_mixture(docs, labelled, targets, repeats, at_most)
     if not mixture.steps:
         return docs
     shared = docs.sparkSession.sparkContext.broadcast(mixture)
 
     @F.arrow_udf("double")
     def rate(texts: pa.Array) -> pa.Array:
-        return pa.array(rates(shared.value.classifier.predict(texts)[1], shared.value.steps))
+        return pa.array(rates(shared.value.classifier.predict(texts)[1], shared.value.steps, repeats))
 
     drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) / float(1 << 20)
-    copies = F.least(F.floor(rate(F.col("text")) + drawn), F.lit(math.ceil(repeats))).cast("int")
+    copies = F.floor(rate(F.col("text")) + drawn).cast("int")
     (copy,) = with_field(docs, "copy")
     return docs.withColumn(copy, F.explode(F.array_repeat(F.lit(1), copies))).select(*docs.columns)
 

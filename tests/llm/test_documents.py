@@ -173,6 +173,17 @@ def test_mixed_domains_meet_their_targets(spark, targets):
     assert mixed.groupBy("doc_id").count().where("count > 1").isEmpty()
 
 
+@pytest.mark.parametrize("share,at_most,expected", [(0.9, (), 0.5), (0.1, (), 0.5), (0.9, ("b",), 0.9), (0.1, ("b",), 0.5)])
+def test_scarce_domains_set_the_size_of_the_mix(spark, share, at_most, expected):
+    rng = random.Random(6)
+    rows = [(i, prose(rng, 40, "abcde" if i % 10 < 10 * share else "fghij"), "a" if i % 10 < 10 * share else "b") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    mixed = mixing.mix_documents(docs, docs.select("doc_id", "domain"), {"a": 0.5, "b": 0.5}, at_most=at_most)
+    found = {r.domain: r["count"] for r in mixed.groupBy("domain").count().collect()}
+    assert abs(found["a"] / sum(found.values()) - expected) < 0.06
+    assert found["b" if share > 0.5 else "a"] > 190  # of 200 documents of the scarce domain
+
+
 def test_context_probabilities_add_up_to_one():
     shares = np.full(language_model.UNITS, 1 / language_model.UNITS)
     one, two, total = language_model.LogBilinear(shares).tables()
