@@ -184,6 +184,14 @@ def test_scarce_domains_set_the_size_of_the_mix(spark, share, at_most, expected)
     assert found["b" if share > 0.5 else "a"] > 190  # of 200 documents of the scarce domain
 
 
+def test_rates_within_their_bounds_meet_the_targets(spark, data_root):
+    rows = mixing.document_rates(spark, f"{data_root}/sf0.01").collect()
+    assert all(0 <= r.rate <= 1 for r in rows)
+    tokens = {d: sum(r.rate * r.n_tokens * r.domains[d] for r in rows) for d in mixing.TARGETS}
+    for domain, target in mixing.TARGETS.items():
+        assert abs(tokens[domain] / sum(tokens.values()) - target) < 0.002
+
+
 def test_context_probabilities_add_up_to_one():
     shares = np.full(language_model.UNITS, 1 / language_model.UNITS)
     one, two, total = language_model.LogBilinear(shares).tables()
