@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from .components import components
 from .partial_sums import summed_tables
-from .storage import saved, table
+from .storage import saved, table, with_field
 from .words import mix, shingle_sets, small_batches
 
 SKETCH_BITS = 20  # counters per order, as a power of two: 4 MB each, whatever the corpus
@@ -74,7 +74,7 @@ def _lists(arrays: list[np.ndarray], kind: type) -> pa.ListArray:
 
 
 def features(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per document: size and key of its set, prefix tokens under both orders, and a bitmap."""
+    """Per document: a hash of its text, size and key of its set, prefix tokens under both orders, and a bitmap."""
     counts = docs.sparkSession.sparkContext.broadcast(
         [np.minimum(c, (1 << 24) - 1).astype(np.uint32) for c in token_counts(docs, words)])
 
@@ -98,12 +98,12 @@ def features(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 others.append(prefix(found, 1).astype(np.uint32).view(np.int32))
                 bitmaps.append(_parity_bitmap(found))
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
+                batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
                 _lists(tokens, np.int64), _lists(others, np.int32), _lists(bitmaps, np.int64),
-            ], ["doc_id", "n", "node", "tokens", "others", "bitmap"])
+            ], ["doc_id", "text_key", "n", "node", "tokens", "others", "bitmap"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        describe, "doc_id long, n long, node long, tokens array<long>, others array<int>, bitmap array<long>")
+    return docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key")).mapInArrow(
+        describe, "doc_id long, text_key long, n long, node long, tokens array<long>, others array<int>, bitmap array<long>")
 
 
 def _may_link(n, m, percent: int):
@@ -240,6 +240,12 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     words is one shingle; a null, empty or blank text has none and links with nothing.
     Repeated rows come back repeated; a null doc_id takes part and never names a component.
     """
+    return _components_of_texts(docs, words, percent).select("doc_id", "n_shingles", "component_id")
+
+
+def _components_of_texts(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The components with a hash of each row's text and a key of its component, which tell apart
+    rows that share a doc_id and components that share their smallest one."""
     described = saved(features(docs, words, percent), "shingles")
     postings = described.select("node", "n", F.explode("tokens").alias("token"))
     heads = (postings.groupBy("token").agg(F.min(F.struct("node", "n")).alias("head"), F.max("node").alias("last"))
@@ -256,9 +262,9 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     ids = described.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("low"))
     named = saved(ids.join(components(links), "node", "left").select("node", "low", F.coalesce("component", "node").alias("component")), "named")
     lowest = named.groupBy("component").agg(F.min("low").alias("component_id"))
-    named = named.join(lowest, "component").select("node", "component_id")
-    return described.select("doc_id", "n", "node").join(named, "node", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+    named = named.join(lowest, "component").select("node", "component", "component_id")
+    return described.select("doc_id", "text_key", "n", "node").join(named, "node", "left").select(
+        "doc_id", "text_key", F.col("n").alias("n_shingles"), "component", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -267,12 +273,20 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     Rows that repeat both id and text leave one; texts without words and rows without an id all
     stay. All columns are kept.
     """
-    found = saved(jaccard_components(docs, words, percent), "components")
-    # Far fewer documents go than stay, so the join takes the ids that go.
-    out = docs.join(found.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti")
+    found = saved(_components_of_texts(docs, words, percent), "components")
     again = saved(found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
+    # Far fewer documents go than stay, so the join takes the ids that go.
+    gone = found.where("doc_id <> component_id")
+    out = docs.join(gone.select("doc_id").distinct(), "doc_id", "left_anti")
     if not again.isEmpty():
-        out = out.join(again, "doc_id", "left_anti").unionByName(out.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
+        # Texts that share an id may belong to different components, so each is judged by itself.
+        several = found.join(again, "doc_id", "left_semi").where("n_shingles > 0")
+        first = several.where("doc_id = component_id").groupBy("component").agg(F.min("text_key").alias("first"))
+        gone = several.join(first, "component", "left").where("doc_id <> component_id or text_key <> first").select("doc_id", "text_key").distinct()
+        (key,) = with_field(docs, "text_key")
+        texts = docs.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).withColumn(key, F.xxhash64("text"))
+        texts = texts.join(gone.withColumnRenamed("text_key", key), ["doc_id", key], "left_anti").drop(key)
+        out = out.join(again, "doc_id", "left_anti").unionByName(texts)
     return out.select(*docs.columns)
 
 

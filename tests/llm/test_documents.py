@@ -62,6 +62,14 @@ def test_one_document_of_each_group_stays(docs):
     assert sorted(ids) == sorted(named)
 
 
+def test_texts_that_share_an_id_are_judged_by_themselves(spark):
+    rng = random.Random(8)
+    a, b, c = (prose(rng, 60) for _ in range(3))
+    rows = [(3, a), (5, a + " more"), (5, b), (6, c), (6, c + " more"), (6, ""), (6, "")]
+    kept = jaccard_join.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text[:20]) for r in kept) == sorted([(3, a[:20]), (5, b[:20]), (6, c[:20]), (6, "")])
+
+
 def test_operators_accept_empty_tables(spark, docs):
     none = docs.limit(0)
     assert jaccard_join.jaccard_components(none).count() == 0
