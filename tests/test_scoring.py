@@ -60,7 +60,7 @@ def test_grouped_scores_equal_scoring_each_group_alone(spark):
     from stargauge.sources import schemas
     raw, contributors, releases = golden.frames(spark)
     parsed = spark.createDataFrame([], schemas.RAW_REPOS).drop("readme_content")
-    snaps = repo_snapshots_daily(parsed, raw, contributors, releases).collect()
+    snaps = repo_snapshots_daily(parsed, raw, releases).collect()
     days = sorted({r.snapshot_date for r in snaps})
     for day in days:
         alone = raw.where(F.to_date("fetched_at") == F.lit(day))
