@@ -40,7 +40,7 @@ def token_counts(docs: DataFrame, words: int) -> list[np.ndarray]:
     """Documents per token, counted in a table of hashed counters for each order."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> dict[str, np.ndarray]:
-        sums = np.zeros((2, 1 << SKETCH_BITS), dtype=np.int64)
+        sums = np.zeros((2, 1 << SKETCH_BITS), dtype=np.uint32)  # one task has no four billion documents
         for batch in small_batches(batches):
             add(sums, [found for _, found in shingle_sets(batch.column(0), words)])
         return {f"{order} {k}": part for order in range(2) for k, part in enumerate(np.split(sums[order], PARTS))}
@@ -49,8 +49,9 @@ def token_counts(docs: DataFrame, words: int) -> list[np.ndarray]:
         if sets:
             tokens = np.concatenate(sets)
             for order in range(2):
-                slots = (_order_hash(tokens, order) >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
-                sums[order] += np.bincount(slots, minlength=sums.shape[1])
+                slots = (_order_hash(tokens, order) >> np.uint64(64 - SKETCH_BITS)).astype(np.int32)
+                found, n = np.unique(slots, return_counts=True)
+                sums[order, found] += n.astype(np.uint32)
 
     found = summed_tables(docs.select("text"), count)
     empty = np.zeros((1 << SKETCH_BITS) // PARTS, dtype=np.int64)

@@ -11,6 +11,7 @@ With two context units the normaliser of every possible context is one matrix pr
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .quality import held_out
-from .storage import saved, table
+from .storage import most_frequent, saved, table
 from .words import Words, scan_words
 
 OWN_UNITS = 767
@@ -28,7 +29,7 @@ ENDINGS = 256
 END_UNIT = OWN_UNITS + ENDINGS
 UNITS = END_UNIT + 1
 WIDTH = 32
-FREQUENT = 1 << 19  # counts that every task holds; rarer words meet theirs in a join
+FREQUENT = 1 << 19  # at most so many counts does every task hold; rarer words meet theirs in a join
 END = np.uint64(0x1F3D5B79)  # the word hash that stands for the end of a text
 
 
@@ -66,14 +67,15 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
 
 def frequent_words(counts: DataFrame) -> Counts:
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
-    words = top["word"].to_numpy(np.int64).view(np.uint64)
-    units = top["ending"].to_numpy(np.int64) + OWN_UNITS
-    own = np.flatnonzero(words != END)[:OWN_UNITS]
+    top = most_frequent(counts, FREQUENT).toArrow()
+    words, n = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
+    units = top["ending"].to_numpy().astype(np.int64) + OWN_UNITS
+    ranked = np.lexsort((words.view(np.int64), -n))
+    own = ranked[words[ranked] != END][:OWN_UNITS]
     units[own] = np.arange(len(own))
     units[words == END] = END_UNIT
     order = np.argsort(words)
-    return Counts(words[order], top["n"].to_numpy(np.int64)[order], units[order])
+    return Counts(words[order], n[order], units[order])
 
 
 class Tokens(NamedTuple):
@@ -181,9 +183,12 @@ def train_model(texts: DataFrame, known: Counts, shares: np.ndarray, passes: int
                 flat = np.concatenate([x.ravel() for x in own.params + own.steps]).astype(np.float64) * seen
                 yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([flat.tobytes()], pa.binary())], ["seen", "params"])
 
-        parts = texts.select("text").mapInArrow(improve, "seen long, params binary").rdd
+        parts = texts.select("text").mapInArrow(improve, "seen long, params binary").withColumn("part", F.spark_partition_id()).rdd
         add = lambda x, y: (x[0] + y[0], (np.frombuffer(x[1]) + np.frombuffer(y[1])).tobytes())
-        summed = parts.map(lambda r: (0, (r["seen"], bytes(r["params"])))).reduceByKey(add, 1).collect()
+        # Two levels: no task adds up more than about the square root of all parts.
+        groups = math.isqrt(parts.getNumPartitions()) + 1
+        summed = (parts.map(lambda r: (r["part"] % groups, (r["seen"], bytes(r["params"])))).reduceByKey(add, groups)
+                  .map(lambda kv: (0, kv[1])).reduceByKey(add, 1).collect())
         if not summed:
             break
         seen, flat = summed[0][1]

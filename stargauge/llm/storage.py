@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import scratch_folder
 
@@ -23,6 +24,22 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def most_frequent(counts: DataFrame, at_most: int) -> DataFrame:
+    """The rows of ``counts`` with the greatest ``n``, up to a count that leaves ``at_most`` rows or fewer.
+
+    Rows are tallied by the logarithm of their count, so only a few hundred numbers reach the driver.
+    """
+    level = F.floor(F.log2("n") * 16)
+    tally = sorted(((r["level"], r["count"]) for r in counts.groupBy(level.alias("level")).count().collect()), reverse=True)
+    kept, least = 0, None
+    for at, rows in tally:
+        kept += rows
+        if kept > at_most:
+            break
+        least = at
+    return counts.where(F.lit(False) if least is None else level >= least)
+
+
 def with_field(df: DataFrame, *names: str) -> list[str]:
     """Column names for new fields that clash with no column of ``df``, case ignored."""
     taken = {c.lower() for c in df.columns}

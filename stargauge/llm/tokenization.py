@@ -9,7 +9,6 @@ Decoding copies token texts out of one byte table through their offsets.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import os
 import unicodedata
@@ -26,8 +25,6 @@ from .storage import table
 WORD_END = "\n"  # stands for the end-of-word suffix; no byte of a word is written as a line feed
 CACHED_WORDS = 1 << 19
 
-_loaded = {}
-
 
 def byte_characters() -> list[str]:
     """The character that writes each byte: itself if printable, else the next one from 256 on."""
@@ -39,12 +36,35 @@ def byte_characters() -> list[str]:
     return out
 
 
-class Encoder:
+class Decoder:
+    """Turns token ids back to text through one byte table and its offsets."""
+
+    def __init__(self, spec: dict):
+        tokens = {**spec["model"]["vocab"], **{t["content"]: t["id"] for t in spec["added_tokens"]}}
+        texts = [b""] * (1 + max(tokens.values()))
+        for token, number in tokens.items():
+            texts[number] = token.encode() + b" "
+        self.offsets = np.cumsum([0, *map(len, texts)])
+        self.table = np.frombuffer(b"".join(texts), np.uint8)
+
+    def decode(self, ids: bytes) -> bytes:
+        """UTF-8 text of token ids: the tokens' own texts, one space between two."""
+        ids = np.frombuffer(ids, "<u4")
+        if not len(ids):
+            return b""
+        starts = self.offsets[ids]
+        lengths = self.offsets[ids + 1] - starts
+        shift = starts - np.concatenate(([0], np.cumsum(lengths)[:-1]))
+        return self.table[np.arange(lengths.sum()) + np.repeat(shift, lengths)][:-1].tobytes()
+
+
+class Encoder(Decoder):
     """Encodes texts to token ids and back. Built from the JSON text of a vocabulary whose words
     are lower-cased, split by a pattern without white space and closed by a suffix."""
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
+        super().__init__(spec)
         model = spec["model"]
         self.suffix = model["end_of_word_suffix"]
         vocab = model["vocab"]
@@ -66,12 +86,6 @@ class Encoder:
                 self.automaton.add_word(form[::-1], (number, len(form)))
         self.automaton.make_automaton()
         self.alphabet = byte_characters()
-        size = 1 + max([*vocab.values(), *self.specials.values()])
-        texts = [b""] * size
-        for token, number in [*vocab.items(), *self.specials.items()]:
-            texts[number] = token.encode() + b" "
-        self.offsets = np.cumsum([0, *map(len, texts)])
-        self.table = np.frombuffer(b"".join(texts), np.uint8)
         self.cache = {}
 
     def _reachable(self, token: int) -> bool:
@@ -140,6 +154,8 @@ class Encoder:
             else:
                 if not out:
                     raise ValueError(f"no tokens spell {word!r}")
+                # Only one sequence of compatible tokens leads to a place, so none will pass this one.
+                dead.add(place)
                 tried.pop()
                 place -= out.pop()[1]
         return [token for token, _ in out]
@@ -169,25 +185,6 @@ class Encoder:
         known, word = self.cache.get, self._word
         return b"".join([known(p) or word(p) for p in self.pieces(text.lower())])
 
-    def decode(self, ids: bytes) -> bytes:
-        """UTF-8 text of token ids: the tokens' own texts, one space between two."""
-        ids = np.frombuffer(ids, "<u4")
-        if not len(ids):
-            return b""
-        starts = self.offsets[ids]
-        lengths = self.offsets[ids + 1] - starts
-        shift = starts - np.concatenate(([0], np.cumsum(lengths)[:-1]))
-        return self.table[np.arange(lengths.sum()) + np.repeat(shift, lengths)][:-1].tobytes()
-
-
-def encoder_of(definition: str) -> Encoder:
-    """The encoder of a vocabulary, built once in each Python process."""
-    key = hashlib.sha256(definition.encode()).hexdigest()
-    if key not in _loaded:
-        _loaded.clear()
-        _loaded[key] = Encoder(definition)
-    return _loaded[key]
-
 
 def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Token ids of every text: ``doc_id`` and ``ids``, the ids as little-endian 32-bit numbers.
@@ -199,7 +196,7 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_of(definition.value)
+        encoder = Encoder(definition.value)  # one per task, so that an idle Python process holds none
         for batch in batches:
             ids = [encoder.encode(t.as_py()) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
@@ -214,9 +211,9 @@ def decode_documents(tokens: DataFrame, vocabulary: str) -> DataFrame:
         definition = tokens.sparkSession.sparkContext.broadcast(f.read())
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_of(definition.value)
+        decoder = Decoder(json.loads(definition.value))
         for batch in batches:
-            texts = pa.array([encoder.decode(i.as_py()) for i in batch.column(1)], pa.binary()).cast(pa.string())
+            texts = pa.array([decoder.decode(i.as_py()) for i in batch.column(1)], pa.binary()).cast(pa.string())
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), texts], ["doc_id", "ids", "decoded"])
 
     kind = dict(tokens.dtypes)["doc_id"]

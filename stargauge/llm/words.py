@@ -1,8 +1,8 @@
 """Words and word shingles of whole Arrow text batches as 64-bit hashes, in numpy.
 
 A word is a longest run of bytes other than space, tab, line feed, vertical tab, form feed
-and carriage return, with A-Z lower-cased. Null texts have no words. Texts are scanned a few
-megabytes at a time, so memory does not follow the size of a batch; one text is never cut.
+and carriage return, with A-Z lower-cased. Null texts have no words. Texts are scanned a
+quarter of a megabyte at a time, so memory does not follow the size of a batch; one text is never cut.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SCAN_BYTES = 1 << 20
+SCAN_BYTES = 1 << 18
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
