@@ -27,7 +27,7 @@ from .words import Words, mix, scan_words, text_bytes
 
 KINDS = ("email", "ip", "card", "phone")
 CANDIDATE = len(KINDS)
-FILTER_BITS = 24  # patterns are first looked up in a bitmap of this size, then joined exactly
+FILTER_BITS = 22  # patterns are first looked up in a table of this size, then joined exactly
 
 _LOCAL = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _HOST = re.compile(rb"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)*+")
@@ -134,15 +134,16 @@ def identifiers(docs: DataFrame) -> DataFrame:
 
 
 def plain_followers(docs: DataFrame, patterns: DataFrame) -> DataFrame:
-    """(pattern, plain): how many different words that begin no identifier follow each of ``patterns`` anywhere."""
-    slot = F.shiftrightunsigned("pattern", 64 - FILTER_BITS) + 1  # buckets of a bitmap start at one
-    bits = np.zeros(1 << FILTER_BITS, bool)
-    packed = patterns.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-    for r in packed.collect():
-        part = np.unpackbits(np.frombuffer(r["bits"], np.uint8), bitorder="little")
-        at = (r["bucket"] - 1) * len(part)
-        bits[at:at + len(part)] = part
-    sought = docs.sparkSession.sparkContext.broadcast(bits)
+    """(pattern, plain): how many different words that begin no identifier follow each of ``patterns`` anywhere.
+
+    ``patterns`` has pattern and ``bearable``, the number from which on it makes no difference how many
+    more there are. Tasks name no more than that for a pattern, so the count of a poor one may be too low.
+    """
+    slot = F.shiftrightunsigned("pattern", 64 - FILTER_BITS)
+    table_ = patterns.groupBy(slot.alias("slot")).agg(F.max(F.least("bearable", F.lit((1 << 31) - 1))).cast("int").alias("most")).toArrow()
+    most = np.zeros(1 << FILTER_BITS, np.int32)
+    most[table_["slot"].to_numpy()] = table_["most"].to_numpy()
+    sought = docs.sparkSession.sparkContext.broadcast(most)
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,16 +153,22 @@ def plain_followers(docs: DataFrame, patterns: DataFrame) -> DataFrame:
                     if last is not None:
                         pairs.append(np.stack((patterns[plain], last.hashes.view(np.int64)[plain])))
                     patterns, last = _patterns(words), words
-                    plain = sought.value[(patterns.view(np.uint64) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]
+                    plain = sought.value[_slots(patterns)] > 0
                 plain[places] = False
             if last is not None:
                 pairs.append(np.stack((patterns[plain], last.hashes.view(np.int64)[plain])))
             both = np.unique(np.concatenate(pairs, axis=1), axis=1)
+            place = np.arange(both.shape[1]) - np.searchsorted(both[0], both[0])
+            both = both[:, place < sought.value[_slots(both[0])]]
             yield pa.RecordBatch.from_arrays([pa.array(both[0]), pa.array(both[1])], ["pattern", "word"])
 
     return docs.select("text").mapInArrow(follow, "pattern long, word long").distinct().groupBy("pattern").agg(F.count("*").alias("plain"))
 
 
+def _slots(patterns: np.ndarray) -> np.ndarray:
+    return (patterns.view(np.uint64) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+
+
 def good_patterns(docs: DataFrame, found: DataFrame, least: int = 3, share: float = 0.6, turns: int = 3) -> DataFrame:
     """(pattern, like): patterns of which at least ``share`` of the followers are trusted identifiers.
 
@@ -171,7 +178,9 @@ def good_patterns(docs: DataFrame, found: DataFrame, least: int = 3, share: floa
     edges = found.groupBy("pattern", "instance").agg(F.min("kind").alias("kind"))
     common = edges.groupBy("pattern").agg(F.count("*").alias("size")).where(F.col("size") >= least)
     edges = saved(edges.join(common, "pattern"), "edges")
-    patterns = saved(edges.select("pattern", "size").distinct(), "patterns")
+    # With this many plain followers, a pattern is poor even if all its identifiers are trusted.
+    bearable = (F.floor(F.col("size") * (1 / share - 1)) + 1).alias("bearable")
+    patterns = saved(edges.select("pattern", "size", bearable).distinct(), "patterns")
     sizes = saved(patterns.join(plain_followers(docs, patterns), "pattern", "left").select(
         "pattern", (F.col("size") + F.coalesce("plain", F.lit(0)) + 1).alias("followers")), "followers")
     seeds = edges.where(F.col("kind") < CANDIDATE).groupBy("instance").agg(F.min("kind").alias("like")).withColumn("trust", F.lit(1.0))

@@ -11,17 +11,19 @@ says whose next token comes after it: ``FIRST``, ``SECOND``, or both, which clos
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from .storage import most_frequent, saved, table, with_field
 from .tokenization import byte_characters
@@ -99,13 +101,14 @@ def align(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return np.frombuffer(b"".join([b"\x03" * n + s for n, s in zip(stretches, steps)]), np.uint8)
 
 
-def align_tokens(docs: DataFrame, byte_vocabulary: str, piece_model: str) -> DataFrame:
+def align_tokens(docs: DataFrame, byte_vocabulary: str, piece_model: str, describe: Callable[[Linked], list[str]] | None = None) -> DataFrame:
     """Tokens of every text under both tokenizers, and their links.
 
     The arguments are paths that the driver can open. Returns one row per input row: doc_id,
     ``first`` and ``second`` (token ids) and ``links`` (see the module notes). Both sides encode the
     text after one space. Null and empty texts, and those that a tokenizer does not
     give back byte for byte, have no tokens. Special tokens in a text are plain text.
+    ``describe`` may turn the links of some rows into a text for each, which is added as ``groups``.
     """
     files = []
     for path in (byte_vocabulary, piece_model):
@@ -118,7 +121,7 @@ def align_tokens(docs: DataFrame, byte_vocabulary: str, piece_model: str) -> Dat
         lengths = [np.array([len(t) for t in side.texts]) for side in sides]
         for batch in small_batches(batches):
             offsets, _ = text_bytes(batch.column(1))
-            for low, high in row_spans(offsets, 1 << 20):
+            for low, high in row_spans(offsets):
                 part = batch.slice(low, high - low)
                 texts = [t or "" for t in part.column(1).to_pylist()]
                 ids = [side.encode(texts) for side in sides]
@@ -132,12 +135,13 @@ def align_tokens(docs: DataFrame, byte_vocabulary: str, piece_model: str) -> Dat
                 passed = np.concatenate(([0], np.cumsum(links & FIRST)))
                 bounds = [np.cumsum([0, *map(len, found)]).astype(np.int32) for found in ids]
                 cuts = np.searchsorted(passed, bounds[0])
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), *(pa.ListArray.from_arrays(b, f) for b, f in zip(bounds, flat)),
-                     pa.array([links[x:y].tobytes() for x, y in zip(cuts, cuts[1:])], pa.binary())], ["doc_id", "first", "second", "links"])
+                columns = [*(pa.ListArray.from_arrays(b, f) for b, f in zip(bounds, flat)),
+                           pa.array([links[x:y].tobytes() for x, y in zip(cuts, cuts[1:])], pa.binary())]
+                more = [pa.array(describe(Linked(*columns)), pa.string())] if describe else []
+                yield pa.RecordBatch.from_arrays([part.column(0), *columns, *more], ["doc_id", "first", "second", "links", "groups"][:4 + len(more)])
 
-    kind = dict(docs.dtypes)["doc_id"]
-    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, first array<int>, second array<int>, links binary")
+    schema = f"doc_id {dict(docs.dtypes)['doc_id']}, first array<int>, second array<int>, links binary" + (", groups string" if describe else "")
+    return docs.select("doc_id", "text").mapInArrow(encode, schema)
 
 
 class Linked:
@@ -172,12 +176,20 @@ class Linked:
         return ["".join(words[x:y].tolist())[:-1] for x, y in zip(bounds, bounds[1:])]
 
 
+def _short_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, a few hundred thousand links at a time; links are the last column."""
+    for batch in batches:
+        ends = np.cumsum([0, *pc.binary_length(batch.columns[-1]).to_pylist()])
+        for low, high in row_spans(ends):
+            yield batch.slice(low, high - low)
+
+
 def pair_counts(aligned: DataFrame) -> DataFrame:
     """(pair, second, n, best): links of each pair of token ids over all rows; ``best`` marks the most
     frequent pairs of a second token, ties included."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _short_batches(batches):
             pairs, n = np.unique(Linked(*batch.columns).pairs(), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
 
@@ -206,7 +218,7 @@ def weigh_links(aligned: DataFrame) -> DataFrame:
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, n, best = shared.value
-        for batch in small_batches(batches, 200):
+        for batch in _short_batches(batches):
             links = Linked(*batch.columns[-3:])
             pairs = links.pairs()
             at = np.searchsorted(known, pairs)
@@ -230,10 +242,8 @@ def weigh_links(aligned: DataFrame) -> DataFrame:
     return weighed.join(rare, row, "left").select(*others, *sums[:4], added("n_best", "rare_best"), added("count_sum", "rare_sum"))
 
 
-@F.arrow_udf(StringType())
-def group_text(first: pa.Array, second: pa.Array, links: pa.Array) -> pa.Array:
-    """The groups of a row as text, see ``Linked.groups``; empty without tokens."""
-    return pa.array(Linked(first, second, links).groups(), pa.string())
+def _digests(links: Linked) -> list[str]:
+    return [text and hashlib.sha256(text.encode()).hexdigest() for text in links.groups()]
 
 
 def document_alignments(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
@@ -242,8 +252,5 @@ def document_alignments(spark: SparkSession, folder: str, tokenizers: str | None
     ``tokenizers`` is the folder of vocabulary files, by default that of ``TOKENIZER_DIR``.
     """
     files = [os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
-    groups = group_text("first", "second", "links")
-    aligned = align_tokens(table(spark, folder, "documents"), *files).withColumn(
-        "groups_sha256", F.when(F.length("links") == 0, "").otherwise(F.sha2(groups.cast("binary"), 256)))
-    weighed = weigh_links(aligned)
+    weighed = weigh_links(align_tokens(table(spark, folder, "documents"), *files, _digests).withColumnRenamed("groups", "groups_sha256"))
     return weighed.select("doc_id", *[c for c in weighed.columns if c.startswith("n_")], "count_sum", "groups_sha256")

@@ -69,8 +69,9 @@ def test_weighed_links_equal_a_plain_version(spark, monkeypatch, held):
              (56, "long " * 3000)]
     folder = os.environ["TOKENIZER_DIR"]
     docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, row int")
-    aligned = token_alignment.align_tokens(docs, os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
-    out = token_alignment.weigh_links(aligned.withColumn("groups", token_alignment.group_text("first", "second", "links")))
+    aligned = token_alignment.align_tokens(docs, os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"),
+                                           token_alignment.Linked.groups)
+    out = token_alignment.weigh_links(aligned)
     assert out.columns == ["doc_id", "groups", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
     got = sorted((-1 if r.doc_id is None else r.doc_id, *r[1:]) for r in out.collect())
     assert got == expected_rows([(-1 if doc is None else doc, text) for doc, text in rows], folder)
