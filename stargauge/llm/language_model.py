@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .quality import held_out
-from .storage import most_frequent, saved, table
+from .storage import most_frequent, saved, table, text_batches
 from .words import Words, scan_words
 
 OWN_UNITS = 767
@@ -183,7 +183,8 @@ def train_model(texts: DataFrame, known: Counts, shares: np.ndarray, passes: int
                 flat = np.concatenate([x.ravel() for x in own.params + own.steps]).astype(np.float64) * seen
                 yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([flat.tobytes()], pa.binary())], ["seen", "params"])
 
-        parts = texts.select("text").mapInArrow(improve, "seen long, params binary").withColumn("part", F.spark_partition_id()).rdd
+        with text_batches(texts.sparkSession):
+            parts = texts.select("text").mapInArrow(improve, "seen long, params binary").withColumn("part", F.spark_partition_id()).rdd
         add = lambda x, y: (x[0] + y[0], (np.frombuffer(x[1]) + np.frombuffer(y[1])).tobytes())
         # Two levels: no task adds up more than about the square root of all parts.
         groups = math.isqrt(parts.getNumPartitions()) + 1

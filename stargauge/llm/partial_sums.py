@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from .storage import text_batches
+
 
 def summed_tables(df: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], dict[str, np.ndarray]]) -> dict[str, np.ndarray]:
     """``count`` turns one task's batches into named counter tables; the sums over all tasks.
@@ -25,8 +27,9 @@ def summed_tables(df: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], dic
         return x[0], _packed(_unpacked(*x) + _unpacked(*y))
 
     parts = df.mapInArrow(tables, "name string, n long, counts binary")
-    return {name: _unpacked(*found) for name, found in
-            parts.rdd.map(lambda r: (r["name"], (r["n"], bytes(r["counts"])))).reduceByKey(add).collect()}
+    with text_batches(df.sparkSession):
+        sums = parts.rdd.map(lambda r: (r["name"], (r["n"], bytes(r["counts"])))).reduceByKey(add).collect()
+    return {name: _unpacked(*found) for name, found in sums}
 
 
 def _packed(counts: np.ndarray) -> bytes:

@@ -2,12 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_folder
 
 
+BATCH_ROWS = 1000
+
+
+@contextmanager
+def text_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs started inside hand Python at most ``BATCH_ROWS`` rows at a time, since rows of texts are long."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(name)
+    if not 0 < int(usual) <= BATCH_ROWS:
+        spark.conf.set(name, BATCH_ROWS)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, usual)
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """``<folder>/<name>.parquet``, a file or a folder of part files."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -20,7 +39,8 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     no recomputation of what came before.
     """
     path = scratch_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    with text_batches(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

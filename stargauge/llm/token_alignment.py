@@ -15,6 +15,8 @@ import hashlib
 import json
 import os
 from collections.abc import Callable, Iterator
+from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,7 @@ from .tokenization import byte_characters
 from .words import row_spans, small_batches, text_bytes
 
 FIRST, SECOND, BOTH = 1, 2, 3
+TOKENS = 1 << 16  # ids are below this
 FREQUENT_PAIRS = 1 << 20  # at most so many counts does every task hold; rarer pairs meet theirs in a join
 
 # How the byte-level vocabulary splits a text before merging.
@@ -70,8 +73,7 @@ def align(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """The links between tokens that end at ``first`` and at ``second``, both rising to the same last end."""
     size = len(first)
     a, b = first.astype(np.int64).tobytes(), second.astype(np.int64).tobytes()
-    ends, others = first.tolist(), second.tolist()
-    stretches, steps = [], []  # one-to-one links are counted, the others listed
+    ends, others, links = first.tolist(), second.tolist(), bytearray()
     i = j = 0
     while i < size:
         start, step = i, 1
@@ -82,23 +84,21 @@ def align(first: np.ndarray, second: np.ndarray) -> np.ndarray:
             if a[8 * i:8 * (i + step)] == b[8 * j:8 * (j + step)]:
                 i, j = i + step, j + step
         i = min(i, size)
-        irregular = []
+        links += b"\x03" * (i - start)
         if i < size:
             x, y = ends[i], others[j]
             while x != y:
                 if x < y:
-                    irregular.append(FIRST)
+                    links.append(FIRST)
                     i += 1
                     x = ends[i]
                 else:
-                    irregular.append(SECOND)
+                    links.append(SECOND)
                     j += 1
                     y = others[j]
+            links.append(BOTH)
             i, j = i + 1, j + 1
-            irregular.append(BOTH)
-        stretches.append(i - start - (irregular.count(FIRST) + 1 if irregular else 0))
-        steps.append(bytes(irregular))
-    return np.frombuffer(b"".join([b"\x03" * n + s for n, s in zip(stretches, steps)]), np.uint8)
+    return np.frombuffer(bytes(links), np.uint8)
 
 
 def align_tokens(docs: DataFrame, byte_vocabulary: str, piece_model: str, describe: Callable[[Linked], list[str]] | None = None) -> DataFrame:
@@ -126,10 +126,10 @@ def align_tokens(docs: DataFrame, byte_vocabulary: str, piece_model: str, descri
                 texts = [t or "" for t in part.column(1).to_pylist()]
                 ids = [side.encode(texts) for side in sides]
                 for k, text in enumerate(texts):
-                    whole = b" " + text.encode()
-                    if not text or any(b"".join([side.texts[i] for i in found[k]]) != whole for side, found in zip(sides, ids)):
+                    # Tokens of bytes always give the text back; pieces may not.
+                    if not text or b"".join(map(sides[1].texts.__getitem__, ids[1][k])) != b" " + text.encode():
                         ids[0][k] = ids[1][k] = []
-                flat = [np.fromiter((i for one in found for i in one), np.int32) for found in ids]
+                flat = [np.fromiter(chain.from_iterable(found), np.int32) for found in ids]
                 links = align(*(np.cumsum(size[tokens]) for size, tokens in zip(lengths, flat)))
                 # A text's links end where as many of its first side's tokens have passed.
                 passed = np.concatenate(([0], np.cumsum(links & FIRST)))
@@ -144,6 +144,12 @@ def align_tokens(docs: DataFrame, byte_vocabulary: str, piece_model: str, descri
     return docs.select("doc_id", "text").mapInArrow(encode, schema)
 
 
+@cache
+def _numerals(mark: str) -> np.ndarray:
+    """Every token id as text with ``mark`` after it."""
+    return np.array([f"{i}{mark}" for i in range(TOKENS)], object)
+
+
 class Linked:
     """Tokens and links of the rows of a batch, one after another; ``a`` and ``b`` are the linked tokens' places."""
 
@@ -170,8 +176,8 @@ class Linked:
         for ids, own, others, mark in ((self.first, ends[0], np.concatenate(([0], ends[1])), "|"), (self.second, ends[1], ends[0], ";")):
             place = np.arange(len(ids))
             at = place + others[np.searchsorted(own, place, side="right")] if len(ids) else place
-            words[at] = [f"{i}," for i in ids.tolist()]
-            words[at[own - 1]] = [f"{i}{mark}" for i in ids[own - 1].tolist()]
+            words[at] = _numerals(",")[ids]
+            words[at[own - 1]] = _numerals(mark)[ids[own - 1]]
         bounds = np.cumsum([0, *(self.sizes[0] + self.sizes[1])]).tolist()
         return ["".join(words[x:y].tolist())[:-1] for x, y in zip(bounds, bounds[1:])]
 
