@@ -24,7 +24,7 @@ from .session import prepare, scratch_folder
 from .sources import payloads as payload_parsing
 from .sources import readmes as readme_decoding
 from .sources import schemas, store, tables
-from .streaming import payload_stream
+from .streaming import payload_stream, trending
 from .streaming.payload_stream import StreamPaths
 
 
@@ -511,6 +511,11 @@ def stream_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return payload_stream.category_counts(spark, data_dir, _stream_paths(spark, "stream-categories"))
 
 
+def stream_trending_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert per repository that gained 50 stars or more within seven days, from the payload stream."""
+    return trending.trending_alerts(spark, data_dir, _stream_paths(spark, "stream-alerts"))
+
+
 # --- approximations ----------------------------------------------------------------------
 
 def approx_rank_stars_per_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 A table is a folder of versions ``<number>-<attempt>``. A version counts once Spark has
 committed its write (the ``_SUCCESS`` marker); the newest committed version is the table.
 An interrupted write leaves an uncommitted attempt that readers ignore, and a rerun writes
-a fresh attempt, so nothing is ever deleted or overwritten in place. The folder may live
+a fresh attempt, so nothing is ever deleted or overwritten in place. A table that changes little
+at a time can be a change log instead: its versions hold only what changed. The folder may live
 on any Hadoop-compatible file system. A table has one writer at a time (the daily job or
 one stream); readers may run concurrently.
 """
@@ -11,6 +12,7 @@ one stream); readers may run concurrently.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -76,6 +78,41 @@ def write_version(df: DataFrame, table_path: str, number: int | None = None) ->
     return folder
 
 
+COMPACT_AFTER = 16  # changes that a reader may have to read besides the compacted table
+
+
+def _compacted(table_path: str) -> str:
+    return f"{table_path.rstrip('/')}/compacted"
+
+
+def read_changes(spark: SparkSession, table_path: str, schema: T.StructType | str) -> DataFrame:
+    """All rows of a change log that may still count: those of its compacted table and of later changes.
+
+    The caller picks the row that counts for each key.
+    """
+    base = latest_version(spark, _compacted(table_path))
+    changes = committed_versions(spark, table_path)
+    folders = ([base[1]] if base else []) + [changes[n] for n in sorted(changes) if base is None or n > base[0]]
+    if not folders:
+        return empty(spark, schema)
+    return spark.read.schema(schema).parquet(*folders)
+
+
+def append_changes(df: DataFrame, table_path: str, number: int, settle: Callable[[DataFrame], DataFrame]) -> None:
+    """Add ``df`` to a change log as its change ``number``, unless that one is there already.
+
+    A write is as large as the change. Once ``COMPACT_AFTER`` changes have come together, ``settle``
+    picks the rows that still count, and they become the new compacted table.
+    """
+    spark = df.sparkSession
+    changes = committed_versions(spark, table_path)
+    if number not in changes:
+        write_version(df, table_path, number)
+    base = latest_version(spark, _compacted(table_path))
+    if sum(n > (base[0] if base else -1) for n in {*changes, number}) >= COMPACT_AFTER:
+        write_version(settle(read_changes(spark, table_path, df.schema)), _compacted(table_path), number)
+
+
 def publish(df: DataFrame, folder: str) -> None:
     """Put ``df`` at ``folder`` as plain Parquet, setting aside what was published there before.
 
@@ -113,5 +150,5 @@ def read_all(spark: SparkSession, table_path: str, schema: T.StructType) -> Data
     return spark.read.schema(schema).parquet(*folders)
 
 
-def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
+def empty(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema)

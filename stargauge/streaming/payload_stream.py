@@ -1,22 +1,23 @@
 """Streaming jobs over the landed search payloads.
 
 Payload files are read as a file stream with the declared schema. Each job keeps its
-result in a versioned Parquet table (``sources.store``) written from ``foreachBatch``:
-micro-batch ``b`` writes version ``b + 1``, and a batch whose version is already
+result as a change log (``sources.store``) written from ``foreachBatch``: micro-batch ``b``
+appends its changed rows as change ``b + 1``, and a change that is already
 committed is skipped. Together with the stream's checkpoint this makes a restart after
 a stop neither lose nor re-apply rows. No watermark is set: late rows always count.
 
-* ``upsert_payloads`` keeps one row per repository id, arrival order winning. The
-  table itself is the state: each micro-batch's best row per id is merged into it.
+* ``upsert_payloads`` keeps one row per repository id, arrival order winning: each
+  micro-batch appends its best row per id, and readers take the best of all.
 * ``run_counts`` and ``category_counts`` use Spark's stateful streaming aggregation
-  (update mode); each micro-batch's changed groups replace their rows in the table,
-  and the answer is a small batch aggregation over it. The state is split into
+  (update mode); each micro-batch appends its changed groups, the latest state of a
+  group counts, and the answer is a small batch aggregation over it. The state is split into
   ``spark.sql.shuffle.partitions`` parts, fixed when a checkpoint is first started, so set
   it for the expected number of repositories before the first run.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,7 +59,7 @@ def read_payload_stream(spark: SparkSession, folder: str, file_glob: str = "repo
     return reader.parquet(f"{folder.rstrip('/')}/{file_glob}")
 
 
-def _run_to_end(writer) -> None:
+def run_to_end(writer) -> None:
     """Process everything available now, then stop."""
     writer.trigger(availableNow=True).start().awaitTermination()
 
@@ -67,9 +68,15 @@ def _applied(spark: SparkSession, table_path: str, batch_id: int) -> bool:
     return batch_id + 1 in store.committed_versions(spark, table_path)
 
 
-def _latest(spark: SparkSession, table_path: str) -> DataFrame | None:
-    latest = store.latest_version(spark, table_path)
-    return None if latest is None else spark.read.parquet(latest[1])
+def newest_batch(key: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """Keeps the rows that each ``key`` had in its newest ``batch``; a batch has one row per key."""
+
+    def settle(changes: DataFrame) -> DataFrame:
+        others = [c for c in changes.columns if c not in ("batch", *key)]
+        newest = F.max_by(F.struct("batch", *others), F.col("batch")).alias("_b")
+        return changes.groupBy(*key).agg(newest).select(*[F.col(c) if c in key else F.col(f"_b.{c}").alias(c) for c in changes.columns])
+
+    return settle
 
 
 def _seed_rank(topic) -> F.Column:
@@ -104,9 +111,7 @@ def _upsert_batch(table_path: str, quarantine_path: str):
                          (-_seed_rank(F.col("search_topic"))).alias("topic"),
                          (-F.col("position")).alias("place"))
         fresh = _best_per_id(parsed.select("id", order.alias("_o"), *UPSERT_COLUMNS[1:]))
-        current = _latest(spark, table_path)
-        merged = fresh if current is None else _best_per_id(current.unionByName(fresh))
-        store.write_version(merged, table_path, number=batch_id + 1)
+        store.append_changes(fresh, table_path, batch_id + 1, _best_per_id)
 
     return apply
 
@@ -121,33 +126,25 @@ def upsert_payloads(spark: SparkSession, folder: str, paths: StreamPaths,
     """
     table_path = paths.table("repos_by_id")
     stream = read_payload_stream(spark, folder, files_per_trigger=files_per_trigger)
-    _run_to_end(stream.writeStream.foreachBatch(_upsert_batch(table_path, paths.table("quarantine")))
+    run_to_end(stream.writeStream.foreachBatch(_upsert_batch(table_path, paths.table("quarantine")))
                 .option("checkpointLocation", paths.checkpoint("upsert")))
-    table = _latest(spark, table_path)
-    if table is None:
-        return spark.createDataFrame([], _upsert_schema())
-    return table.select(*UPSERT_COLUMNS)
+    return _best_per_id(store.read_changes(spark, table_path, _upsert_schema())).select(*UPSERT_COLUMNS)
 
 
 def _upsert_schema() -> T.StructType:
     types = {f.name: f.dataType for f in schemas.RAW_REPOS.fields}
     types["landed_at"] = T.TimestampNTZType()
-    return T.StructType([T.StructField(c, types[c]) for c in UPSERT_COLUMNS])
+    order = T.StructType().add("landed", "timestamp_ntz").add("fetched", "timestamp_ntz").add("topic", "integer").add("place", "integer")
+    return T.StructType([T.StructField("id", types["id"]), T.StructField("_o", order), *[T.StructField(c, types[c]) for c in UPSERT_COLUMNS[1:]]])
 
 
 # --- stateful aggregations ---------------------------------------------------------------
 
 def _replace_groups(table_path: str, key: list[str]):
-    """``foreachBatch`` function: the batch's updated groups replace their rows."""
+    """``foreachBatch`` function: the batch's updated groups count from now on."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if _applied(spark, table_path, batch_id):
-            return
-        current = _latest(spark, table_path)
-        merged = batch if current is None else \
-            current.join(batch.select(*key), key, "left_anti").unionByName(batch)
-        store.write_version(merged, table_path, number=batch_id + 1)
+        store.append_changes(batch.withColumn("batch", F.lit(batch_id)), table_path, batch_id + 1, newest_batch(key))
 
     return apply
 
@@ -173,12 +170,11 @@ def run_counts(spark: SparkSession, folder: str, paths: StreamPaths,
               .groupBy("run_id", "id")
               .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("_parsed")).alias("parsed"),
                    F.count_if(~F.col("_parsed")).alias("rejected"), F.count_if(F.col("_late")).alias("late")))
-    _run_to_end(groups.writeStream.outputMode("update")
+    run_to_end(groups.writeStream.outputMode("update")
                 .foreachBatch(_replace_groups(table_path, ["run_id", "id"]))
                 .option("checkpointLocation", paths.checkpoint("run_counts")))
-    table = _latest(spark, table_path)
-    if table is None:
-        return spark.createDataFrame([], ", ".join(f"{c} bigint" for c in RUN_COUNT_COLUMNS))
+    changes = "run_id long, id long, rows long, parsed long, rejected long, late long, batch int"
+    table = newest_batch(["run_id", "id"])(store.read_changes(spark, table_path, changes))
     return (table.groupBy("run_id")
             .agg(F.sum("rows").alias("payload_rows"), F.sum("parsed").alias("parsed_rows"),
                  F.sum("rejected").alias("rejected_rows"),
@@ -205,12 +201,11 @@ def category_counts(spark: SparkSession, folder: str, paths: StreamPaths,
         F.coalesce(F.col("topics"), F.array().cast("array<string>")).alias("topics"),
     ))
     per_id = parsed.groupBy("id").agg(latest.alias("_b"))
-    _run_to_end(per_id.select("id", "_b").writeStream.outputMode("update")
+    run_to_end(per_id.select("id", "_b").writeStream.outputMode("update")
                 .foreachBatch(_replace_groups(table_path, ["id"]))
                 .option("checkpointLocation", paths.checkpoint("category_counts")))
-    table = _latest(spark, table_path)
-    if table is None:
-        return spark.createDataFrame([], "category string, repo_count bigint")
+    changes = "id long, _b struct<fetched:timestamp_ntz,topic:int,place:int,topics:array<string>>, batch int"
+    table = newest_batch(["id"])(store.read_changes(spark, table_path, changes))
     return (table.select(exprs.category(F.col("_b.topics")).alias("category"))
             .groupBy("category").agg(F.count(F.lit(1)).alias("repo_count")))
 

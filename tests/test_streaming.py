@@ -12,7 +12,7 @@ from stargauge import config
 from stargauge.functions import exprs
 from stargauge.sources import payloads as payload_parsing
 from stargauge.sources import store, tables
-from stargauge.streaming import payload_stream
+from stargauge.streaming import payload_stream, trending
 from stargauge.streaming.payload_stream import StreamPaths
 
 PARTS = ((1, 40), (41, 80), (81, 120))
@@ -101,3 +101,37 @@ def test_stream_quarantine_holds_every_reject_once(spark, landed_parts, scratch,
     got = store.read_all(spark, paths.table("quarantine"), declared.QUARANTINE).count()
     expected = payload_parsing.reject_payloads(spark.read.schema(declared.REPO_PAYLOADS).parquet(folder)).count()
     assert got == expected
+
+
+def test_alerts_after_restart_equal_those_of_one_run(spark, landed_parts, scratch, data_root):
+    got = sorted(_run_with_restart(trending.trending_alerts, spark, landed_parts, scratch).collect())
+    whole = sorted(trending.trending_alerts(spark, f"{data_root}/odd", StreamPaths(scratch + "/whole")).collect())
+    assert got == whole and got
+
+
+def test_a_late_row_brings_an_alert_forward(spark, tmp_path):
+    def land(name, rows):  # made-up search results: day, stars, name
+        spark.createDataFrame([(f"2026-05-{day:02d} 06:00:00", f'{{"id": 1, "full_name": "{who}", "stargazers_count": {stars}}}') for day, stars, who in rows],
+                              "fetched_at string, payload string").selectExpr(
+            "1L as run_id", "'llm' as search_topic", "cast(null as date) as created_after", "1 as position", "cast(fetched_at as timestamp_ntz) as fetched_at",
+            "timestamp_ntz'2026-06-01' as landed_at", "payload").coalesce(1).write.parquet(f"{tmp_path}/in/repo_payloads-{name}.parquet")
+        return [(str(r.alerted_at)[:10], r.stars, r.gain, r.full_name) for r in
+                trending.trending_alerts(spark, f"{tmp_path}/in", StreamPaths(f"{tmp_path}/out")).collect()]
+
+    assert land("a", [(1, 10, "a"), (9, 59, "a")]) == []  # the lowest count is more than seven days old
+    assert land("b", [(20, 100, "a"), (14, 50, "a")]) == [("2026-05-20", 100, 50, "a")]
+    assert land("c", [(2, 9, "a"), (2, 9, "a")]) == [("2026-05-09", 59, 50, "a")]
+    assert land("d", [(30, 9000, "a")]) == [("2026-05-09", 59, 50, "a")]
+    assert land("e", [(8, 60, "b"), (8, 60, "a")]) == [("2026-05-08", 60, 51, "b")]
+
+
+def test_a_change_log_is_compacted_and_reads_the_same(spark, scratch, monkeypatch):
+    monkeypatch.setattr(store, "COMPACT_AFTER", 3)
+    settle = payload_stream.newest_batch(["id"])
+    for number in range(1, 8):
+        change = spark.createDataFrame([(number % 3, number, number), (None, -number, number)], "id long, value long, batch int")
+        store.append_changes(change, f"{scratch}/log", number, settle)
+        store.append_changes(change, f"{scratch}/log", number, settle)
+    rows = settle(store.read_changes(spark, f"{scratch}/log", "id long, value long, batch int")).collect()
+    assert {(r.id, r.value) for r in rows} == {(0, 6), (1, 7), (2, 5), (None, -7)}
+    assert sorted(store.committed_versions(spark, f"{scratch}/log/compacted")) == [3, 6]
