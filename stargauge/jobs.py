@@ -34,9 +34,7 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _without_readmes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table with empty READMEs. They come last among the columns that settle ties, so
-    every other column of the row kept per repository stays the same."""
-    return _raw(spark, data_dir).withColumn("readme_content", F.lit(""))
+    return cleaning.without_readmes(_raw(spark, data_dir))
 
 
 def _contributors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +51,7 @@ def scored_repos(spark: SparkSession, data_dir: str, as_of=config.DEFAULT_AS_OF,
     raw = _raw(spark, data_dir) if readmes else _without_readmes(spark, data_dir)
     contributors = tables.read_optional(spark, data_dir, "raw_contributors")
     releases = tables.read_optional(spark, data_dir, "raw_releases")
-    return scoring.score_repos(cleaning.clean_repos(raw), contributors, releases, as_of)
+    return scoring.score_raw(raw, contributors, releases, as_of)
 
 
 def _first_request(spark: SparkSession, data_dir: str, view: str, column: str):
@@ -173,7 +171,7 @@ def momentum_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search with the first logged search term."""
-    repos = scored_repos(spark, data_dir, readmes=False)
+    repos = cleaning.clean_repos(_without_readmes(spark, data_dir))
     term = _first_request(spark, data_dir, "search", "search_term")
     return views.search_repos(repos, term if term is not None else "")
 
@@ -202,7 +200,7 @@ def compare_repos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def description_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Short description of every repository for comparisons."""
-    return views.description_preview(scored_repos(spark, data_dir, readmes=False))
+    return views.description_preview(cleaning.clean_repos(_without_readmes(spark, data_dir)))
 
 
 def repo_cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,7 +210,7 @@ def repo_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def absolutize_readme_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every README with relative image links made absolute raw-file URLs."""
-    return views.absolutize_readme_images(scored_repos(spark, data_dir))
+    return views.absolutize_readme_images(cleaning.clean_repos(_raw(spark, data_dir)))
 
 
 # --- landed payloads and discovery ---------------------------------------------------------
@@ -448,7 +446,7 @@ def _requests(spark: SparkSession, data_dir: str, view: str) -> DataFrame:
 
 def batch_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged search request answered in one job."""
-    repos = scored_repos(spark, data_dir, readmes=False)
+    repos = cleaning.clean_repos(_without_readmes(spark, data_dir))
     return requests.search_requests(repos, _requests(spark, data_dir, "search"))
 
 
@@ -520,7 +518,7 @@ def stream_trending_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rank_stars_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate normalized rank of stars per day (within 0.002)."""
-    clean = cleaning.clean_repos(_raw(spark, data_dir))
+    clean = cleaning.clean_repos(_without_readmes(spark, data_dir))
     return approx.approx_rank_normalize(scoring.rank_input(clean, "stars_per_day"), "stars_per_day")
 
 

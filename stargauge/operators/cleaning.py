@@ -29,7 +29,8 @@ def latest_per_id(df: DataFrame, order: list, key: str | list[str] = "id") -> Da
     cols = df.columns
     keys = [key] if isinstance(key, str) else list(key)
     best = F.max(F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], *[F.col(c) for c in cols]))
-    return df.groupBy(*keys).agg(best.alias("_row")).select(*[F.col(f"_row.{c}").alias(c) for c in cols])
+    # Key columns stay the grouping keys, so a later join on them needs no other shuffle.
+    return df.groupBy(*keys).agg(best.alias("_row")).select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in cols])
 
 
 def dedup_latest(raw: DataFrame) -> DataFrame:
@@ -53,6 +54,12 @@ def clean_repos(raw: DataFrame) -> DataFrame:
         .select(*schemas.RAW_REPOS.fieldNames())
 
 
+def without_readmes(raw: DataFrame) -> DataFrame:
+    """The raw table with empty READMEs. They come last among the columns that settle ties, so
+    every other column of the row kept per repository stays the same."""
+    return raw.withColumn("readme_content", F.lit(""))
+
+
 def filter_and_fill(raw: DataFrame) -> DataFrame:
     """The row filter and NULL defaults of the cleaning step, without the dedup."""
     kept = raw.where(

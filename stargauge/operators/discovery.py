@@ -99,7 +99,9 @@ def recent_rising(parsed: DataFrame, clock: DataFrame, run: int | None = None,
     since creation, 1), 0 without a creation time. Ties keep first-seen order (topic
     index, position, id). The per-run limit is applied map-side before the shuffle.
     """
-    seen = recent_first_seen(parsed, run).join(clock, "run_id")
+    # Only what the pick needs is shuffled, no descriptions.
+    narrow = parsed.select("run_id", "search_topic", "created_after", "position", "fetched_at", "id", "full_name", "stars", "created_at")
+    seen = recent_first_seen(narrow, run).join(clock, "run_id")
     age = F.greatest(exprs.whole_days(F.col("created_at"), F.col("as_of")), F.lit(1)).cast("double")
     velocity = F.when(F.col("created_at").isNull(), F.lit(0.0)) \
         .otherwise(F.coalesce(F.col("stars"), F.lit(0)).cast("double") / age)

@@ -7,14 +7,14 @@ narrowed to float only in the stored columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import config
 from ..functions import exprs
 from ..sources import schemas
 from ..sources.tables import conform
-from .cleaning import CLEAN_REPOS_SQL
+from .cleaning import CLEAN_REPOS_SQL, clean_repos, without_readmes
 from .ranking import rank_normalize_columns
 
 RANKED_INPUTS = ("stars_per_day", "fork_to_star_ratio", "open_issues")
@@ -50,12 +50,13 @@ def top_contributors(contributors: DataFrame, top: int = config.TOP_CONTRIBUTORS
 
 def with_scores(clean: DataFrame, contributors: DataFrame | None = None,
                 releases: DataFrame | None = None, as_of=config.DEFAULT_AS_OF,
-                group: str | None = None) -> DataFrame:
+                group: str | None = None, population: DataFrame | None = None) -> DataFrame:
     """Cleaned rows plus every derived column, computed in double (not yet narrowed).
 
     ``as_of`` may be a column. Without ``releases``, a ``latest_release_date`` column of ``clean``
     is used as it is. With ``group``, each group value is its own population
-    (ranks are taken within it), e.g. one population per snapshot date.
+    (ranks are taken within it), e.g. one population per snapshot date. ``population`` may give
+    the same rows once more without their long texts, for the ranks.
     """
     now = exprs.timestamp_literal(as_of)
     df = clean
@@ -72,25 +73,20 @@ def with_scores(clean: DataFrame, contributors: DataFrame | None = None,
                .withColumn("latest_release_date", F.lit(None).cast("timestamp_ntz"))
 
     stars = F.col("stars").cast("double")
-    df = df.select(
+    df = with_ranked_inputs(df, now).select(
         "*",
-        F.greatest(F.coalesce(exprs.whole_days(F.col("created_at"), now), F.lit(1)), F.lit(1))
-        .cast("int").alias("repo_age_days"),
         F.coalesce(exprs.whole_days(F.col("pushed_at"), now), F.lit(config.NEVER_PUSHED_DAYS))
         .cast("int").alias("days_since_push"),
         exprs.whole_days(F.col("latest_release_date"), now).cast("int").alias("days_since_release"),
     ).withColumns({
         "contributor_count": F.coalesce(F.col("contributor_count"), F.lit(0)),
         "release_count": F.coalesce(F.col("release_count"), F.lit(0)),
-        "stars_per_day": stars / F.col("repo_age_days").cast("double"),
-        "fork_to_star_ratio": F.when(F.col("stars") > 0, F.col("forks").cast("double") / stars)
-        .otherwise(F.lit(0.0)),
     })
 
-    # Normalized ranks over the whole population, on a narrow frame (README text never
-    # enters these shuffles).
+    # Normalized ranks over the whole population, on a narrow frame.
     g = [group] if group else []
-    ranks = rank_normalize_columns(df.select("id", *g, *RANKED_INPUTS), list(RANKED_INPUTS), group=group)
+    ranked = df if population is None else with_ranked_inputs(population, now)
+    ranks = rank_normalize_columns(ranked.select("id", *g, *RANKED_INPUTS), list(RANKED_INPUTS), group=group)
     df = df.join(ranks, ["id", *g], "left")
 
     horizon = float(config.PUSH_HORIZON_DAYS)
@@ -112,6 +108,24 @@ def with_scores(clean: DataFrame, contributors: DataFrame | None = None,
     })
 
 
+def with_ranked_inputs(df: DataFrame, now: Column) -> DataFrame:
+    """``df`` plus each repository's age in days, stars per day and forks per star."""
+    stars = F.col("stars").cast("double")
+    age = F.greatest(F.coalesce(exprs.whole_days(F.col("created_at"), now), F.lit(1)), F.lit(1)).cast("int")
+    return df.withColumn("repo_age_days", age).withColumns({
+        "stars_per_day": stars / F.col("repo_age_days").cast("double"),
+        "fork_to_star_ratio": F.when(F.col("stars") > 0, F.col("forks").cast("double") / stars).otherwise(F.lit(0.0)),
+    })
+
+
+def score_raw(raw: DataFrame, contributors: DataFrame | None = None,
+              releases: DataFrame | None = None, as_of=config.DEFAULT_AS_OF) -> DataFrame:
+    """The raw table cleaned and scored. READMEs are shuffled once, to find each repository's latest
+    row; the ranks are taken over the same rows without them."""
+    narrow = clean_repos(without_readmes(raw))
+    return conform(with_scores(clean_repos(raw), contributors, releases, as_of, population=narrow), schemas.REPOS)
+
+
 def score_repos(clean: DataFrame, contributors: DataFrame | None = None,
                 releases: DataFrame | None = None, as_of=config.DEFAULT_AS_OF) -> DataFrame:
     """The scored ``repos`` table: declared columns, order and types.

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..functions import exprs
-from ..operators import cleaning, discovery, scoring
+from ..operators import discovery, scoring
 from ..operators.discovery import (CANDIDATES_CTE, CLOCK_CTE, DISCOVERED_CTE, LATEST_RUN_CTE, PARSED_CTE,
                                    RISING_CTE)
 from ..operators.upsert import upsert_raw_repos
@@ -226,7 +226,7 @@ def transform_repos(spark: SparkSession, raw: DataFrame, contributors: DataFrame
     Every score depends on the full population, so the table is always recomputed in
     full. Returns the written table, read back, and its row count.
     """
-    scored = scoring.score_repos(cleaning.clean_repos(raw), contributors, releases, as_of)
+    scored = scoring.score_raw(raw, contributors, releases, as_of)
     folder = store.write_version(scored, warehouse.table("repos"))
     table = store.read_version(spark, folder, schemas.REPOS)
     return RunResult(table, table.count(), folder)
@@ -257,8 +257,8 @@ def load_raw(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
 def load_repos(spark: SparkSession, warehouse: Warehouse, export_path: str | None = None) -> DataFrame:
     """The scored table for the views: the ``repos`` table, else the export, else empty."""
     table = store.read_latest(spark, warehouse.table("repos"), schemas.REPOS)
-    if table is None and export_path is not None and store.committed(spark, export_path):
-        table = store.read_version(spark, export_path, schemas.REPOS)
+    if table is None and export_path is not None and (found := store.published(spark, export_path)):
+        table = store.read_version(spark, found, schemas.REPOS)
     return table if table is not None else store.empty(spark, schemas.REPOS)
 
 
@@ -292,7 +292,8 @@ def run_counts(payloads: DataFrame, stored: DataFrame, run: int | None = None, a
     main batch stops early: all counts but ``rejected`` are 0.
     """
     rows = payloads if run is None else payloads.where(F.col("run_id") == run)
-    parsed, rejects = _parsed_and_rejects(rows)
+    parsed, rejects = payload_parsing.parse_once(rows, (
+        "run_id", "search_topic", "created_after", "position", "fetched_at", "id", "full_name", "stars", "created_at"))
     clock = _clock(payloads, run, as_of)
     discovered = discovery.discover_repos(parsed, run, limit)
     rising = discovery.recent_rising(parsed, clock, run)

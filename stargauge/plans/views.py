@@ -147,7 +147,8 @@ def compare_requests(repos: DataFrame, requests: DataFrame, key: str) -> DataFra
     entries = (requests.select(key, F.posexplode(F.slice(F.col("repo_names"), 1, config.COMPARE_MAX))
                                .alias("_p", "requested_name"))
                .select(key, (F.col("_p") + 1).cast("int").alias("position"), "requested_name"))
-    named = by_name(repos.select("id", "full_name", "category", "stars", "momentum_score", "description")) \
+    asked = entries.select(F.col("requested_name").alias("full_name")).distinct()
+    named = by_name(repos.select("id", "full_name", "category", "stars", "momentum_score", "description").join(asked, "full_name", "left_semi")) \
         .select("id", "full_name", "category", "stars", "momentum_score",
                 exprs.description_preview(F.col("description")).alias("description_preview"))
     return entries.join(named, entries["requested_name"] == named["full_name"], "inner") \

@@ -35,8 +35,14 @@ def utc_time(text: Column) -> Column:
 
 
 def complete_object(text: Column, keys: Column) -> Column:
-    """Whether ``text``, whose JSON object keys are ``keys``, is one whole object; white space around it is fine."""
-    return keys.isNotNull() & F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
+    """Whether ``text``, whose JSON object keys are ``keys``, is one whole object; white space around it is fine.
+
+    JSON functions stop reading after the first value. Text after it shows once the whole is put in
+    an array and in another object: whatever closes one of them early breaks the other.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    inside = F.json_object_keys(F.concat(F.lit('{"x":'), text, F.lit("}"))).isNotNull()
+    return keys.isNotNull() & F.coalesce(alone, F.lit(False)) & inside
 
 
 def annotate(payloads: DataFrame) -> DataFrame:
@@ -87,18 +93,19 @@ def rejects_annotated(annotated: DataFrame) -> DataFrame:
     return annotated.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
-def parse_once(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_once(payloads: DataFrame, wanted: tuple[str, ...] = PARSED_COLUMNS) -> tuple[DataFrame, DataFrame]:
     """Parsed rows and rejects from a single JSON pass that is checkpointed.
 
     Jobs that use the parsed rows several times (discovery, rising picks, merging,
     counts) would otherwise parse every payload again in each branch. The checkpoint
-    keeps the parsed columns for all rows and the payload text only for rejects.
+    keeps the ``wanted`` columns for all rows (others are NULL) and the payload text only for rejects.
     """
     annotated = annotate(payloads)
     ok = F.col("reason").isNull()
-    both = annotated.select(*_parsed_columns(), "landed_at", "reason",
-                            F.when(~ok, F.col("payload")).alias("payload")).checkpoint(eager=True)
-    return (both.where(F.col("reason").isNull()).select(*PARSED_COLUMNS),
+    parsed = annotated.select(*_parsed_columns(), "landed_at", "reason", F.when(~ok, F.col("payload")).alias("payload"))
+    types = dict(parsed.dtypes)
+    both = parsed.select(*(c for c in parsed.columns if c in wanted or c not in PARSED_COLUMNS)).checkpoint(eager=True)
+    return (both.where(F.col("reason").isNull()).select(*[F.col(c) if c in wanted else F.lit(None).cast(types[c]).alias(c) for c in PARSED_COLUMNS]),
             both.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS))
 
 

@@ -116,7 +116,8 @@ def append_changes(df: DataFrame, table_path: str, number: int, settle: Callable
 def publish(df: DataFrame, folder: str) -> None:
     """Put ``df`` at ``folder`` as plain Parquet, setting aside what was published there before.
 
-    Readers find the old or the new data; nothing is deleted.
+    Nothing is deleted. Between the two moves, and after a stop there, the folder itself is missing;
+    ``published`` then names the newest complete one beside it.
     """
     spark, tag, folder = df.sparkSession, uuid.uuid4().hex[:12], folder.rstrip("/")
     df.write.mode("errorifexists").parquet(f"{folder}.new-{tag}")
@@ -130,6 +131,16 @@ def publish(df: DataFrame, folder: str) -> None:
             raise OSError(f"could not move {source} to {place}")
 
 
+def published(spark: SparkSession, folder: str) -> str | None:
+    """Where the data published at ``folder`` is to be found right now; None if nothing was published."""
+    folder = folder.rstrip("/")
+    if committed(spark, folder):
+        return folder
+    fs, target = _fs(spark, folder)
+    beside = fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}.*/_SUCCESS")) or []
+    return max(((s.getModificationTime(), s.getPath().getParent().toString()) for s in beside), default=(0, None))[1]
+
+
 def read_version(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(folder)
 

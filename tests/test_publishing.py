@@ -1,6 +1,7 @@
 """Exports, streams over folders of part files, release dates of snapshots and time zones."""
 
 import datetime as dt
+import os
 
 from stargauge import jobs
 from stargauge.plans import pipeline, snapshots
@@ -14,6 +15,23 @@ def test_an_export_replaces_the_last_one(spark, scratch):
     assert [r.full_name for r in spark.read.parquet(f"{scratch}/export").collect()] == ["x/new"]
 
 
+def test_readers_find_an_export_that_was_being_replaced(spark, scratch):
+    warehouse = pipeline.Warehouse(f"{scratch}/warehouse")
+    rows = spark.createDataFrame([{f: None for f in schemas.REPOS.fieldNames()} | {"id": 1, "full_name": "x/y"}], schemas.REPOS)
+    assert pipeline.load_repos(spark, warehouse, f"{scratch}/export").count() == 0
+    pipeline.export_repos(spark, rows, f"{scratch}/export")
+    os.rename(f"{scratch}/export", f"{scratch}/export.previous-0")  # where a stop between the two moves leaves it
+    assert pipeline.load_repos(spark, warehouse, f"{scratch}/export").count() == 1
+
+
+def test_text_after_the_object_makes_a_payload_malformed(spark):
+    whole = '{"id": 5, "full_name": "a/b"}'
+    ends = ["", " \n", ' {"x":1}', " junk}", "]}", "]", "}", "},{}", ',{"x":1}', "] {}", "} {}"]
+    rows = spark.createDataFrame([(i, whole + end) for i, end in enumerate(ends)], "i int, payload string")
+    found = {r.i: r.reason for r in payloads.annotate(rows).collect()}
+    assert found == {i: None if i < 2 else "malformed" for i in range(len(ends))}
+
+
 def test_streams_read_a_folder_of_part_files(spark, scratch, data_root):
     rows = spark.read.schema(schemas.REPO_PAYLOADS).parquet(f"{data_root}/sf0.001/repo_payloads.parquet")
     rows.repartition(3).write.parquet(f"{scratch}/repo_payloads.parquet")
