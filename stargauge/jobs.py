@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from . import config
 from .operators import approx, cleaning, discovery, readme_cache, scoring
 from .operators.ranking import rank_normalize
-from .plans import activity, pipeline, requests, snapshots, trends, views
+from .plans import activity, contributors, pipeline, renames, requests, snapshots, trends, usage, views
 from .plans.pipeline import Warehouse
 from .session import prepare, scratch_folder
 from .sources import payloads as payload_parsing
@@ -49,9 +49,8 @@ def scored_repos(spark: SparkSession, data_dir: str, as_of=config.DEFAULT_AS_OF,
     Views that show no README pass ``readmes=False``, and Spark then never reads that column.
     """
     raw = _raw(spark, data_dir) if readmes else _without_readmes(spark, data_dir)
-    contributors = tables.read_optional(spark, data_dir, "raw_contributors")
-    releases = tables.read_optional(spark, data_dir, "raw_releases")
-    return scoring.score_raw(raw, contributors, releases, as_of)
+    return scoring.score_raw(raw, tables.read_optional(spark, data_dir, "raw_contributors"),
+                             tables.read_optional(spark, data_dir, "raw_releases"), as_of)
 
 
 def _first_request(spark: SparkSession, data_dir: str, view: str, column: str):
@@ -106,6 +105,11 @@ def top_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.top_contributors(_contributors(spark, data_dir))
 
 
+def score_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contributors scored by their share in popular repositories and in those of other strong contributors."""
+    return contributors.score_contributors(_contributors(spark, data_dir), cleaning.clean_repos(_without_readmes(spark, data_dir)))
+
+
 def rank_stars_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalized rank of stars per day over all cleaned repositories."""
     clean = cleaning.clean_repos(_without_readmes(spark, data_dir))
@@ -341,6 +345,12 @@ def attach_readmes(spark: SparkSession, data_dir: str) -> DataFrame:
     return readme_cache.attach_readmes(work, tables.read_table(spark, data_dir, "readme_payloads"), as_of)
 
 
+def readmes_across_renames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every repository's latest README, also if it was fetched under an earlier name."""
+    parsed = payload_parsing.parse_repo_payloads(_payloads(spark, data_dir))
+    return renames.readmes_across_renames(parsed.select("id", "full_name", "fetched_at"), tables.read_table(spark, data_dir, "readme_payloads"))
+
+
 # --- pipeline ----------------------------------------------------------------------------
 
 def upsert_raw_repos(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -487,6 +497,17 @@ def batch_drilldown_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.drilldown_requests(repos, _requests(spark, data_dir, "drilldown"))
 
 
+def dashboard_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request log grouped into visits, with their length and path through the views."""
+    prepare(spark)
+    return usage.dashboard_visits(tables.read_table(spark, data_dir, "view_requests"))
+
+
+def requested_repo_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stars that each opened or compared repository had at that time, and how it has grown since."""
+    return usage.requested_repo_growth(tables.read_table(spark, data_dir, "view_requests"), trends.star_observations(_payloads(spark, data_dir)))
+
+
 # --- streams -----------------------------------------------------------------------------
 
 def _stream_paths(spark: SparkSession, purpose: str) -> StreamPaths:
@@ -553,6 +574,14 @@ def weekly_star_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read_version(spark, folder, growth.schema)
 
 
+def weekly_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Momentum and place of every repository from week to week, written and read back. Every run covers
+    all landed rows, so late ones correct earlier weeks."""
+    weeks = trends.weekly_momentum(payload_parsing.parse_repo_payloads(_payloads(spark, data_dir)))
+    folder = store.write_version(weeks, Warehouse(scratch_folder(spark, "momentum")).table("weekly_momentum"))
+    return store.read_version(spark, folder, weeks.schema)
+
+
 def category_trends_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repositories seen, newcomers and stars gained per week and category."""
     return trends.category_trends_weekly(_payloads(spark, data_dir))

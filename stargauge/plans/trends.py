@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..functions import exprs
+from ..operators.cleaning import filter_and_fill, latest_per_id
 from ..operators.ranking import grouped_position
-from ..operators.scoring import CATEGORY_SQL
+from ..operators.scoring import CATEGORY_SQL, with_scores
 from ..sources import payloads as payload_parsing
 from ..sources.payloads import PARSE_REPO_PAYLOADS_SQL
 
@@ -16,16 +17,20 @@ GROWTH_COLUMNS = ("week_start", "id", "full_name", "stars", "previous_week", "pr
                   "gain_per_week")
 
 
+def star_observations(payloads: DataFrame) -> DataFrame:
+    """Parsed rows that say how many stars a repository had."""
+    return payload_parsing.parse_annotated(payload_parsing.annotate(payloads).where("_j.stargazers_count is not null"))
+
+
 def weekly_observations(payloads: DataFrame) -> DataFrame:
     """Per repository and week (from Monday, by fetch time): its last observed stars, name and topics.
 
     A landed row without a star count observes nothing. Observations of one moment are settled
     by more stars, then by the greater name.
     """
-    seen = payload_parsing.annotate(payloads).where("_j.stargazers_count is not null")
     last = F.max(F.struct("fetched_at", "stars", "full_name",
                           F.coalesce("topics", F.array().cast("array<string>")).alias("topics")))
-    return (payload_parsing.parse_annotated(seen)
+    return (star_observations(payloads)
             .groupBy(F.date_trunc("week", "fetched_at").cast("date").alias("week_start"), "id").agg(last.alias("_l"))
             .select("week_start", "id", "_l.full_name", "_l.stars", "_l.topics"))
 
@@ -55,6 +60,32 @@ def category_trends_weekly(payloads: DataFrame) -> DataFrame:
                  F.sum(F.coalesce("star_gain", F.lit(0))).alias("star_gain")))
 
 
+def weekly_momentum(parsed: DataFrame) -> DataFrame:
+    """Momentum and place of every repository at the end of each week, and how both have changed.
+
+    ``parsed`` has parsed payload rows. Weeks start on Monday and go by fetch time. A repository counts from the
+    week it was first seen, with its latest row until then, also in weeks that did not see it. Each
+    week is a population of its own, and all weeks are scored in one job.
+    """
+    week = F.date_trunc("week", "fetched_at").cast("date")
+    rows = filter_and_fill(parsed.withColumn("readme_content", F.lit(""))).withColumn("week_start", week)
+    ties = [F.col(c) for c in ("fetched_at", "stars", "forks", "open_issues", "pushed_at", "created_at", "full_name")]
+    narrow = rows.select("week_start", "id", "full_name", "stars", "forks", "open_issues", "pushed_at", "created_at", "fetched_at",
+                         F.array().cast("array<string>").alias("topics"))
+    seen = latest_per_id(narrow, ties, ["week_start", "id"])
+    last_week = F.lit(rows.agg(F.max("week_start")).first()[0]).cast("date")
+    until = F.coalesce(F.date_sub(F.lead("week_start").over(Window.partitionBy("id").orderBy("week_start")), 7), last_week)
+    held = (seen.withColumn("_weeks", F.sequence("week_start", until, F.expr("interval 7 days")))
+            .withColumn("week_start", F.explode("_weeks")).drop("_weeks"))
+    week_end = F.date_add("week_start", 7).cast("timestamp_ntz")
+    scored = with_scores(held, as_of=week_end, group="week_start").select("week_start", "id", "full_name", F.col("momentum_score").cast("float"))
+    placed = grouped_position(scored, ["week_start"], [F.desc("momentum_score"), F.asc("id")])
+    before = Window.partitionBy("id").orderBy("week_start")
+    change = F.col("momentum_score").cast("double") - F.lag("momentum_score").over(before).cast("double")
+    return placed.select("week_start", "id", "full_name", "momentum_score", "position", F.lag("position").over(before).alias("previous_position"),
+                         F.round(change, 4).cast("float").alias("score_change"))
+
+
 def release_cadence(releases: DataFrame, as_of=config.DEFAULT_AS_OF) -> DataFrame:
     """Count, first and latest release, median and longest gap between releases per repository.
 
