@@ -1,9 +1,9 @@
 """Rates at which to repeat or thin out documents so that a corpus meets target domain weights.
 
 A word classifier learnt from a labelled table gives every document a probability for each
-domain, so a document counts towards several. Newton steps over all documents then find
-rates, within their bounds, for which the expected tokens of every domain meet their targets,
-with as little change as they need. A step's only traffic is a few sums per domain.
+domain, so a document counts towards several. Projected-gradient least squares over all
+documents then fits rates, within their bounds, for which the expected tokens of every domain
+meet their targets. A step's only traffic is a few sums per domain.
 """
 
 from __future__ import annotations
@@ -98,12 +98,15 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, labelled_rows: int = LABEL
 
 
 def rates(odds: np.ndarray, steps: list[np.ndarray], repeats: float = 1.0) -> np.ndarray:
-    """Every document's rate, from 0 to ``repeats``, follows from its domain probabilities and the common steps from one."""
-    return np.clip(1 - odds @ np.sum([np.zeros(odds.shape[1]), *steps], axis=0), 0, repeats)
+    """Every document's rate: from one, each step moves it by its domain probabilities and back into 0 to ``repeats``."""
+    rate = np.full(len(odds), min(1.0, repeats))
+    for step in steps:
+        rate = np.clip(rate - odds @ step, 0, repeats)
+    return rate
 
 
 class Mixture(NamedTuple):
-    """A fitted classifier and the steps from a rate of one to each document's final rate."""
+    """A fitted classifier and the gradient steps from a rate of one to each document's final rate."""
 
     classifier: DomainClassifier
     steps: list[np.ndarray]
@@ -158,46 +161,53 @@ def fit_mixture(docs: DataFrame, labelled: DataFrame, targets: dict[str, float],
         limited[:] = False  # limits that add up to all tokens are met only exactly
     excess = _excess(weights, limited)
 
-    def tried(prices: list[np.ndarray]) -> list[tuple[float, np.ndarray, np.ndarray]]:
-        """For each choice of prices: its cost, tokens per domain, and how many each two domains share in documents whose rate can move."""
-        names = ["cost", *(f"sum_{i}" for i in range(width + width * width))]
+    def tried(steps: list[np.ndarray]) -> list[tuple[float, np.ndarray, np.ndarray]]:
+        """For each choice of the next step: how far rates are from one, tokens per domain, and how many each two domains share in documents within bounds."""
+        names = ["change", *(f"sum_{i}" for i in range(width + width * width))]
 
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros((len(prices), len(names)))
+            sums = np.zeros((len(steps), len(names)))
             for batch in batches:
                 odds, n = batch.column(1).flatten().to_numpy().reshape(batch.num_rows, width), batch.column(0).to_numpy()
-                for i, price in enumerate(prices):
-                    rate, paid = rates(odds, [excess @ price], repeats), odds @ (excess @ price)
-                    free = odds * (n * (paid <= 1) * (1 - paid <= repeats))[:, None]
-                    sums[i] += np.concatenate(([-n @ ((rate - 1) ** 2 / 2 + rate * paid)], (rate * n) @ odds, (free.T @ odds).ravel()))
-            yield pa.RecordBatch.from_arrays([pa.array(range(len(prices)), pa.int32()), *map(pa.array, sums.T)], ["choice", *names])
+                before = rates(odds, mixture.steps, repeats)
+                for i, step in enumerate(steps):
+                    wanted = before - odds @ step
+                    rate = np.clip(wanted, 0, repeats)
+                    free = odds * (n * (wanted == rate))[:, None]
+                    sums[i] += np.concatenate(([n @ (rate - 1) ** 2], (rate * n) @ odds, (free.T @ odds).ravel()))
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(steps)), pa.int32()), *map(pa.array, sums.T)], ["choice", *names])
 
         found = members.select("n_tokens", "odds").mapInArrow(add, "choice int, " + ", ".join(f"{x} double" for x in names)).groupBy("choice").agg(*(F.sum(x).alias(x) for x in names)).collect()
         found = {r["choice"]: np.array(r[1:]) for r in found}
-        found = [found.get(i, np.zeros(len(names))) for i in range(len(prices))]
+        found = [found.get(i, np.zeros(len(names))) for i in range(len(steps))]
         return [(x[0], x[1:width + 1], x[width + 1:].reshape(width, width)) for x in found]
 
-    # Every domain gets a price for its excess, and a document's rate falls by what it pays. The best
-    # prices minimise a convex cost; a small charge on them keeps those of unattainable targets finite.
-    price = np.zeros(width)
-    (cost, now, common), = tried([price])
+    def missed(tokens: np.ndarray) -> np.ndarray:
+        """Tokens by which every domain misses its share; one below its limit misses nothing."""
+        return np.where(limited, np.maximum(0, tokens @ excess), tokens @ excess)
+
+    # The gradient of the squared misses moves a document's rate by its domain probabilities times one
+    # number per domain. Weighting the squares by what documents within their bounds have in common makes
+    # domains of any size converge alike. Of several step lengths the best is taken, as long as what it
+    # gains outweighs the documents that it changes.
+    (change, now, common), = tried([np.zeros(width)])
     charge = 1e-4 * now.sum()
+    cost = change + missed(now) @ missed(now) / max(charge, 1e-300)
     for _ in range(most_steps):
-        slope = charge * price - now @ excess
-        moving = ~limited | (price > 0) | (slope < 0)
-        if np.abs(slope[moving]).max(initial=0) <= tolerance * now.sum():
+        misses = missed(now)
+        if np.abs(misses).max(initial=0) <= tolerance * now.sum():
             break
-        curve = (excess.T @ common @ excess + charge * np.eye(width))[np.ix_(moving, moving)]
-        step = np.zeros(width)
-        step[moving] = -np.linalg.solve(curve, slope[moving])
-        choices = [np.where(limited, np.maximum(0, price + step / 2 ** k), price + step / 2 ** k) for k in range(8)]
+        moving = misses != 0
+        slope = np.zeros(width)
+        slope[moving] = np.linalg.solve((excess.T @ common @ excess + charge * np.eye(width))[np.ix_(moving, moving)], misses[moving])
+        choices = [excess @ slope / 2 ** k for k in range(8)]
         results = tried(choices)
-        costs = [x[0] + charge * (p @ p) / 2 for x, p in zip(results, choices)]
+        costs = [x[0] + missed(x[1]) @ missed(x[1]) / charge for x in results]
         best = int(np.argmin(costs))
         if costs[best] >= cost:
             break
-        mixture.steps.append(excess @ (choices[best] - price))
-        price, cost, (_, now, common) = choices[best], costs[best], results[best]
+        mixture.steps.append(choices[best])
+        cost, (_, now, common) = costs[best], results[best]
     return mixture, members
 
 

@@ -200,6 +200,21 @@ def test_rates_within_their_bounds_meet_the_targets(spark, data_root):
         assert abs(tokens[domain] / sum(tokens.values()) - target) < 0.002
 
 
+def test_rates_equal_those_of_minute_steps_on_one_machine(spark):
+    rng = random.Random(7)
+    rows = [(i, prose(rng, rng.randint(5, 60), "abcde" if i % 3 else "defgh"), "a" if i % 3 else "b") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    mixture, members = mixing.fit_mixture(docs, docs.select("doc_id", "domain"), {"a": 0.4, "b": 0.6})
+    members = members.toPandas()
+    odds, n, share = np.stack(members["odds"]), members["n_tokens"].to_numpy(), np.array([0.4, 0.6])
+    rate = np.ones(len(n))
+    for _ in range(5000):
+        tokens = (rate * n) @ odds
+        miss = tokens - share * tokens.sum()
+        rate = np.clip(rate - 0.01 * odds @ (miss - share @ miss) / n.sum(), 0, 1)
+    assert np.abs(rate - mixing.rates(odds, mixture.steps)).max() < 0.02
+
+
 def test_context_probabilities_add_up_to_one():
     shares = np.full(language_model.UNITS, 1 / language_model.UNITS)
     one, two, total = language_model.LogBilinear(shares).tables()
