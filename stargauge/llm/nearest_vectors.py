@@ -2,8 +2,9 @@
 
 Fast pseudo-rotations (random signs, then a Hadamard transform, three times) turn each unit
 vector; the signed axis it lies closest to is its bucket. Every table has its own rotation.
-Queries look into the buckets of several nearest axes per table, and what they find there is
-ranked by its exact inner product.
+Buckets are kept apart by ranges of length: among vectors of about one length, the largest
+inner product belongs to the smallest angle. Queries look into the buckets of several nearest
+axes per table and range, and what they find there is ranked by its exact inner product.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from .words import mix
 
 BLOCK_ROWS = 4096
 BLOCK_QUERIES = 1024
+RANGES = 1 << 13  # more than the powers of the square root of two that a double can hold
 
 
 def _hadamard(x: np.ndarray) -> np.ndarray:
@@ -32,10 +34,18 @@ def _hadamard(x: np.ndarray) -> np.ndarray:
     return x / np.sqrt(width)
 
 
+def length_range(vectors: np.ndarray) -> np.ndarray:
+    """The power of the square root of two nearest to each vector's length, counted from the least."""
+    largest = np.abs(vectors).max(axis=1)
+    rest = np.linalg.norm(vectors / largest[:, None], axis=1)  # squares of the components themselves may overflow
+    return np.round(2 * (np.log2(largest) + np.log2(rest))).astype(np.int64) + RANGES // 2
+
+
 def axis_scores(vectors: np.ndarray, number: int) -> np.ndarray:
     """How close each vector lies to every signed axis after the rotation of one table."""
     width = 1 << max(0, (vectors.shape[1] - 1).bit_length())
     turned = np.zeros((len(vectors), width))
+    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     turned[:, :vectors.shape[1]] = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     for k in range(3):
         signs = mix(np.arange(width, dtype=np.uint64) + np.uint64(1_000_003 * (3 * number + k + 1))) & np.uint64(1)
@@ -43,24 +53,48 @@ def axis_scores(vectors: np.ndarray, number: int) -> np.ndarray:
     return np.concatenate((turned, -turned), axis=1)
 
 
-def _hashed(points: DataFrame, tables: int, probes: int) -> DataFrame:
-    """(cell, point, embedding): a vector under the nearest ``probes`` axes of every table."""
+def _by_size(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch, np.ndarray]]:
+    """(components, rows, vectors) for some rows at a time whose vectors, in column 1, have equally many components."""
+    for batch in batches:
+        sizes = np.array([len(v) for v in batch.column(1)])
+        for size in np.unique(sizes).tolist():
+            rows = np.flatnonzero(sizes == size)
+            for at in range(0, len(rows), 1000):
+                part = batch.take(pa.array(rows[at:at + 1000]))
+                yield size, part, np.asarray(part.column(1).flatten(), dtype=float).reshape(-1, size)
+
+
+def range_counts(points: DataFrame) -> dict[int, dict[int, int]]:
+    """Vectors of each range of length, by number of components."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for size, _, vectors in _by_size(batches):
+            found, n = np.unique(length_range(vectors), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array([size] * len(found), pa.int32()), pa.array(found), pa.array(n)], ["size", "range", "n"])
+
+    counts: dict[int, dict[int, int]] = {}
+    for r in points.select("point", "embedding").mapInArrow(count, "size int, range long, n long").groupBy("size", "range").agg(F.sum("n").alias("n")).collect():
+        counts.setdefault(r["size"], {})[r["range"]] = r["n"]
+    return counts
+
+
+def _hashed(points: DataFrame, tables: int, probes: dict[int, dict[int, int]] | None = None) -> DataFrame:
+    """(cell, point, embedding): a vector under the nearest axis of every table, in its range of length.
+
+    With ``probes``, by number of components and range, under that many axes in every range.
+    """
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = np.array([len(v) for v in batch.column(1)])
-            for size in np.unique(sizes).tolist():
-                rows = np.flatnonzero(sizes == size)
-                for at in range(0, len(rows), 1000):
-                    part = batch.take(pa.array(rows[at:at + 1000]))
-                    vectors = np.asarray(part.column(1).flatten(), dtype=float).reshape(-1, size)
-                    for number in range(tables):
-                        near = axis_scores(vectors, number)
-                        wanted = min(probes, near.shape[1])
-                        axes = np.argpartition(-near, wanted - 1, axis=1)[:, :wanted] if wanted < near.shape[1] else np.tile(np.arange(wanted), (len(near), 1))
-                        cells = (size * tables + number) * (1 << 20) + axes
-                        again = part.take(pa.array(np.repeat(np.arange(len(part)), wanted)))
-                        yield pa.RecordBatch.from_arrays([pa.array(cells.ravel()), again.column(0), again.column(1)], ["cell", "point", "embedding"])
+        for size, part, vectors in _by_size(batches):
+            own = length_range(vectors)[:, None]
+            for number in range(tables):
+                near = axis_scores(vectors, number)
+                for span, wanted in [(own, 1)] if probes is None else probes[size].items():
+                    wanted = min(wanted, near.shape[1])
+                    axes = np.argpartition(-near, wanted - 1, axis=1)[:, :wanted] if wanted < near.shape[1] else np.tile(np.arange(wanted), (len(near), 1))
+                    cells = (((size * tables + number) * RANGES + span) << 20) + axes
+                    again = part.take(pa.array(np.repeat(np.arange(len(part)), wanted)))
+                    yield pa.RecordBatch.from_arrays([pa.array(cells.ravel()), again.column(0), again.column(1)], ["cell", "point", "embedding"])
 
     return points.select("point", "embedding").mapInArrow(place, "cell long, point long, embedding array<double>")
 
@@ -102,8 +136,8 @@ def nearest(vectors: DataFrame, queries, k: int = 20, tables: int = 16, probes:
     """The ``k`` nearest other rows of every query row by largest inner product.
 
     ``vectors`` has ``vec_id`` and ``embedding``; ``queries`` is a condition on its rows. Each query
-    looks into ``probes`` buckets of each of ``tables`` tables, more where that would show it
-    fewer than about ``least_rows`` vectors per table. Returns query_id, rank from 1, vec_id and
+    looks into ``probes`` buckets of each of ``tables`` tables for every range of length, more where
+    that would show it fewer than about ``least_rows`` vectors per table and range. Returns query_id, rank from 1, vec_id and
     score, nearest first, ties to the smaller vec_id; fewer rows if no more were found.
 
     Vectors that are null, empty, zero or hold null or non-finite components take no part, nor
@@ -118,11 +152,10 @@ def nearest(vectors: DataFrame, queries, k: int = 20, tables: int = 16, probes:
     points = saved(rows.groupBy("embedding").agg(F.min("vec_id").alias("point"), F.max("asks").alias("asks")), "points")
     members = saved(rows.join(points.select("embedding", "point"), "embedding").select("vec_id", "point", "asks").distinct(), "members")
 
-    count = points.count()
-    width = 2 * (1 << max(0, ((points.agg(F.max(F.size("embedding"))).first()[0] or 1) - 1).bit_length()))
-    probes = max(probes, -(-least_rows * width // max(count, 1)))
-    index = saved(_hashed(points, tables, 1), "index")
-    asked = _hashed(points.where("asks"), tables, probes)
+    axes = lambda size: 2 << max(0, (size - 1).bit_length())
+    asks = {size: {span: max(probes, -(-least_rows * axes(size) // n)) for span, n in found.items()} for size, found in range_counts(points).items()}
+    index = saved(_hashed(points, tables), "index")
+    asked = _hashed(points.where("asks"), tables, asks)
 
     # One more than asked for, as a query finds itself. Of equal vectors only the smallest ids can be among the k.
     best = (_best_in_blocks(index, asked, k + 1).groupBy("ask", "point").agg(F.max("score").alias("score"))

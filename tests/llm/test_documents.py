@@ -153,6 +153,19 @@ def test_nearest_vectors_equal_brute_force_on_a_small_table(spark):
     assert set(found) == set(range(0, 150, 10))
 
 
+def test_long_vectors_are_found_among_many(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(20_000, 32))
+    x *= (rng.lognormal(size=len(x)) / np.linalg.norm(x, axis=1))[:, None]
+    vectors = spark.createDataFrame(pa.table({"vec_id": range(len(x)), "embedding": x.tolist()}))
+    out = nearest_vectors.nearest(vectors, F.col("vec_id") % 200 == 0, k=10, least_rows=40).toPandas()
+    found = out.groupby("query_id")["vec_id"].agg(set)
+    scores = x[::200] @ x.T
+    scores[np.arange(100), np.arange(0, 20_000, 200)] = -np.inf
+    best = np.argsort(-scores, axis=1)[:, :10]
+    assert np.mean([len(found[200 * i] & set(b.tolist())) / 10 for i, b in enumerate(best)]) > 0.9
+
+
 def test_models_hold_on_held_out_documents(spark, data_root):
     folder = f"{data_root}/sf0.01"
     truth = {r.doc_id: r.quality for r in spark.read.parquet(f"{folder}/labels.parquet").collect()}
