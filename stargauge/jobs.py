@@ -574,6 +574,11 @@ def weekly_star_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read_version(spark, folder, growth.schema)
 
 
+def forecast_stars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stars that every repository should have four weeks after the newest landed fetch."""
+    return trends.forecast_stars(_payloads(spark, data_dir))
+
+
 def weekly_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Momentum and place of every repository from week to week, written and read back. Every run covers
     all landed rows, so late ones correct earlier weeks."""

@@ -1,4 +1,4 @@
-"""Trends over time: weekly star growth, categories by week, and how regularly releases come."""
+"""Trends over time: weekly star growth, star forecasts, categories by week, and how regularly releases come."""
 
 from __future__ import annotations
 
@@ -49,6 +49,34 @@ def weekly_star_growth(payloads: DataFrame) -> DataFrame:
     return star_growth(weekly_observations(payloads)).select(*GROWTH_COLUMNS)
 
 
+def forecast_stars(payloads: DataFrame, days_ahead: int = 28, half_life_days: float = 28.0) -> DataFrame:
+    """Stars of every repository ``days_ahead`` days after the newest landed fetch.
+
+    A straight line through the last observation of each day gives the stars gained per day; an
+    observation counts half as much as one made ``half_life_days`` later. The forecast goes on from
+    the newest observation at that pace and never falls below zero. A repository observed for less
+    than a day keeps the pace of its whole life so far, or stands still if its age is unknown.
+    """
+    end = F.lit(payloads.agg(F.max("fetched_at")).first()[0]).cast("timestamp_ntz")
+    latest = F.max(F.struct("fetched_at", "stars", "full_name", "created_at")).alias("_l")
+    days = (star_observations(payloads).where("id is not null and fetched_at is not null")
+            .groupBy("id", F.to_date("fetched_at")).agg(latest).select("id", "_l.*"))
+    since = lambda then, until: F.timestamp_diff("SECOND", then, until) / F.lit(86_400.0)
+    x, y, w = F.col("_x"), F.col("stars"), F.col("_w")
+    sums = (days.withColumn("_x", -since(F.col("fetched_at"), end)).withColumn("_w", F.pow(F.lit(2.0), x / half_life_days))
+            .groupBy("id").agg(latest, (F.max(x) - F.min(x)).alias("days"), F.sum(w).alias("_s"), F.sum(w * x).alias("_sx"), F.sum(w * y).alias("_sy"),
+                               F.sum(w * x * x).alias("_sxx"), F.sum(w * x * y).alias("_sxy")))
+    line = F.expr("try_divide(_s * _sxy - _sx * _sy, _s * _sxx - _sx * _sx)")
+    life = F.col("stars") / F.greatest(F.lit(1.0), since(F.col("created_at"), F.col("fetched_at")))
+    pace = F.coalesce(F.when(F.col("days") >= 1, line).otherwise(life), F.lit(0.0))
+    ahead = since(F.col("fetched_at"), end) + days_ahead
+    return (sums.select("*", "_l.*").withColumn("stars_per_day", pace)
+            .withColumn("forecast_stars", F.greatest(F.lit(0), F.round(F.col("stars") + F.col("stars_per_day") * ahead).cast("long")))
+            .select("id", "full_name", F.col("fetched_at").alias("observed_at"), "stars", "stars_per_day",
+                    (end + F.expr(f"interval {int(days_ahead)} days")).alias("forecast_at"), "forecast_stars",
+                    (F.col("forecast_stars") - F.col("stars")).alias("expected_gain")))
+
+
 def category_trends_weekly(payloads: DataFrame) -> DataFrame:
     """Repositories seen, newcomers and stars gained per week and category.
 
