@@ -418,24 +418,18 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return exported.table
 
 
-# Runs applied per persisted replay step: a restart loses at most one step of work.
-REPLAY_RUNS_PER_STEP = 30
-
-
 def replay_ingest_runs(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The raw table rebuilt from empty by applying every landed run in order.
 
-    Given the ``warehouse`` folder of a stopped replay, only runs after its last step are applied.
+    Given the ``warehouse`` folder of a stopped replay, only runs after its last one are applied.
     """
     prepare(spark)
     result = pipeline.replay_ingest_runs(
         spark, tables.read_table(spark, data_dir, "repo_payloads"),
-        tables.read_table(spark, data_dir, "readme_payloads"), Warehouse(warehouse or scratch_folder(spark, "replay")),
-        runs_per_step=REPLAY_RUNS_PER_STEP)
+        tables.read_table(spark, data_dir, "readme_payloads"), Warehouse(warehouse or scratch_folder(spark, "replay")))
     return result.table
 
 
-
 def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts the latest ingestion run reports."""
     payloads, run = _latest_run(spark, data_dir)

@@ -10,8 +10,9 @@ plus its new rising repositories; the batch replaces its ids in the raw table. R
 reuse chains across runs (a README stored less than 24 hours before a run is kept, and
 keeping it renews its age), so applying runs R1..Rk one after another equals a single
 job that, per id, follows the chain of consecutive reuses back to the run whose README
-was actually taken from the landed fetches. ``apply_runs`` computes that in one pass;
-``replay_ingest_runs`` persists the table after every step so a stopped backfill resumes.
+was actually taken from the landed fetches. ``batch_rows`` computes that in one pass;
+``replay_ingest_runs`` works out many runs that way and then commits them one by one to a
+change log, so a stopped replay goes on with the run after the last one committed.
 """
 
 from __future__ import annotations
@@ -21,13 +22,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import config
 from ..functions import exprs
 from ..operators import discovery, scoring
 from ..operators.discovery import (CANDIDATES_CTE, CLOCK_CTE, DISCOVERED_CTE, LATEST_RUN_CTE, PARSED_CTE,
                                    RISING_CTE)
-from ..operators.upsert import upsert_raw_repos
+from ..operators.upsert import newest_batch, upsert_raw_repos
 from ..sources import payloads as payload_parsing
 from ..sources import schemas, store
 from ..sources.payloads import REJECT_PAYLOADS_SQL
@@ -94,17 +96,17 @@ def batches(parsed: DataFrame, clock: DataFrame, run: int | None = None,
     return discovery.merge_candidates(discovered, fresh_rising, parsed, run)
 
 
-def apply_runs(stored: DataFrame, candidates: DataFrame, clock: DataFrame,
-               readme_payloads: DataFrame) -> DataFrame:
-    """The raw table after applying the batches of several runs in run order.
+def batch_rows(stored: DataFrame, candidates: DataFrame, clock: DataFrame, readme_payloads: DataFrame,
+               every_run: bool = False) -> DataFrame:
+    """The rows that the batches of several runs, applied in run order, leave in the raw table,
+    with their READMEs; with ``every_run`` also those that a later run replaces.
 
     Per id and run: the README is reused when the table before that run holds a README
     for the id fetched at most 24 hours before the run's ``as_of`` (the previous batch row
     of the id, or for its first batch a fresh stored README); otherwise it is the newest
-    landed README for the batch row's name, decoded, or ''. The final row of an id is its
-    last batch row; its README comes from the run where its chain of reuses started.
+    landed README for the batch row's name, decoded, or ''. So a row's README comes from
+    the run where its chain of reuses started.
     """
-    spark = candidates.sparkSession
     window_hours = F.expr(f"INTERVAL {config.README_REUSE_HOURS} HOURS")
     rows = candidates.join(clock, "run_id")
     by_id = Window.partitionBy("id").orderBy("run_id")
@@ -131,23 +133,22 @@ def apply_runs(stored: DataFrame, candidates: DataFrame, clock: DataFrame,
     rows = rows.withColumn("_source_run", F.max(F.when(~F.col("_reuse"), F.col("run_id"))).over(running))
     source = rows.select("id", F.col("run_id").alias("_source_run"),
                          F.col("full_name").alias("_source_name"), F.col("as_of").alias("_source_as_of"))
-    final = (rows.where(F.col("run_id") == F.col("_last_run"))
-             .join(source, ["id", "_source_run"], "left"))
-    # Landed READMEs: newest per (name, as_of) among the final rows that need one.
-    wanted = final.where(F.col("_source_run").isNotNull()) \
-        .select("id", F.col("_source_name").alias("full_name"), F.col("_source_as_of").alias("_as_of"))
+    kept = rows if every_run else rows.where(F.col("run_id") == F.col("_last_run"))
+    kept = kept.join(source, ["id", "_source_run"], "left")
+    # Landed READMEs: newest per (name, as_of) among the kept rows that need one.
+    wanted = kept.where(F.col("_source_run").isNotNull()) \
+        .select("id", "_source_run", F.col("_source_name").alias("full_name"), F.col("_source_as_of").alias("_as_of")).distinct()
     names = wanted.select("full_name").distinct()
     landed = readme_payloads.join(names, "full_name", "left_semi")
     matched = wanted.join(landed, "full_name").where(F.col("fetched_at") <= F.col("_as_of"))
-    newest = matched.groupBy("id").agg(F.max("fetched_at").alias("_newest"))
-    texts = (matched.join(newest, "id").where(F.col("fetched_at") == F.col("_newest"))
-             .select("id", exprs.decode_base64_text(F.col("content")).alias("_text"))
-             .groupBy("id").agg(F.max("_text").alias("_landed_readme")))
-    batch = final.join(texts, "id", "left").withColumn(
+    newest = matched.groupBy("id", "_source_run").agg(F.max("fetched_at").alias("_newest"))
+    texts = (matched.join(newest, ["id", "_source_run"]).where(F.col("fetched_at") == F.col("_newest"))
+             .select("id", "_source_run", exprs.decode_base64_text(F.col("content")).alias("_text"))
+             .groupBy("id", "_source_run").agg(F.max("_text").alias("_landed_readme")))
+    return kept.join(texts, ["id", "_source_run"], "left").withColumn(
         "readme_content",
         F.when(F.col("_source_run").isNull(), F.col("_stored_readme"))
         .otherwise(F.coalesce(F.col("_landed_readme"), F.lit(""))))
-    return upsert_raw_repos(stored, batch)
 
 
 def _parsed_and_rejects(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -173,7 +174,7 @@ def ingest_repos(spark: SparkSession, payloads: DataFrame, readme_payloads: Data
     clock = _clock(payloads, run, as_of)
     candidates = batches(parsed, clock, run, limit).checkpoint(eager=True)
     written = candidates.count()
-    table = apply_runs(stored, candidates, clock, readme_payloads)
+    table = upsert_raw_repos(stored, batch_rows(stored, candidates, clock, readme_payloads))
     # The next version number: re-ingesting an older run still becomes the current table.
     folder = store.write_version(table, warehouse.table("raw_repos"))
     return RunResult(store.read_version(spark, folder, schemas.RAW_REPOS), written, folder)
@@ -186,36 +187,42 @@ def upsert_batch(spark: SparkSession, stored: DataFrame, batch: DataFrame, wareh
     return RunResult(store.read_version(spark, folder, schemas.RAW_REPOS), batch.count(), folder)
 
 
+REPLAYED = T.StructType([*schemas.RAW_REPOS.fields, T.StructField("batch", T.LongType())])
+
+
 def replay_ingest_runs(spark: SparkSession, payloads: DataFrame, readme_payloads: DataFrame,
-                       warehouse: Warehouse, runs_per_step: int = 1,
+                       warehouse: Warehouse, runs_per_step: int = 30,
                        limit: int | None = config.REPOS_PER_TOPIC) -> RunResult:
     """Rebuild the raw table from an empty one by applying every landed run in order.
 
-    Each step applies the next ``runs_per_step`` runs (each with its own latest fetch as
-    ``as_of``) in one job and persists the table under the step's last run id. A stopped
-    replay restarts from the newest persisted table.
+    The batches of ``runs_per_step`` runs (each with its own latest fetch as ``as_of``) are worked
+    out in one job and written by run. Then each run is committed in turn, as its own change of
+    the table: a write as large as its batch. A stopped replay, called again with the same
+    warehouse, goes on with the run after the last one committed. The finished table becomes
+    the warehouse's newest raw table.
     """
     runs = [r[0] for r in payloads.select("run_id").distinct().orderBy("run_id").collect()]
-    table_path = warehouse.table("raw_repos")
-    latest = store.latest_version(spark, table_path)
-    if latest is None:
-        current, done = store.empty(spark, schemas.RAW_REPOS), None
-    else:
-        done, folder = latest
-        current = store.read_version(spark, folder, schemas.RAW_REPOS)
+    changes_path, settle = warehouse.table("replayed_runs"), newest_batch(["id"])
+    done = max(store.committed_versions(spark, changes_path), default=None)
     pending = [r for r in runs if done is None or r > done]
     written = 0
     for start in range(0, len(pending), max(1, runs_per_step)):
         step = pending[start:start + max(1, runs_per_step)]
         step_rows = payloads.where(F.col("run_id").isin(step))
-        parsed, rejects = _parsed_and_rejects(step_rows)
+        parsed, _ = _parsed_and_rejects(step_rows)
         clock = discovery.run_clock(step_rows)
         candidates = batches(parsed, clock, None, limit).checkpoint(eager=True)
         written += candidates.count()
-        table = apply_runs(current, candidates, clock, readme_payloads)
-        folder = store.write_version(table, table_path, number=step[-1])
-        current = store.read_version(spark, folder, schemas.RAW_REPOS)
-    return RunResult(current, written)
+        current = settle(store.read_changes(spark, changes_path, REPLAYED))
+        rows = batch_rows(current, candidates, clock, readme_payloads, every_run=True)
+        rows = conform(rows.withColumn("batch", F.col("run_id")), REPLAYED).hint("rebalance", "batch")
+        by_run = store.read_version(
+            spark, store.write_version(rows, warehouse.table("replay_steps"), partition_by="batch"), REPLAYED)
+        for run in step:
+            store.append_changes(by_run.where(F.col("batch") == run), changes_path, run, settle)
+    table = conform(settle(store.read_changes(spark, changes_path, REPLAYED)), schemas.RAW_REPOS)
+    folder = store.write_version(table, warehouse.table("raw_repos"))
+    return RunResult(store.read_version(spark, folder, schemas.RAW_REPOS), written, folder)
 
 
 def transform_repos(spark: SparkSession, raw: DataFrame, contributors: DataFrame | None,

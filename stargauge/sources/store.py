@@ -63,18 +63,19 @@ def latest_version(spark: SparkSession, table_path: str) -> tuple[int, str] | No
     return number, versions[number]
 
 
-def write_version(df: DataFrame, table_path: str, number: int | None = None) -> str:
+def write_version(df: DataFrame, table_path: str, number: int | None = None, partition_by: str | None = None) -> str:
     """Write ``df`` as a new version of the table and return its folder.
 
     ``number`` defaults to one past the newest committed version. Passing an explicit
-    number (for example a run id) makes reruns land on the same version.
+    number (for example a run id) makes reruns land on the same version. With ``partition_by``
+    the rows of each value of that column get a subfolder of their own.
     """
     spark = df.sparkSession
     if number is None:
         latest = latest_version(spark, table_path)
         number = 1 if latest is None else latest[0] + 1
     folder = f"{table_path.rstrip('/')}/{number:012d}-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(folder)
+    df.write.mode("errorifexists").parquet(folder, partitionBy=partition_by)
     return folder
 
 

@@ -17,7 +17,6 @@ a stop neither lose nor re-apply rows. No watermark is set: late rows always cou
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +26,7 @@ from pyspark.sql import types as T
 from .. import config
 from ..functions import exprs
 from ..operators.scoring import CATEGORY_SQL
+from ..operators.upsert import newest_batch
 from ..sources import payloads as payload_parsing
 from ..sources import schemas, store
 from ..sources.payloads import ANNOTATED_PAYLOADS_SQL, PARSE_REPO_PAYLOADS_SQL
@@ -68,17 +68,6 @@ def _applied(spark: SparkSession, table_path: str, batch_id: int) -> bool:
     return batch_id + 1 in store.committed_versions(spark, table_path)
 
 
-def newest_batch(key: list[str]) -> Callable[[DataFrame], DataFrame]:
-    """Keeps the rows that each ``key`` had in its newest ``batch``; a batch has one row per key."""
-
-    def settle(changes: DataFrame) -> DataFrame:
-        others = [c for c in changes.columns if c not in ("batch", *key)]
-        newest = F.max_by(F.struct("batch", *others), F.col("batch")).alias("_b")
-        return changes.groupBy(*key).agg(newest).select(*[F.col(c) if c in key else F.col(f"_b.{c}").alias(c) for c in changes.columns])
-
-    return settle
-
-
 def _seed_rank(topic) -> F.Column:
     return F.coalesce(exprs.topic_index(topic), F.lit(_NOT_SEED))
 

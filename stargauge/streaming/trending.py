@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from ..operators.upsert import newest_batch
 from ..sources import payloads as payload_parsing
 from ..sources import store
 from ..sources.payloads import PARSE_REPO_PAYLOADS_SQL
-from .payload_stream import StreamPaths, newest_batch, read_payload_stream, run_to_end
+from .payload_stream import StreamPaths, read_payload_stream, run_to_end
 
 MIN_GAIN = 50
 WINDOW_MICROS = 7 * 24 * 3600 * 1_000_000

@@ -52,14 +52,26 @@ def test_replay_equals_runs_applied_one_by_one(spark, landed, scratch):
     assert _rows(replayed.table) == _rows(table)
 
 
-def test_replay_resumes_after_a_stop(spark, landed, scratch):
+def test_a_stopped_replay_goes_on_with_the_next_run(spark, landed, scratch, monkeypatch):
     pay, readme, _ = landed
     warehouse = pipeline.Warehouse(scratch)
-    first = pay.where(F.col("run_id") <= 2)
-    pipeline.replay_ingest_runs(spark, first, readme, warehouse, runs_per_step=2)
-    resumed = pipeline.replay_ingest_runs(spark, pay, readme, warehouse, runs_per_step=2)
-    whole = pipeline.replay_ingest_runs(spark, pay, readme, pipeline.Warehouse(scratch + "/again"), runs_per_step=len(RUNS))
-    assert _rows(resumed.table) == _rows(whole.table)
+    append, committed = store.append_changes, []
+
+    def stop_at_the_third(df, path, number, settle):
+        if number == RUNS[2]:
+            raise InterruptedError
+        committed.append(number)
+        append(df, path, number, settle)
+
+    monkeypatch.setattr(store, "append_changes", stop_at_the_third)
+    with pytest.raises(InterruptedError):
+        pipeline.replay_ingest_runs(spark, pay, readme, warehouse)
+    monkeypatch.setattr(store, "append_changes", lambda df, path, number, settle: (
+        committed.append(number), append(df, path, number, settle)))
+    resumed = pipeline.replay_ingest_runs(spark, pay, readme, warehouse)
+    assert committed == list(RUNS)
+    whole = pipeline.replay_ingest_runs(spark, pay, readme, pipeline.Warehouse(scratch + "/again"), runs_per_step=1)
+    assert _rows(resumed.table) == _rows(whole.table) == _rows(pipeline.load_raw(spark, warehouse))
 
 
 def test_ingest_matches_step_by_step_flow_and_is_repeatable(spark, landed, scratch):

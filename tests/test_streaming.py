@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stargauge import config
 from stargauge.functions import exprs
+from stargauge.operators import upsert
 from stargauge.sources import payloads as payload_parsing
 from stargauge.sources import store, tables
 from stargauge.streaming import payload_stream, trending
@@ -127,7 +128,7 @@ def test_a_late_row_brings_an_alert_forward(spark, tmp_path):
 
 def test_a_change_log_is_compacted_and_reads_the_same(spark, scratch, monkeypatch):
     monkeypatch.setattr(store, "COMPACT_AFTER", 3)
-    settle = payload_stream.newest_batch(["id"])
+    settle = upsert.newest_batch(["id"])
     for number in range(1, 8):
         change = spark.createDataFrame([(number % 3, number, number), (None, -number, number)], "id long, value long, batch int")
         store.append_changes(change, f"{scratch}/log", number, settle)
