@@ -480,15 +480,21 @@ def batch_scatter_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_leaderboard_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every logged leaderboard request (categories, sort column, direction)."""
+    """The leaderboard of every distinct choice in the request log; ``request_boards`` says whose it is."""
     repos = scored_repos(spark, data_dir, readmes=False)
-    return requests.leaderboard_requests(repos, _requests(spark, data_dir, "leaderboard"))
+    return requests.boards(repos, requests.leaderboard_choices(_requests(spark, data_dir, "leaderboard")))
 
 
 def batch_drilldown_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every logged category drill-down request."""
+    """The drill-down list of every distinct choice in the request log; ``request_boards`` says whose it is."""
     repos = scored_repos(spark, data_dir, readmes=False)
-    return requests.drilldown_requests(repos, _requests(spark, data_dir, "drilldown"))
+    return requests.boards(repos, requests.drilldown_choices(_requests(spark, data_dir, "drilldown")))
+
+
+def request_boards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which leaderboard or drill-down list answers each logged request for one."""
+    board = requests.request_boards(requests.leaderboard_choices(_requests(spark, data_dir, "leaderboard")))
+    return board.unionByName(requests.request_boards(requests.drilldown_choices(_requests(spark, data_dir, "drilldown"))))
 
 
 def dashboard_visits(spark: SparkSession, data_dir: str) -> DataFrame:

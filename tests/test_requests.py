@@ -91,6 +91,13 @@ def test_drilldown_without_choice_shows_all(spark, odd):
     assert sorted(positions) == list(range(1, repos.count() + 1))
 
 
+def _answers(repos, choices):
+    """Rows of every request, by way of the board that answers it."""
+    boards = requests.boards(repos, choices).cache()
+    assert boards.select("board_id").distinct().count() <= choices.select("_order", "_cats").distinct().count()
+    return requests.request_boards(choices).join(boards, "board_id").drop("board_id").cache()
+
+
 def test_leaderboard_requests_match_single_view(spark, odd):
     repos, log, _ = odd
     asked = log.where("view = 'leaderboard'")
@@ -102,7 +109,7 @@ def test_leaderboard_requests_match_single_view(spark, odd):
          (-9, None, "maintenance_score", True)],
         "request_id long, categories array<string>, sort_by string, descending boolean")
     asked = asked.select("request_id", "categories", "sort_by", "descending").unionByName(extra)
-    batch = requests.leaderboard_requests(repos, asked).cache()
+    batch = _answers(repos, requests.leaderboard_choices(asked))
     for req in asked.collect():
         mine = batch.where(F.col("request_id") == req.request_id).drop("request_id")
         sort_by = req.sort_by or "stars"
@@ -119,7 +126,8 @@ def test_drilldown_requests_match_single_view(spark, odd):
     extra = spark.createDataFrame([(-1, None), (-2, []), (-3, ["Other AI", "x"])],
                                   "request_id long, categories array<string>")
     asked = asked.unionByName(extra)
-    batch = requests.drilldown_requests(repos, asked).cache()
+    batch = _answers(repos, requests.drilldown_choices(asked))
+    assert requests.boards(repos, requests.drilldown_choices(asked.limit(0))).count() == 0
     for req in asked.collect():
         mine = batch.where(F.col("request_id") == req.request_id).drop("request_id")
         assert _rows(mine) == _rows(views.category_drilldown(repos, req.categories)), req
