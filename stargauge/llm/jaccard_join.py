@@ -76,8 +76,9 @@ def _lists(arrays: list[np.ndarray], kind: type) -> pa.ListArray:
 
 def features(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Per document: a hash of its text, size and key of its set, prefix tokens under both orders, and a bitmap."""
+    # As logarithms, counts of any size fit into 24 bits and keep their order.
     counts = docs.sparkSession.sparkContext.broadcast(
-        [np.minimum(c, (1 << 24) - 1).astype(np.uint32) for c in token_counts(docs, words)])
+        [(np.log2(c + 1.0) * (1 << 18)).astype(np.uint32) for c in token_counts(docs, words)])
 
     def prefix(found: np.ndarray, order: int) -> np.ndarray:
         n = len(found)
