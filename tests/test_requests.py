@@ -1,11 +1,14 @@
 """Batch answers to logged requests equal the one-request views, request by request."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from stargauge import jobs
 from stargauge.operators import scoring
 from stargauge.plans import requests, views
+from stargauge.session import checkpoint_root
 from stargauge.sources import tables
 
 
@@ -131,3 +134,29 @@ def test_drilldown_requests_match_single_view(spark, odd):
     for req in asked.collect():
         mine = batch.where(F.col("request_id") == req.request_id).drop("request_id")
         assert _rows(mine) == _rows(views.category_drilldown(repos, req.categories)), req
+
+
+def _stored(spark, build):
+    """Bytes that building and counting a result leaves in the shared folder, and its row count."""
+    folder = Path(checkpoint_root(spark).removeprefix("file:"))
+    size = lambda: sum(p.stat().st_size for p in folder.rglob("*") if p.is_file())
+    before = size()
+    rows = build().count()
+    return size() - before, rows
+
+
+@pytest.fixture(scope="module")
+def many(spark):
+    return spark.range(3000).selectExpr(
+        "id", "concat('owner/repo', id) as full_name", "if(id % 2 = 0, 'NLP', 'Other AI') as category", "cast(id % 50 as int) as stars",
+        "1 as forks", "0.5D as momentum_score", "0.5D as maintenance_score", "3 as days_since_push", "4 as repo_age_days", "1D as stars_per_day").cache()
+
+
+def test_boards_of_many_choices_are_not_stored(spark, many):
+    labels = ["NLP", "Other AI", "AI Agents", "RAG / Retrieval", "Computer Vision", "ML Framework"]
+    choices = [(n, [x for k, x in enumerate(labels) if n >> k & 1], "stars", True) for n in range(1, 64)]
+    asked = lambda rows: requests.leaderboard_choices(
+        spark.createDataFrame(rows, "request_id long, categories array<string>, sort_by string, descending boolean"))
+    one, rows = _stored(spark, lambda: requests.boards(many, asked(choices[-1:])))
+    more, all_rows = _stored(spark, lambda: requests.boards(many, asked(choices)))
+    assert (rows, all_rows) == (3000, 32 * 3000) and more < 2 * one
