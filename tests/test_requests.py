@@ -152,6 +152,13 @@ def many(spark):
         "1 as forks", "0.5D as momentum_score", "0.5D as maintenance_score", "3 as days_since_push", "4 as repo_age_days", "1D as stars_per_day").cache()
 
 
+def test_answers_to_many_searches_are_not_stored(spark, many):
+    asked = lambda n: spark.range(n).selectExpr("id as request_id", "'Repo' as search_term")
+    one, rows = _stored(spark, lambda: requests.search_requests(many, asked(1)))
+    more, all_rows = _stored(spark, lambda: requests.search_requests(many, asked(60)))
+    assert (rows, all_rows) == (3000, 180000) and more < 2 * one
+
+
 def test_boards_of_many_choices_are_not_stored(spark, many):
     labels = ["NLP", "Other AI", "AI Agents", "RAG / Retrieval", "Computer Vision", "ML Framework"]
     choices = [(n, [x for k, x in enumerate(labels) if n >> k & 1], "stars", True) for n in range(1, 64)]
