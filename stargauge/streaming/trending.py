@@ -1,10 +1,9 @@
 """Alerts for repositories that gain stars unusually fast, from the payload stream.
 
-Spark keeps a state per repository: what was observed at each fetch time. A micro-batch adds
-its observations, late ones included, and the state is walked through once with the lowest
-stars of the last seven days at hand. Only the first alert counts and late rows can only
-bring it forward, so nothing after it is kept. Every micro-batch appends the alerts it
-changed to a change log.
+Spark's streaming aggregation keeps a state per repository: the distinct observations of it so
+far. After each micro-batch the repositories it touched, by late rows too, are walked through
+with the lowest stars of the last seven days at hand, and their first alerts are appended to a
+change log. As whole histories are judged, the newest alert of a repository counts.
 """
 
 from __future__ import annotations
@@ -12,10 +11,9 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..operators.upsert import newest_batch
 from ..sources import payloads as payload_parsing
@@ -26,52 +24,46 @@ from .payload_stream import StreamPaths, read_payload_stream, run_to_end
 MIN_GAIN = 50
 WINDOW_MICROS = 7 * 24 * 3600 * 1_000_000
 
-_OBSERVATION = "id long, time long, low int, high int, full_name string"
 _ALERT = "id long, full_name string, time long, stars int, gain long"
-_STATE = "times array<long>, lows array<int>, highs array<int>, names array<string>, alert string"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
-def combine(rows: pd.DataFrame) -> pd.DataFrame:
-    """One row per repository and fetch time: the lowest stars, and the highest with the greatest name that had them."""
-    best = rows.sort_values(["high", "full_name"]).groupby(["id", "time"], as_index=False).last()
-    low = rows.groupby(["id", "time"], as_index=False)["low"].min()
-    return best.drop(columns="low").merge(low, on=["id", "time"])[["id", "time", "low", "high", "full_name"]]
+def first_alert(times: list[int], stars: list[int], min_gain: int) -> tuple[int, int] | None:
+    """(place, gain) of the earliest observation whose stars exceed the lowest of the last seven days by ``min_gain``.
 
-
-def first_alert(times: list[int], lows: list[int], highs: list[int], min_gain: int) -> tuple[int, int] | None:
-    """(place, gain) of the earliest time whose stars exceed the lowest of the last seven days by ``min_gain``."""
-    window = deque()  # places whose lows rise; the first is the lowest of the window
+    Observations come by time, then stars; of those at the alert's time the last one is taken.
+    """
+    window = deque()  # places whose stars rise; the first is the lowest of the window
+    found = None
     for i, time in enumerate(times):
-        while window and lows[window[-1]] >= lows[i]:
+        if found and times[found[0]] != time:
+            break
+        while window and stars[window[-1]] >= stars[i]:
             window.pop()
         window.append(i)
         while times[window[0]] < time - WINDOW_MICROS:
             window.popleft()
-        if highs[i] - lows[window[0]] >= min_gain:
-            return i, highs[i] - lows[window[0]]
-    return None
-
-
-def _watch(min_gain: int):
-    def watch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        told, seen = "", list(batches)
-        if state.exists:
-            times, lows, highs, names, told = state.get
-            seen.append(pd.DataFrame({"id": key[0], "time": times, "low": lows, "high": highs, "full_name": names}))
-        seen = combine(pd.concat(seen, ignore_index=True)).sort_values("time")
-        columns = [seen[c].tolist() for c in ("time", "low", "high", "full_name")]
-        found = first_alert(*columns[:3], min_gain)
-        alert = []
-        if found:
-            place, gain = found
-            columns = [c[:place + 1] for c in columns]
-            alert = [key[0], columns[3][place], columns[0][place], columns[2][place], gain]
-        state.update((*columns, repr(alert)))
-        if alert and repr(alert) != told:
-            yield pd.DataFrame([alert], columns=["id", "full_name", "time", "stars", "gain"])
-
-    return watch
+        if stars[i] - stars[window[0]] >= min_gain:
+            found = i, stars[i] - stars[window[0]]
+    return found
+
+
+def first_alerts(histories: DataFrame, min_gain: int) -> DataFrame:
+    """The first alert of every repository that has one; ``seen`` holds its observations (time, stars, full_name)."""
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            alerts = []
+            for id_, times, stars, names in zip(*(c.to_pylist() for c in batch.columns)):
+                if found := first_alert(times, stars, min_gain):
+                    place, gain = found
+                    alerts.append((id_, names[place], times[place], stars[place], gain))
+            columns = zip(*alerts) if alerts else [()] * 5
+            kinds = (pa.int64(), pa.string(), pa.int64(), pa.int32(), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["id", "full_name", "time", "stars", "gain"])
+
+    ordered = histories.select("id", F.sort_array("seen").alias("seen"))
+    return ordered.select("id", "seen.time", "seen.stars", "seen.full_name").mapInArrow(judge, _ALERT)
 
 
 def trending_alerts(spark: SparkSession, folder: str, paths: StreamPaths, min_gain: int = MIN_GAIN,
@@ -84,13 +76,15 @@ def trending_alerts(spark: SparkSession, folder: str, paths: StreamPaths, min_ga
     table_path = paths.table("alerts")
     annotated = payload_parsing.annotate(read_payload_stream(spark, folder, files_per_trigger=files_per_trigger))
     micros = F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), F.col("fetched_at")).alias("time")
-    observed = payload_parsing.parse_annotated(annotated.where("_j.stargazers_count is not null")).select(
-        "id", micros, F.col("stars").alias("low"), F.col("stars").alias("high"), "full_name")
-    # A repository may have a tenth of all rows; they are combined before they meet.
-    combined = observed.mapInPandas(lambda batches: map(combine, batches), _OBSERVATION)
-    alerts = combined.groupBy("id").applyInPandasWithState(_watch(min_gain), _ALERT, _STATE, "update", GroupStateTimeout.NoTimeout)
-    run_to_end(alerts.writeStream.outputMode("update")
-               .foreachBatch(lambda batch, number: store.append_changes(batch.withColumn("batch", F.lit(number)), table_path, number + 1, newest_batch(["id"])))
+    observed = payload_parsing.parse_annotated(annotated.where("_j.stargazers_count is not null")).select("id", F.struct(micros, "stars", "full_name").alias("seen"))
+    # A repository may have a tenth of all rows; repeated ones are dropped before they meet.
+    histories = observed.groupBy("id").agg(F.collect_set("seen").alias("seen"))
+
+    def append(batch: DataFrame, number: int) -> None:
+        alerts = first_alerts(batch, min_gain).withColumn("batch", F.lit(number))
+        store.append_changes(alerts, table_path, number + 1, newest_batch(["id"]))
+
+    run_to_end(histories.writeStream.outputMode("update").foreachBatch(append)
                .option("checkpointLocation", paths.checkpoint("trending_alerts")))
     found = store.read_changes(spark, table_path, _ALERT + ", batch int")
     return newest_batch(["id"])(found).select(

@@ -110,6 +110,16 @@ def test_alerts_after_restart_equal_those_of_one_run(spark, landed_parts, scratc
     assert got == whole and got
 
 
+def test_many_histories_are_judged_together(spark):
+    # Made-up histories: the second has two counts at the alert's time, the third never gains enough.
+    day = 24 * 3600 * 1_000_000
+    seen = {1: [(0, 10, "a"), (9 * day, 59, "a"), (16 * day, 109, "a")], 2: [(day, 70, "b"), (0, 5, "b"), (day, 80, "a"), (2 * day, 900, "b")], 3: [(0, 1, "c"), (8 * day, 90, "c")]}
+    histories = spark.createDataFrame([(i + 3 * n, seen[i]) for n in range(500) for i in seen], "id long, seen array<struct<time: long, stars: int, full_name: string>>")
+    found = trending.first_alerts(histories, 50).collect()
+    assert len(found) == 1000 and {tuple(r)[1:] for r in found if r.id % 3 == 1} == {("a", 16 * day, 109, 50)}
+    assert {tuple(r)[1:] for r in found if r.id % 3 == 2} == {("a", day, 80, 75)}
+
+
 def test_a_late_row_brings_an_alert_forward(spark, tmp_path):
     def land(name, rows):  # made-up search results: day, stars, name
         spark.createDataFrame([(f"2026-05-{day:02d} 06:00:00", f'{{"id": 1, "full_name": "{who}", "stargazers_count": {stars}}}') for day, stars, who in rows],
