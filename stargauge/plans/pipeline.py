@@ -213,7 +213,11 @@ def replay_ingest_runs(spark: SparkSession, payloads: DataFrame, readme_payloads
         clock = discovery.run_clock(step_rows)
         candidates = batches(parsed, clock, None, limit).checkpoint(eager=True)
         written += candidates.count()
-        current = settle(store.read_changes(spark, changes_path, REPLAYED))
+        # Only READMEs young enough for the step's first run can be reused; the others, most of the table, need not move.
+        first = clock.agg(F.min("as_of")).first()[0]
+        young = F.col("fetched_at") >= exprs.timestamp_literal(first) - F.expr(f"INTERVAL {config.README_REUSE_HOURS} HOURS")
+        current = settle(store.read_changes(spark, changes_path, REPLAYED).select(
+            "id", "batch", "fetched_at", F.when(young, F.col("readme_content")).alias("readme_content")))
         rows = batch_rows(current, candidates, clock, readme_payloads, every_run=True)
         rows = conform(rows.withColumn("batch", F.col("run_id")), REPLAYED).hint("rebalance", "batch")
         by_run = store.read_version(

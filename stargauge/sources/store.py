@@ -11,6 +11,7 @@ one stream); readers may run concurrently.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable
 
@@ -36,19 +37,15 @@ def committed(spark: SparkSession, folder: str) -> bool:
 
 def committed_versions(spark: SparkSession, table_path: str) -> dict[int, str]:
     """Version number -> folder of its committed attempt."""
-    fs, jpath = _fs(spark, table_path)
-    if not fs.exists(jpath):
-        return {}
+    fs, _ = _fs(spark, table_path)
+    plain = re.sub(r"([\\\[\]{}*?])", r"\\\1", table_path.rstrip("/"))
+    # One call lists all markers, so a table of many versions takes no look into each.
+    markers = fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{plain}/[0-9]*/_SUCCESS")) or []
     versions: dict[int, str] = {}
-    for status in fs.listStatus(jpath):
-        if not status.isDirectory():
-            continue
-        name = status.getPath().getName()
-        head = name.split("-", 1)[0]
-        if not head.isdigit():
-            continue
-        folder = status.getPath().toString()
-        if committed(spark, folder):
+    for marker in markers:
+        folder = marker.getPath().toString().removesuffix("/_SUCCESS")
+        head = folder.rsplit("/", 1)[1].split("-", 1)[0]
+        if head.isdigit():
             number = int(head)
             if number not in versions or folder < versions[number]:
                 versions[number] = folder

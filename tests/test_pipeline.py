@@ -140,6 +140,15 @@ def test_an_unfinished_write_is_invisible(spark, scratch):
     assert store.latest_version(spark, path)[1].endswith(first.split("/")[-1])
 
 
+def test_versions_are_listed_without_a_look_into_each(spark, scratch, monkeypatch):
+    path = scratch + "/odd [1]{a}*"
+    folders = {n: store.write_version(spark.range(1), path, n) for n in (3, 12)}
+    monkeypatch.setattr(store, "path_exists", None)
+    found = store.committed_versions(spark, path)
+    assert {n: f.rsplit("/", 1)[1] for n, f in found.items()} == {n: f.rsplit("/", 1)[1] for n, f in folders.items()}
+    assert store.committed_versions(spark, scratch + "/none") == {}
+
+
 def test_daily_refresh_scores_the_ingested_table(spark, landed, scratch):
     from stargauge.operators import cleaning, scoring
     pay, readme, raw = landed
