@@ -8,7 +8,9 @@ so documents already joined need no further comparison:
 1. Documents with equal sets become one node.
 2. Every node is compared with the smallest node of each of its prefix tokens.
 3. What is not joined by then is compared with all other nodes of its prefix tokens, block by
-   block, and only pairs that can still reach the similarity leave the task.
+   block, and only pairs that can still reach the similarity leave the task. Where there are many
+   to a node, as among edited copies of one text, their nodes leave it as a crowd instead.
+4. The whole sets of a crowd meet in memory, so its pairs never become rows.
 """
 
 from __future__ import annotations
@@ -29,6 +31,9 @@ SKETCH_BITS = 20  # counters per order, as a power of two: 4 MB each, whatever t
 PARTS = 32  # pieces in which a counter table is added up
 BITMAP_WORDS = 16
 BLOCK_ROWS = 1024
+BLOCK_TOKENS = 1 << 20  # in a block of whole sets
+SET_COST = 256  # tokens that a set counts for besides its own, so that blocks of tiny sets stay small
+PAIRS_PER_NODE = 4  # promising pairs of one prefix token, beyond which its nodes are a crowd
 FILTER_BITS = 24
 
 
@@ -188,49 +193,113 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(held)
 
 
+def _block_pairs(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` under a ``cell`` for each two of the ``blocks`` that nodes of one ``key`` are dealt to."""
+    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    return (rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+            .withColumn("cell", F.xxhash64(key, F.least("own", "other"), F.greatest("own", "other"))))
+
+
+def _promising(i: int, others: np.ndarray, n: np.ndarray, bitmap: np.ndarray, percent: int) -> np.ndarray:
+    """Those of ``others`` that sizes and bitmaps allow to reach the similarity with set ``i``."""
+    fits = others[100 * np.minimum(n[others], n[i]) >= percent * np.maximum(n[others], n[i])]
+    apart = np.bitwise_count(bitmap[fits] ^ bitmap[i]).sum(axis=1)
+    return fits[apart <= _difference_allowed(n[fits] + n[i], percent)]
+
+
 def unsettled_pairs(lists: DataFrame, described: DataFrame, joined: DataFrame, percent: int) -> DataFrame:
-    """Pairs of nodes of one prefix token that earlier links have not joined and may still link.
+    """Pairs of nodes (a, b) of one prefix token that earlier links have not joined and may still link.
 
     ``lists`` has each token's nodes. A long list is split into blocks that meet two by two,
-    and a task compares bitmaps and sizes in memory, so only promising pairs become rows.
+    and a task compares bitmaps and sizes in memory, so only promising pairs become rows. If they
+    outnumber the nodes by far, each node of such a pair is paired with the smallest one, ``a``,
+    instead, and ``crowded`` is true: any two nodes under one ``a`` may link.
     """
     labelled = lists.join(joined, "node", "left").select(
         "token", "node", "n", F.coalesce("component", "node").alias("component"))
     mixed = (labelled.groupBy("token").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
              .where("size > 2 and low <> high").select("token", F.ceil(F.col("size") / BLOCK_ROWS).alias("blocks")))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    cells = (
-        labelled.join(mixed, "token").join(described.select("node", "bitmap").dropDuplicates(["node"]), "node")
-        .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .select(F.xxhash64("token", F.least("own", "other"), F.greatest("own", "other")).alias("cell"),
-                "node", "n", "component", "bitmap")
-    )
+    cells = _block_pairs(
+        labelled.join(mixed, "token").join(described.select("node", "bitmap").dropDuplicates(["node"]), "node"), "token",
+    ).select("cell", "node", "n", "component", "bitmap")
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        left, right = [], []
+        found, rows = {False: [], True: []}, 0
         for group in _groups(batches):
             node, n, component = (group.column(i).to_numpy() for i in (1, 2, 3))
             labels, counts = np.unique(component, return_counts=True)
             if len(labels) < 2:
                 continue
             bitmap = group.column(4).flatten().to_numpy().view(np.uint64).reshape(len(node), BITMAP_WORDS)
+            done = np.zeros(len(node), dtype=bool)
+            pairs = []
             for i in np.flatnonzero(component != labels[counts.argmax()]).tolist():
-                fits = np.flatnonzero((component != component[i]) & (100 * np.minimum(n, n[i]) >= percent * np.maximum(n, n[i])))
-                apart = np.bitwise_count(bitmap[fits] ^ bitmap[i]).sum(axis=1)
-                fits = fits[apart <= _difference_allowed(n[fits] + n[i], percent)]
-                left.append(np.minimum(node[fits], node[i]))
-                right.append(np.maximum(node[fits], node[i]))
-            if len(left) > 5000:
-                yield pairs(left, right)
-                left, right = [], []
-        yield pairs(left, right)
-
-    def pairs(left: list, right: list) -> pa.RecordBatch:
-        none = [np.zeros(0, np.int64)]
-        both = np.unique(np.stack([np.concatenate(none + left), np.concatenate(none + right)]), axis=1)
-        return pa.RecordBatch.from_arrays([pa.array(both[0]), pa.array(both[1])], ["a", "b"])
-
-    return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(meet, "a long, b long").distinct()
+                fits = _promising(i, np.flatnonzero((component != component[i]) & ~done), n, bitmap, percent)
+                pairs.append(np.stack([np.full(len(fits), i), fits]))
+                done[i] = True
+            pairs = np.sort(node[np.concatenate(pairs, axis=1)], axis=0)
+            crowded = pairs.shape[1] > PAIRS_PER_NODE * len(node)
+            if crowded:
+                members = np.unique(pairs)
+                pairs = np.stack([np.full(len(members) - 1, members[0]), members[1:]])
+            found[crowded].append(pairs)
+            rows += pairs.shape[1]
+            if rows > 100_000:
+                yield from distinct(found)
+                found, rows = {False: [], True: []}, 0
+        yield from distinct(found)
+
+    def distinct(found: dict[bool, list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        for crowded, pairs in found.items():
+            if pairs:
+                a, b = np.unique(np.concatenate(pairs, axis=1), axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(np.full(len(a), crowded))], ["a", "b", "crowded"])
+
+    return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(meet, "a long, b long, crowded boolean").distinct()
+
+
+def crowd_links(crowds: DataFrame, described: DataFrame, joined: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) that join all nodes of a crowd which reach the similarity, directly or through others.
+
+    ``crowds`` has the nodes ``b`` of each crowd under its smallest node ``a``. Every two nodes of a
+    crowd that neither ``joined`` nor a link found before has joined are compared over their whole
+    sets. Only links that join something new become rows, fewer than a crowd has nodes. A crowd too
+    large for one task is split into blocks that meet two by two.
+    """
+    members = crowds.select(F.col("a").alias("crowd"), F.explode(F.array("a", "b")).alias("node"))
+    members = saved(
+        described.select("node", "doc_id", "n").join(members, "node").dropDuplicates(["crowd", "node"])
+        .join(joined, "node", "left").select("node", "doc_id", "n", "crowd", F.coalesce("component", "node").alias("component")), "crowds")
+    blocks = members.groupBy("crowd").agg(F.ceil(F.sum(F.col("n") + SET_COST) / BLOCK_TOKENS).alias("blocks"))
+    sets = (whole_sets(_perhaps_among(docs, members), words).dropDuplicates(["node"])
+            .join(members.join(blocks, "crowd"), "node"))
+    cells = _block_pairs(sets, "crowd").select("cell", "node", "component", "found")
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _groups(batches):
+            node, label = group.column(1).to_numpy(), group.column(2).to_numpy().copy()
+            n = group.column(3).value_lengths().to_numpy().astype(np.int64)
+            starts = np.cumsum(n) - n
+            found = group.column(3).flatten().to_numpy().view(np.uint64)
+            bitmap = np.stack([_parity_bitmap(s) for s in np.split(found, starts[1:])]).view(np.uint64)
+            known, tokens = np.unique(found, return_inverse=True)
+            own = np.zeros(len(known), dtype=bool)
+            a, b = [], []
+            for i in range(len(node)):
+                fits = _promising(i, np.flatnonzero(label != label[i]), n, bitmap, percent)
+                mine = tokens[starts[i]:starts[i] + n[i]]
+                own[mine] = True
+                for j in fits.tolist():
+                    if label[j] != label[i]:
+                        both = np.count_nonzero(own[tokens[starts[j]:starts[j] + n[j]]])
+                        if 100 * both >= percent * (n[i] + n[j] - both):
+                            a.append(node[i])
+                            b.append(node[j])
+                            label[label == label[j]] = label[i]
+                own[mine] = False
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+    return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(link, "a long, b long")
 
 
 def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -257,9 +326,11 @@ def _components_of_texts(docs: DataFrame, words: int, percent: int) -> DataFrame
     first = (lists.where(F.col("node") != F.col("head.node")).where(_may_link(F.col("n"), F.col("head.n"), percent))
              .select(F.col("head.node").alias("a"), F.col("node").alias("b")).distinct())
     links = saved(verified(saved(first, "pairs"), described, docs, words, percent), "links")
-    rest = unsettled_pairs(lists, described, components(links), percent)
-    rest = saved(rest.join(first, ["a", "b"], "left_anti"), "pairs")
-    links = links.union(verified(rest, described, docs, words, percent))
+    joined = components(links)
+    rest = unsettled_pairs(lists, described, joined, percent)
+    rest = saved(rest.join(first.withColumn("crowded", F.lit(False)), ["a", "b", "crowded"], "left_anti"), "pairs")
+    links = (links.union(verified(rest.where("not crowded").select("a", "b"), described, docs, words, percent))
+             .union(crowd_links(rest.where("crowded"), described, joined, docs, words, percent)))
 
     ids = described.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("low"))
     named = saved(ids.join(components(links), "node", "left").select("node", "low", F.coalesce("component", "node").alias("component")), "named")

@@ -62,6 +62,31 @@ def test_one_document_of_each_group_stays(docs):
     assert sorted(ids) == sorted(named)
 
 
+def test_edited_copies_of_one_text_make_no_row_per_pair(spark):
+    rng = random.Random(9)
+    base = prose(rng, 120).split()
+    rows = []
+    for i in range(200):  # about half of all pairs reach the similarity
+        words = list(base)
+        for at in rng.sample(range(120), rng.randint(0, 3)):
+            words[at] = f"new{i}"
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    described = jaccard_join.features(docs, 5, 80).localCheckpoint()
+    lists = described.select("node", "n", F.explode("tokens").alias("token"))
+    joined = spark.createDataFrame([], "node long, component long")
+    found = jaccard_join.unsettled_pairs(lists, described, joined, 80).localCheckpoint()
+    assert found.count() < 10 * len(rows)
+    links = jaccard_join.crowd_links(found.where("crowded"), described, joined, docs, 5, 80).collect()
+    sets = {r.node: shingles(rows[r.doc_id][1], 5) for r in described.collect()}
+    assert len(links) < 10 * len(rows)
+    assert all(100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) for a, b in links)
+    group = {node: node for node in sets}
+    for a, b in links:
+        group = {node: group[a] if g == group[b] else g for node, g in group.items()}
+    assert all(group[a] == group[b] for a in sets for b in sets if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]))
+
+
 def test_texts_that_share_an_id_are_judged_by_themselves(spark):
     rng = random.Random(8)
     a, b, c = (prose(rng, 60) for _ in range(3))
